@@ -9,10 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sentiframe") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "sentiframe", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session configured like a cluster job: AQE on, UTC, no UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -29,13 +34,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "senti
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; callers that run without a
-    cluster setting must set one (tests do).  Every call gets a new sub-folder,
-    so concurrent jobs never share state.
+    The folder comes from ``spark.checkpoint.dir`` (the cluster's shared
+    folder for job state).  Without that setting the session's warehouse
+    folder is used, which on a cluster is shared storage as well.  Every call
+    gets a new sub-folder, so concurrent jobs never share state.
     """
+    base = checkpoint_root(spark)
+    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sentiframe_state"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base
