@@ -21,7 +21,7 @@ NAMED_REFERENCES = {
     "&quot;": '"',
     "&#39;": "'",
     "&apos;": "'",
-    "&nbsp;": " ",
+    "&nbsp;": "\u00a0",
 }
 
 _PIECES = r"&(?:amp|lt|gt|quot|apos|nbsp);|&#[0-9]+;|&#[xX][0-9a-fA-F]+;|[^&]+|&"
