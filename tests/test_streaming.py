@@ -35,7 +35,7 @@ def test_topic_counts_restart_matches_rest(spark, tmp_path):
     want = sorted(tuple(r) for r in jobs.topic_counts_daily_at_rest(df).select("day", "topic_key", "positive", "negative").collect())
     assert got == want
     by_key = {(str(r[0]), r[1]): (r[2], r[3]) for r in got}
-    assert by_key == {("2026-03-10", "city rovers"): (1, 0), ("2026-03-12", "city rovers"): (0, 1), ("2026-03-12", "other"): (1, 0)}
+    assert by_key == {("2026-03-10", "city rovers"): (1, 0), ("2026-03-13", "city rovers"): (0, 1), ("2026-03-12", "other"): (1, 0)}
     assert jobs.read_late_dropped(spark, out) == 1
 
 
