@@ -1,0 +1,40 @@
+"""Word vectors learned with MLlib's distributed skip-gram Word2Vec."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sentiframe.operators.vocab import token_frequencies
+
+
+def train_word_vectors(
+    tokens: DataFrame,
+    dim: int = 100,
+    window: int = 5,
+    min_count: int = 1,
+    epochs: int = 100,
+    seed: int = 0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``(token, n, vector)`` for every token seen at least ``min_count`` times.
+
+    ``tokens`` is ``(row_id, tokens)``.  MLlib trains on ``partitions``
+    slices in parallel and merges them after every pass; its vocabulary and
+    model live on the driver, so at very large vocabularies ``min_count``
+    must rise accordingly.
+    """
+    spark = tokens.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w2v = Word2Vec(
+        vectorSize=dim, windowSize=window, minCount=min_count, maxIter=epochs,
+        numPartitions=parts, seed=seed, inputCol="tokens", outputCol="_v",
+    )
+    model = w2v.fit(tokens.select("tokens").where(F.size("tokens") > 0))
+    vectors = model.getVectors().select(
+        F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
+    )
+    counts = token_frequencies(tokens).select("token", "n").where(F.col("n") >= min_count)
+    return counts.join(vectors, "token").select("token", "n", "vector")

@@ -161,3 +161,29 @@ def top_tokens_per_topic(spark: SparkSession, tables_dir: str, k: int = 10, salt
     w2 = Window.partitionBy("topic_key").orderBy(*order)
     top = cand.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
     return top.select("topic_key", "rank", "token", "n")
+
+
+def export_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The word vectors in the plain text format, written as one file and returned as lines."""
+    from sentiframe.session import shared_folder
+    from sentiframe.sources.vector_text import vector_lines, write_vector_text
+
+    lines = vector_lines(tables.word_vectors(spark, tables_dir), TASK_A.vector_dim)
+    path = write_vector_text(lines, out_dir or shared_folder(spark, "word-vectors-text"))
+    text = spark.read.text(path).select(F.col("value").alias("line"))
+    return lines.select("line_no", "line").join(text, "line", "left_semi").select("line_no", "line")
+
+
+def train_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None, epochs: int = TASK_A.vector_epochs) -> DataFrame:
+    """Learn 100-value vectors for every message token; write them as a table and as text."""
+    from sentiframe.operators.word2vec import train_word_vectors as fit
+    from sentiframe.session import shared_folder
+    from sentiframe.sources.vector_text import vector_lines, write_vector_text
+
+    p = TASK_A
+    vectors = fit(message_token_table(spark, tables_dir), p.vector_dim, p.vector_window, p.vector_min_count, epochs, p.seed)
+    out = out_dir or shared_folder(spark, "word-vectors")
+    vectors.write.mode("overwrite").parquet(f"{out}/table")
+    table = spark.read.parquet(f"{out}/table")
+    write_vector_text(vector_lines(table, p.vector_dim), f"{out}/text")
+    return table

@@ -148,3 +148,27 @@ def read_topic_counts_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_late_dropped(spark: SparkSession, out_dir: str) -> int:
     b = read_batches(spark, f"{out_dir}/late", "late_dropped long")
     return int(b.agg(F.coalesce(F.sum("late_dropped"), F.lit(0))).collect()[0][0])
+
+
+# ------------------------------------------------------------ scoring stream
+
+
+def run_score_messages(spark: SparkSession, landing_dir: str, schema, out_dir: str, model_path: str, max_files: int = 1) -> None:
+    """Encode and score landed messages with one saved model, each row once."""
+    from sentiframe.operators.classifier import SavedModel
+    from sentiframe.plans.modeling import encode_with_model
+    from sentiframe.presets import TASK_A
+
+    model = SavedModel.load(spark, model_path)
+    rows = _source(spark, landing_dir, schema, max_files)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        scored = model.predict(encode_with_model(model, batch, TASK_A))
+        write_batch(scored.select("row_id", "probs", "prediction"), f"{out_dir}/scores", batch_id)
+
+    run_available(rows.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
+
+
+def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = "row_id long, probs array<double>, prediction int"
+    return read_batches(spark, f"{out_dir}/scores", schema).drop("batch_id")
