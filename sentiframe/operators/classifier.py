@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sentiframe.operators import bilstm
 from sentiframe.operators import evaluation as ev
+from sentiframe.session import python_tasks
 
 BLOCKS = 16
 # The embedding table is broadcast to the tasks up to this size.
@@ -147,6 +148,7 @@ def _score_partition(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str,
 def score(weights: np.ndarray, emb_bc, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
     """Class probabilities of ``rows`` (which carry ``seq``), dropout off."""
     spark = rows.sparkSession
+    python_tasks(spark)
     wb = spark.sparkContext.broadcast(weights)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keep)
     schema = f"{fields}, probs array<double>"
@@ -175,6 +177,15 @@ def epoch_metrics(scored: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
     return out
 
 
+def training_partitions(rows: int, batch_size: int, parallelism: int, batches_per_partition: int = 4) -> int:
+    """Partitions for training: each holds at least ``batches_per_partition`` batches.
+
+    Local steps between averages are what make progress, so small tables
+    train on few partitions and large ones on all available cores.
+    """
+    return max(1, min(parallelism, rows // (batches_per_partition * batch_size)))
+
+
 class TrainingJob:
     """One training run with its folder: rows, checkpoints, history and the saved model."""
 
@@ -219,15 +230,16 @@ class TrainingJob:
         ``fit`` again resumes from the last checkpoint.
         """
         spark, cfg = self.spark, self.cfg
-        parts = cfg.partitions or spark.sparkContext.defaultParallelism
+        python_tasks(spark)
         fit_path, eval_path = self._path("rows/fit"), self._path("rows/eval")
         if self._last_checkpoint() == 0:
             fit = prepared.where(F.col("split") == "fit").select("row_id", "label", "seq")
+            parts = cfg.partitions or training_partitions(fit.count(), cfg.batch_size, spark.sparkContext.defaultParallelism)
             fit.repartition(parts, "row_id").write.mode("overwrite").parquet(fit_path)
             ev_rows = prepared.where(F.col("split").isin("fit", "validation")).select(
                 "row_id", F.when(F.col("split") == "fit", "train").otherwise(F.lit("validation")).alias("split"), "label", "seq"
             )
-            ev_rows.repartition(parts, "row_id").write.mode("overwrite").parquet(eval_path)
+            ev_rows.repartition(spark.sparkContext.defaultParallelism, "row_id").write.mode("overwrite").parquet(eval_path)
         fit_rows, eval_rows = spark.read.parquet(fit_path), spark.read.parquet(eval_path)
         emb_bc = spark.sparkContext.broadcast(embedding_matrix(embeddings, cfg.dim))
         start = self._last_checkpoint()
@@ -250,9 +262,10 @@ class TrainingJob:
             state = {"vec": full[:k].copy(), "m": full[k:2 * k].copy(), "v": full[2 * k:].copy(),
                      "t": state["t"] + int(round(summed[0].steps_n / n))}
             state_bc.unpersist()
-            scored = score(state["vec"], emb_bc, eval_rows, cfg, ("row_id", "split", "label"))
+            scored = score(state["vec"], emb_bc, eval_rows, cfg, ("row_id", "split", "label")).persist()
             hist = epoch_metrics(scored, cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
             hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))
+            scored.unpersist()
             self._save_state(epoch, state)
             self._commit(epoch)
             done += 1

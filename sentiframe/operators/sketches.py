@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiframe.session import python_tasks
+
 
 def _misra_gries(k: int):
     def summarize(batches):
@@ -40,6 +42,7 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.00
     below the true count, and the cut at ``support - error / 2`` keeps every
     token above ``support`` and none below ``support - error``.
     """
+    python_tasks(tokens.sparkSession)
     k = math.ceil(2 / error)
     summaries = tokens.select("token").mapInPandas(_misra_gries(k), "token string, n long")
     merged = summaries.groupBy("token").agg(F.sum("n").alias("n_est"))

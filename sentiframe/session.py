@@ -51,3 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def python_tasks(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Local workers inherit the driver's environment but not its ``sys.path``;
+    the package folder is added to ``PYTHONPATH`` in the context's worker
+    environment.  Cluster deployments install the package or ship it with
+    ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *paths])

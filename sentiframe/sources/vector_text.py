@@ -15,6 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from sentiframe.operators.ranking import rank_by_numeric
+from sentiframe.session import python_tasks
 
 # Up to this many lines the export is one file written by one task; larger
 # exports are written as ordered part files that concatenate in name order.
@@ -29,6 +30,7 @@ def float32_text(vectors: pd.Series) -> pd.Series:
 
 def vector_lines(vectors: DataFrame, dim: int | None = None) -> DataFrame:
     """``(line_no, line)``: the header as line 0, then tokens by falling ``n``."""
+    python_tasks(vectors.sparkSession)
     ranked = rank_by_numeric(vectors.withColumn("_neg", -F.col("n")), "_neg", ["_neg", "token"], rank_col="_r")
     body = ranked.select((F.col("_r") + 1).alias("line_no"), F.concat_ws(" ", "token", float32_text("vector")).alias("line"))
     width = F.lit(dim) if dim is not None else F.max(F.size("vector"))
