@@ -171,3 +171,13 @@ def roc_auc(df: DataFrame, keys: Sequence[str], thresholds: int = 200) -> DataFr
     plain = _binned_auc(cells, keys, F.col("score"), thresholds, "auc")
     squashed = _binned_auc(cells, keys, 1.0 / (1.0 + F.exp(-F.col("score"))), thresholds, "auc_logits")
     return plain.join(squashed, list(keys), "full")
+
+
+def calibration(df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per key and confidence bin: rows, mean top probability and observed accuracy."""
+    top = F.array_max("probs")
+    b = df.select(*keys, F.least(F.floor(top * bins), F.lit(bins - 1)).cast("int").alias("bin"), top.alias("_c"),
+                  (F.col("prediction") == F.col("label")).cast("double").alias("_ok"))
+    return b.groupBy(*keys, "bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("_c").alias("confidence"), F.avg("_ok").alias("accuracy")
+    )

@@ -123,3 +123,26 @@ def accuracy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     test = ev.accuracy(_scored(spark, tables_dir, split="test"), RUN).select("run_id", F.col("accuracy").alias("test"))
     return runs.join(wide, "run_id", "left").join(test, "run_id", "left").select("run_id", "task", "training", "validation", "test")
+
+
+def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and split, scores binned by top probability against observed accuracy."""
+    return ev.calibration(_scored(spark, tables_dir), RUN_SPLIT)
+
+
+def accuracy_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, test accuracy by how the message's kept ids fit the preset length."""
+    from sentiframe.plans.corpus import _kept_id_counts, message_token_table, topic_token_table
+
+    wv = tables.word_vectors(spark, tables_dir)
+    parts = []
+    for preset, toks in ((PRESETS["A"], message_token_table(spark, tables_dir)), (PRESETS["B"], topic_token_table(spark, tables_dir))):
+        k = _kept_id_counts(toks, wv)
+        m = preset.maxlen
+        bucket = (
+            F.when(F.col("k") == 0, "empty").when(F.col("k") < m, "padded").when(F.col("k") == m, "exact_fit").otherwise("truncated")
+        )
+        lengths = k.select(F.col("row_id").alias("line_no"), bucket.alias("length_bucket"))
+        s = _scored(spark, tables_dir, task=preset.task, split="test").join(lengths, "line_no")
+        parts.append(ev.accuracy(s, ["run_id", "length_bucket"]))
+    return parts[0].unionByName(parts[1])

@@ -157,3 +157,8 @@ e AS (SELECT run_id, max(value) FILTER (WHERE split = 'train') AS training, max(
       FROM f WHERE metric = 'accuracy' AND epoch = {_PRESET} GROUP BY run_id),
 t AS (SELECT run_id, (count(*) FILTER (WHERE prediction = label)) / count(*)::DOUBLE AS test FROM {_scored("split = 'test'")} GROUP BY run_id)
 SELECT r.run_id, r.task, e.training, e.validation, t.test FROM r LEFT JOIN e USING (run_id) LEFT JOIN t USING (run_id)"""
+
+CALIBRATION_CURVE_SQL = f"""
+SELECT run_id, split, least(floor(list_max(probs) * 10), 9)::INTEGER AS bin, count(*) AS rows,
+       avg(list_max(probs)) AS confidence, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy
+FROM {_scored()} GROUP BY ALL"""

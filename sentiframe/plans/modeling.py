@@ -47,12 +47,18 @@ def prepare_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared(spark, tables_dir, TASK_B).table
 
 
-def trained_model(spark: SparkSession, tables_dir: str, preset: TaskPreset, **overrides) -> tuple[SavedModel, TrainingJob]:
-    """Train (or resume, or reuse) the preset's classifier; returns the saved model and its job."""
+def trained_model(
+    spark: SparkSession, tables_dir: str, preset: TaskPreset, restore_epoch: bool = False, **overrides
+) -> tuple[SavedModel, TrainingJob]:
+    """Train (or resume, or reuse) the preset's classifier; returns the saved model and its job.
+
+    The saved model holds the last epoch's weights; with ``restore_epoch`` it
+    holds those of the preset's reporting epoch instead.
+    """
     folder = job_folder(spark, tables_dir, preset)
     cfg = ClassifierConfig.from_preset(preset, **overrides)
     job = TrainingJob(spark, f"{folder}/train", cfg)
-    model_path = f"{folder}/model"
+    model_path = f"{folder}/model-epoch{preset.report_epoch}" if restore_epoch else f"{folder}/model"
     try:
         return SavedModel.load(spark, model_path), job
     except Exception as exc:
@@ -61,7 +67,7 @@ def trained_model(spark: SparkSession, tables_dir: str, preset: TaskPreset, **ov
     prep = prepared(spark, tables_dir, preset)
     emb = prep.embeddings(cfg.dim)
     job.fit(prep.table, emb)
-    save_model(spark, model_path, cfg, job.weights(), prep.vocab, emb)
+    save_model(spark, model_path, cfg, job.weights(preset.report_epoch if restore_epoch else None), prep.vocab, emb)
     return SavedModel.load(spark, model_path), job
 
 

@@ -70,6 +70,7 @@ CASES = {
     "mention_counts": (lexicon.mention_counts, lexicon_sql.MENTION_COUNTS_SQL),
     "emoticon_counts": (lexicon.emoticon_counts, lexicon_sql.EMOTICON_COUNTS_SQL),
     "replace_emoticons": (lexicon.replace_emoticons, lexicon_sql.REPLACE_EMOTICONS_SQL),
+    "calibration_curve": (evaluation.calibration_curve, evaluation_sql.CALIBRATION_CURVE_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
