@@ -150,3 +150,14 @@ c AS (SELECT topic_key, token, count(*) AS n FROM (SELECT topic_key, unnest(toke
 r AS (SELECT topic_key, (row_number() OVER (PARTITION BY topic_key ORDER BY n DESC, token))::INTEGER AS rank, token, n FROM c)
 SELECT topic_key, rank, token, n FROM r WHERE rank <= 10"""
 )
+
+EMBED_SEQUENCES_SQL = (
+    "WITH " + MESSAGES_SRC + TOKENS_CTE + _ENCODED
+    + """, padded AS (
+  SELECT row_id, list_concat(list_transform(range(greatest(64 - len(ids), 0)), lambda x: 0::BIGINT), ids[1:64]) AS seq FROM enc),
+cells AS (SELECT row_id, unnest(seq) AS token_id, generate_subscripts(seq, 1) - 1 AS pos FROM padded),
+emb AS (SELECT v.token_id::BIGINT AS token_id, coalesce(w.vector, list_transform(range(100), lambda x: 0.0::FLOAT)) AS vector
+        FROM vocab v LEFT JOIN word_vectors w ON v.token = w.token
+        UNION ALL SELECT 0, list_transform(range(100), lambda x: 0.0::FLOAT))
+SELECT c.row_id, c.pos::INTEGER AS pos, c.token_id, e.vector FROM cells c JOIN emb e USING (token_id)"""
+)

@@ -24,6 +24,7 @@ CASES = {
     "encode_tokens": (corpus.encode_tokens, corpus_sql.ENCODE_TOKENS_SQL),
     "pad_sequences": (corpus.pad_sequences, corpus_sql.PAD_SEQUENCES_SQL),
     "embedding_table": (corpus.embedding_table, corpus_sql.EMBEDDING_TABLE_SQL),
+    "embed_sequences": (corpus.embed_sequences, corpus_sql.EMBED_SEQUENCES_SQL),
     "vector_coverage": (corpus.vector_coverage, corpus_sql.VECTOR_COVERAGE_SQL),
     "sequence_length_profile": (corpus.sequence_length_profile, corpus_sql.SEQUENCE_LENGTH_PROFILE_SQL),
     "top_tokens_per_topic": (corpus.top_tokens_per_topic, corpus_sql.TOP_TOKENS_PER_TOPIC_SQL),
