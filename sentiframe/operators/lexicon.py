@@ -30,17 +30,6 @@ def mentions(text: str | Column) -> Column:
     return F.transform(F.coalesce(runs, F.array().cast("array<string>")), lambda r: F.lower(r))
 
 
-def term_counts(df: DataFrame, terms: Column, group_cols: list[str], term_name: str, row_key: list[str] | None = None) -> DataFrame:
-    """Per term (and group): ``uses`` = occurrences, and ``messages`` = rows using it.
-
-    Each row contributes one record per distinct term with its count, so the
-    aggregate input is already combined per row.
-    """
-    per_row = df.select(*group_cols, terms.alias("_t"))
-    exploded = per_row.select(*group_cols, F.explode("_t").alias(term_name))
-    return exploded.groupBy(term_name, *group_cols).agg(F.count(F.lit(1)).alias("uses"))
-
-
 def dictionary_map(dictionary: DataFrame, key: str, value: str) -> Column | None:
     """The dictionary as a map literal when its size is within the literal limit."""
     pairs = dictionary.select(key, value).limit(MAX_LITERAL_DICTIONARY + 1).collect()

@@ -93,11 +93,15 @@ def unknown_sentiments(df: DataFrame, classes: Sequence[str], task: str) -> Data
 
 
 def id_conflicts(df: DataFrame) -> DataFrame:
-    """Message ids seen on several rows, with how many sentiments and texts they carry."""
+    """Message ids seen on several rows, with how many sentiments and texts they carry.
+
+    Texts are compared by their SHA-256 digest, so long texts do not travel
+    through the distinct counts.
+    """
     agg = df.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sentiment").alias("sentiments"),
-        F.count_distinct("text").alias("texts"),
+        F.count_distinct(F.sha2("text", 256)).alias("texts"),
     )
     return agg.where(F.col("rows") > 1).withColumn(
         "conflict", (F.col("sentiments") > 1) | (F.col("texts") > 1)

@@ -7,7 +7,7 @@ such as ``.`` never reaches one reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiframe.functions.arrays import pad_sequence
@@ -68,15 +68,8 @@ def corpus_stats(tokens: DataFrame) -> DataFrame:
 def top_tokens(freqs: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` most frequent tokens; ties go to the token seen first."""
     top = freqs.orderBy(F.desc("n"), "first_row", "first_pos").limit(k)
-    return top.select(
-        F.row_number().over(_top_window()).cast("int").alias("rank"), "token", "n"
-    )
-
-
-def _top_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("n"), "first_row", "first_pos")
+    order = Window.orderBy(F.desc("n"), "first_row", "first_pos")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "token", "n")
 
 
 def build_vocab(freqs: DataFrame) -> DataFrame:

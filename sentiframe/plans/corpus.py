@@ -6,10 +6,10 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import message_tokens, model_text, topic_key, word_tokens
+from sentiframe.functions.text import message_tokens, model_text, topic_key
 from sentiframe.operators import embeddings, vocab
 from sentiframe.presets import TASK_A, TASK_B
 from sentiframe.sources import tables
@@ -149,8 +149,6 @@ def top_tokens_per_topic(spark: SparkSession, tables_dir: str, k: int = 10, salt
     many tasks.  The result is exact: a topic's top ``k`` are among the top
     ``k`` of the slice that holds them.
     """
-    from pyspark.sql import Window
-
     tm = tables.topic_messages(spark, tables_dir).where(F.col("topic").isNotNull())
     toks = tm.select(topic_key("topic").alias("topic_key"), F.explode(message_tokens("text")).alias("token"))
     counts = toks.groupBy("topic_key", "token").agg(F.count(F.lit(1)).alias("n"))

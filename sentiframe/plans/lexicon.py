@@ -42,8 +42,9 @@ def emoticon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emoticon tags per class: uses and messages using the tag."""
     m = tables.messages(spark, tables_dir).select("line_no", "text", label_index("sentiment", POLARITY_CLASSES).alias("label"))
     hits = lexicon.emoticon_tags(m.where(F.col("label").isNotNull()), "text", tables.emoticon_map(spark, tables_dir))
-    return hits.groupBy("tag", "label").agg(
-        F.count(F.lit(1)).alias("uses"), F.count_distinct("line_no").alias("messages")
+    per_row = hits.groupBy("line_no", "tag", "label").agg(F.count(F.lit(1)).alias("k"))
+    return per_row.groupBy("tag", "label").agg(
+        F.sum("k").cast("long").alias("uses"), F.count(F.lit(1)).alias("messages")
     )
 
 

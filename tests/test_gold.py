@@ -1,11 +1,9 @@
 """Hand-written cases with known answers, built from small invented rows."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
-from sentiframe.functions.arrays import argmax, one_hot, pad_sequence
+from sentiframe.functions.arrays import one_hot, pad_sequence
 from sentiframe.functions.html import decode_html
 from sentiframe.functions.text import label_index, message_tokens, model_text
 from sentiframe.operators import evaluation as ev

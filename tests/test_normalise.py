@@ -1,7 +1,6 @@
 """Each normalisation kind on a case that changes and the chain end to end."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sentiframe.operators.preprocess import preprocess
 
