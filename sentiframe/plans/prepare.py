@@ -36,11 +36,17 @@ def model_text_of(df: DataFrame, preset: TaskPreset):
     return model_text("topic", "text") if preset.topic_prefix else F.col("text")
 
 
-def prepare(spark: SparkSession, rows: DataFrame, preset: TaskPreset, folder: str) -> Prepared:
+def prepare(spark: SparkSession, rows: DataFrame, preset: TaskPreset, folder: str, fit_on: str = "all") -> Prepared:
     """Prepare ``rows`` (``line_no``, ``sentiment``, text columns) under ``folder``.
 
-    A folder that already holds a committed preparation is reused as it is.
+    With ``fit_on="all"`` the vocabulary and word vectors are learned from
+    every labelled row, test rows included; ``fit_on="train"`` learns them
+    from the fit and validation rows only, so test rows cannot leak into
+    them (their unseen tokens are left out of their sequences).  A folder
+    that already holds a committed preparation is reused as it is.
     """
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
     folder = folder.rstrip("/")
     try:
         spark.read.parquet(f"{folder}/_committed")
@@ -62,19 +68,22 @@ def prepare(spark: SparkSession, rows: DataFrame, preset: TaskPreset, folder: st
     kept = labelled.where(F.col("label").isNotNull())
     kept.select("row_id", message_tokens("_text").alias("tokens")).write.mode("overwrite").parquet(f"{folder}/tokens")
     toks = spark.read.parquet(f"{folder}/tokens")
-    v = vocab.build_vocab(vocab.token_frequencies(toks))
+    split = splits.validation_split(
+        kept.select("row_id", "label"), test_size=preset.test_size, validation_fraction=preset.validation_fraction, seed=preset.seed
+    )
+    split.write.mode("overwrite").parquet(f"{folder}/split")
+    split = spark.read.parquet(f"{folder}/split")
+    learn_from = toks if fit_on == "all" else toks.join(split.where(F.col("split") != "test").select("row_id"), "row_id")
+    v = vocab.build_vocab(vocab.token_frequencies(learn_from))
     v.write.mode("overwrite").parquet(f"{folder}/vocab")
     v = spark.read.parquet(f"{folder}/vocab")
     vectors = train_word_vectors(
-        toks, preset.vector_dim, preset.vector_window, preset.vector_min_count, preset.vector_epochs, preset.seed
+        learn_from, preset.vector_dim, preset.vector_window, preset.vector_min_count, preset.vector_epochs, preset.seed
     )
     vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
     vectors = spark.read.parquet(f"{folder}/vectors")
     write_vector_text(vector_lines(vectors, preset.vector_dim), f"{folder}/vectors_text")
     padded = vocab.padded_sequences(vocab.encode_tokens(toks, v, vectors), preset.maxlen)
-    split = splits.validation_split(
-        kept.select("row_id", "label"), test_size=preset.test_size, validation_fraction=preset.validation_fraction, seed=preset.seed
-    )
     table = split.join(padded, "row_id").select(
         "row_id", "split", "label", one_hot("label", preset.depth).alias("target"), "seq"
     )
