@@ -73,3 +73,9 @@ def model_text(topic: str | Column, text: str | Column) -> Column:
 def code_points(text: str | Column) -> Column:
     """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
     return F.char_length(col_of(text))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / micros_per_day).cast("int"))

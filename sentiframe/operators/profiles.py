@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import code_points, label_index, topic_key
+from sentiframe.functions.text import code_points, label_index, topic_key, utc_date
 from sentiframe.operators.ranking import exclusive_prefix_max
 
 
@@ -56,7 +56,7 @@ def daily_trend(labelled: DataFrame, classes: Sequence[str], positive: int, days
     the time span, not by the number of messages.
     """
     kept = labelled.where(F.col("posted_at").isNotNull() & F.col("label").isNotNull())
-    per_day = kept.groupBy(F.to_date("posted_at").alias("day")).agg(
+    per_day = kept.groupBy(utc_date("posted_at").alias("day")).agg(
         *[F.count_if(F.col("label") == i).alias(name) for i, name in enumerate(classes)]
     )
     span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -112,7 +112,7 @@ def late_landing(df: DataFrame, source: str, stale_after_s: int = 24 * 3600) ->
     """Per landing day: rows, rows landed out of order, stale rows, longest delay."""
     prev = exclusive_prefix_max(df.select("line_no", "received_at", "posted_at"), "line_no", "received_at", "_prev")
     delay_us = F.unix_micros("received_at") - F.unix_micros("posted_at")
-    return prev.groupBy(F.to_date("received_at").alias("day")).agg(
+    return prev.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_prev") > F.col("received_at")).alias("out_of_order"),
         F.count_if(F.col("posted_at").isNotNull() & (delay_us > stale_after_s * 1_000_000)).alias("stale"),

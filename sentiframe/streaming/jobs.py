@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import label_index, topic_key
+from sentiframe.functions.text import label_index, topic_key, utc_date
 from sentiframe.operators.ranking import exclusive_prefix_max
 from sentiframe.presets import TOPIC_CLASSES
 from sentiframe.sources import feeds
@@ -126,7 +126,7 @@ def flag_late(rows: DataFrame, allowed_hours: int = 48, carried_us: int | None =
 
 
 def daily_topic_counts(kept: DataFrame) -> DataFrame:
-    return kept.groupBy(F.to_date("received_at").alias("day"), topic_key("topic").alias("topic_key")).agg(
+    return kept.groupBy(utc_date("received_at").alias("day"), topic_key("topic").alias("topic_key")).agg(
         F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative")
     )
 
