@@ -133,3 +133,15 @@ def vector_coverage(freqs: DataFrame, vectors: DataFrame) -> DataFrame:
         F.try_divide(F.col("covered_occurrences").cast("double"), F.col("occurrences")).alias("token_coverage"),
         "unused_vectors",
     )
+
+
+def document_frequencies(tokens: DataFrame) -> DataFrame:
+    """Per token: ``n`` occurrences and ``documents`` = rows containing it.
+
+    Each row contributes one record per distinct token with its count, so
+    both numbers come from one aggregate without a distinct count.
+    """
+    per_row = tokens.select("row_id", F.explode("tokens").alias("token")).groupBy("row_id", "token").agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    return per_row.groupBy("token").agg(F.sum("_k").cast("long").alias("n"), F.count(F.lit(1)).alias("documents"))

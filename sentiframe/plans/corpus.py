@@ -185,3 +185,8 @@ def train_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None
     table = spark.read.parquet(f"{out}/table")
     write_vector_text(vector_lines(table, p.vector_dim), f"{out}/text")
     return table
+
+
+def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message token: occurrences and the number of messages containing it."""
+    return vocab.document_frequencies(message_token_table(spark, tables_dir))

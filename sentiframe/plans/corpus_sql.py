@@ -161,3 +161,8 @@ emb AS (SELECT v.token_id::BIGINT AS token_id, coalesce(w.vector, list_transform
         UNION ALL SELECT 0, list_transform(range(100), lambda x: 0.0::FLOAT))
 SELECT c.row_id, c.pos::INTEGER AS pos, c.token_id, e.vector FROM cells c JOIN emb e USING (token_id)"""
 )
+
+TOKEN_DOCUMENT_FREQUENCY_SQL = (
+    "WITH " + MESSAGES_SRC + TOKENS_CTE
+    + "SELECT token, count(*) AS n, count(DISTINCT row_id) AS documents FROM exploded GROUP BY token"
+)

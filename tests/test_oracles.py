@@ -72,6 +72,7 @@ CASES = {
     "emoticon_counts": (lexicon.emoticon_counts, lexicon_sql.EMOTICON_COUNTS_SQL),
     "replace_emoticons": (lexicon.replace_emoticons, lexicon_sql.REPLACE_EMOTICONS_SQL),
     "calibration_curve": (evaluation.calibration_curve, evaluation_sql.CALIBRATION_CURVE_SQL),
+    "token_document_frequency": (corpus.token_document_frequency, corpus_sql.TOKEN_DOCUMENT_FREQUENCY_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
