@@ -145,11 +145,14 @@ def _score_partition(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str,
     return run
 
 
-def score(weights: np.ndarray, emb_bc, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
-    """Class probabilities of ``rows`` (which carry ``seq``), dropout off."""
+def score(weights, emb_bc, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
+    """Class probabilities of ``rows`` (which carry ``seq``), dropout off.
+
+    ``weights`` is the parameter vector or a broadcast of it.
+    """
     spark = rows.sparkSession
     python_tasks(spark)
-    wb = spark.sparkContext.broadcast(weights)
+    wb = spark.sparkContext.broadcast(weights) if isinstance(weights, np.ndarray) else weights
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keep)
     schema = f"{fields}, probs array<double>"
     return rows.select(*keep, "seq").mapInPandas(_score_partition(wb, emb_bc, cfg, keep), schema)
@@ -165,7 +168,8 @@ def epoch_metrics(scored: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
     if "accuracy" in metrics:
         parts.append(ev.accuracy(s, keys).select("split", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")))
     if "auc" in metrics:
-        parts.append(ev.roc_auc(s, keys).select("split", F.lit("auc").alias("metric"), F.col("auc_logits").alias("value")))
+        auc = ev.squashed_auc(s, keys)
+        parts.append(auc.select("split", F.lit("auc").alias("metric"), F.col("auc_logits").alias("value")))
     if "precision" in metrics or "recall" in metrics:
         tm = ev.threshold_metrics(s, keys)
         for m in ("precision", "recall"):
@@ -262,10 +266,12 @@ class TrainingJob:
             state = {"vec": full[:k].copy(), "m": full[k:2 * k].copy(), "v": full[2 * k:].copy(),
                      "t": state["t"] + int(round(summed[0].steps_n / n))}
             state_bc.unpersist()
-            scored = score(state["vec"], emb_bc, eval_rows, cfg, ("row_id", "split", "label")).persist()
+            weights_bc = spark.sparkContext.broadcast(state["vec"])
+            scored = score(weights_bc, emb_bc, eval_rows, cfg, ("row_id", "split", "label")).persist()
             hist = epoch_metrics(scored, cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
             hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))
             scored.unpersist()
+            weights_bc.unpersist()
             self._save_state(epoch, state)
             self._commit(epoch)
             done += 1
@@ -309,9 +315,16 @@ class SavedModel:
         weights = np.concatenate([np.frombuffer(r.payload, dtype=np.float64) for r in rows])
         return cls(cfg, weights, spark.read.parquet(f"{path}/vocab"), spark.read.parquet(f"{path}/embeddings"))
 
+    def _embedding_broadcast(self, spark: SparkSession):
+        """The embedding matrix, broadcast once per loaded model and reused by every call."""
+        if getattr(self, "_emb_bc", None) is None:
+            self._emb_bc = spark.sparkContext.broadcast(embedding_matrix(self.embeddings, self.cfg.dim))
+        return self._emb_bc
+
     def predict(self, rows: DataFrame, keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
         """``keep`` columns with ``probs`` and ``prediction``; ``rows`` carry ``seq``."""
         spark = rows.sparkSession
-        emb_bc = spark.sparkContext.broadcast(embedding_matrix(self.embeddings, self.cfg.dim))
-        scored = score(self.weights, emb_bc, rows, self.cfg, keep)
+        if getattr(self, "_w_bc", None) is None:
+            self._w_bc = spark.sparkContext.broadcast(self.weights)
+        scored = score(self._w_bc, self._embedding_broadcast(spark), rows, self.cfg, keep)
         return scored.withColumn("prediction", (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))

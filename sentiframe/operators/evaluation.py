@@ -165,6 +165,11 @@ def _binned_auc(cells: DataFrame, keys: Sequence[str], score: Column, thresholds
     )
 
 
+def squashed_auc(df: DataFrame, keys: Sequence[str], thresholds: int = 200) -> DataFrame:
+    """``auc_logits`` alone: the binned area after a sigmoid on each score."""
+    return _binned_auc(_cells(df, keys), keys, 1.0 / (1.0 + F.exp(-F.col("score"))), thresholds, "auc_logits")
+
+
 def roc_auc(df: DataFrame, keys: Sequence[str], thresholds: int = 200) -> DataFrame:
     """``auc`` on the scores as they are and ``auc_logits`` after a sigmoid."""
     cells = _cells(df, keys)
