@@ -10,7 +10,13 @@ with a checkpoint of weights, moments and metrics in the job folder; a
 restarted job continues after the last checkpoint.
 
 Scoring is a ``mapInPandas`` pass with dropout off, one Arrow batch at a time.
-The frozen embedding table is broadcast after a size check.
+
+The frozen embedding table is broadcast when it fits under a size limit.  A
+larger table stays distributed: every group of rows is cogrouped with the
+vectors of the distinct ids it uses, found by a join with one row per (group,
+id), so neither the padding id nor any frequent token becomes a hot key.
+Training groups are fixed by row id; scoring groups are distinct sequences,
+so copies of one message are scored once and never pile up in one task.
 """
 
 from __future__ import annotations
@@ -25,11 +31,15 @@ from pyspark.sql import functions as F
 
 from sentiframe.operators import bilstm
 from sentiframe.operators import evaluation as ev
+from sentiframe.operators.embeddings import zeros
 from sentiframe.session import python_tasks
 
 BLOCKS = 16
-# The embedding table is broadcast to the tasks up to this size.
+# The embedding table is broadcast to the tasks up to this size; larger tables
+# reach the tasks by a join.
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Distinct sequences per scoring group when vectors reach the tasks by a join.
+SEQUENCES_PER_GROUP = 20_000
 UPDATE_SCHEMA = "block int, n long, steps_n long, payload binary"
 
 
@@ -47,6 +57,7 @@ class ClassifierConfig:
     seed: int = 0
     metrics: tuple[str, ...] = ("loss", "accuracy", "auc")
     partitions: int | None = None
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     @property
     def shape(self) -> bilstm.Shape:
@@ -63,57 +74,99 @@ class ClassifierConfig:
         return cls(**base)
 
 
-def embedding_matrix(table: DataFrame, dim: int) -> np.ndarray:
-    """The ``(token_id, vector)`` table as a dense float32 matrix, after a size check."""
-    stats = table.agg(F.max("token_id").alias("v"), F.count(F.lit(1)).alias("n")).collect()[0]
-    rows = int(stats.v or 0) + 1
-    if rows * dim * 4 > MAX_BROADCAST_BYTES:
-        raise ValueError(f"embedding table of {rows} rows exceeds the broadcast limit; raise MAX_BROADCAST_BYTES")
+def embedding_matrix(table: DataFrame, dim: int, rows: int) -> np.ndarray:
+    """The ``(token_id, vector)`` table as a dense float32 matrix of ``rows`` rows."""
     mat = np.zeros((rows, dim), dtype=np.float32)
     for part in table.select("token_id", "vector").toLocalIterator(prefetchPartitions=True):
         mat[part.token_id] = np.asarray(part.vector, dtype=np.float32)
     return mat
 
 
+class Embeddings:
+    """The frozen embedding table as tasks receive it: a broadcast matrix, or vectors by join."""
+
+    def __init__(self, table: DataFrame, dim: int, max_bytes: int = MAX_BROADCAST_BYTES):
+        self.table = table.select("token_id", "vector")
+        self.dim = dim
+        rows = int(self.table.agg(F.max("token_id")).collect()[0][0] or 0) + 1
+        self.broadcast = None
+        if rows * dim * 4 <= max_bytes:
+            self.broadcast = table.sparkSession.sparkContext.broadcast(embedding_matrix(self.table, dim, rows))
+
+    def vectors_for(self, keyed: DataFrame, key: str) -> DataFrame:
+        """``(key, token_id, vector)`` for each distinct id the rows of each key use."""
+        # A fresh alias keeps the key apart from the rows' own when both sides are cogrouped.
+        needed = keyed.select(F.col(key).alias(key), F.explode(F.array_distinct("seq")).alias("token_id")).distinct()
+        return needed.join(self.table, "token_id", "left").select(
+            key, "token_id", F.coalesce("vector", zeros(self.dim)).alias("vector")
+        )
+
+
+def _local_lookup(vecs: pd.DataFrame, dim: int):
+    """A lookup from id arrays to vectors over the rows of one cogrouped vector table."""
+    ids = vecs["token_id"].to_numpy(dtype=np.int64)
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    if len(ids):
+        mat = np.stack([np.asarray(v, dtype=np.float32) for v in vecs["vector"].to_numpy()])[order]
+    else:
+        mat = np.zeros((0, dim), dtype=np.float32)
+    return lambda q: mat[np.searchsorted(ids, q)]
+
+
 def _ids(pdf: pd.DataFrame, maxlen: int) -> np.ndarray:
     if len(pdf) == 0:
         return np.zeros((0, maxlen), dtype=np.int64)
     return np.stack([np.asarray(s, dtype=np.int64) for s in pdf["seq"].to_numpy()])
 
 
-def _train_partition(state_bc, emb_bc, cfg: ClassifierConfig, epoch: int):
-    def run(batches):
-        from pyspark import TaskContext
+def _local_update(pdf: pd.DataFrame, embed, state: dict, cfg: ClassifierConfig, epoch: int, part: int) -> pd.DataFrame:
+    """One epoch of shuffled mini-batches over the rows of one group, as summable blocks."""
+    pdf = pdf.sort_values("row_id", kind="stable")
+    shape = cfg.shape
+    ids = _ids(pdf, cfg.maxlen)
+    y = np.eye(cfg.classes, dtype=np.float32)[pdf["label"].to_numpy().astype(int)]
+    vec, m, v, t = state["vec"].copy(), state["m"].copy(), state["v"].copy(), int(state["t"])
+    rng = np.random.default_rng([cfg.seed, epoch, part])
+    opt = bilstm.Adam(lr=cfg.learning_rate)
+    order = rng.permutation(len(pdf))
+    steps = 0
+    for s in range(0, len(order), cfg.batch_size):
+        idx = order[s:s + cfg.batch_size]
+        params = {k: a.astype(np.float32) for k, a in bilstm.unflatten(vec, shape).items()}
+        probs, cache = bilstm.forward(params, embed(ids[idx]), True, rng, cfg.spatial_dropout, cfg.dropout)
+        g = bilstm.flatten(bilstm.backward(params, cache, probs, y[idx])).astype(np.float64)
+        t = opt.step(vec, g, m, v, t)
+        steps += 1
+    n = len(pdf)
+    full = np.concatenate([vec, m, v]) * n
+    return pd.DataFrame({
+        "block": np.arange(BLOCKS, dtype=np.int32),
+        "n": np.full(BLOCKS, n, dtype=np.int64),
+        "steps_n": np.full(BLOCKS, steps * n, dtype=np.int64),
+        "payload": [b.tobytes() for b in np.array_split(full, BLOCKS)],
+    })
+
 
+def _train_broadcast(state_bc, emb_bc, cfg: ClassifierConfig, epoch: int):
+    def run(batches):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        state, emb = state_bc.value, emb_bc.value
-        shape = cfg.shape
-        ids = _ids(pdf, cfg.maxlen)
-        y = np.eye(cfg.classes, dtype=np.float32)[pdf["label"].to_numpy().astype(int)]
-        vec, m, v, t = state["vec"].copy(), state["m"].copy(), state["v"].copy(), int(state["t"])
-        pid = TaskContext.get().partitionId()
-        rng = np.random.default_rng([cfg.seed, epoch, pid])
-        opt = bilstm.Adam(lr=cfg.learning_rate)
-        order = rng.permutation(len(pdf))
-        steps = 0
-        for s in range(0, len(order), cfg.batch_size):
-            idx = order[s:s + cfg.batch_size]
-            params = {k: a.astype(np.float32) for k, a in bilstm.unflatten(vec, shape).items()}
-            probs, cache = bilstm.forward(params, emb[ids[idx]], True, rng, cfg.spatial_dropout, cfg.dropout)
-            g = bilstm.flatten(bilstm.backward(params, cache, probs, y[idx])).astype(np.float64)
-            t = opt.step(vec, g, m, v, t)
-            steps += 1
-        n = len(pdf)
-        full = np.concatenate([vec, m, v]) * n
-        yield pd.DataFrame({
-            "block": np.arange(BLOCKS, dtype=np.int32),
-            "n": np.full(BLOCKS, n, dtype=np.int64),
-            "steps_n": np.full(BLOCKS, steps * n, dtype=np.int64),
-            "payload": [b.tobytes() for b in np.array_split(full, BLOCKS)],
-        })
+        state, mat = state_bc.value, emb_bc.value
+        for part, rows in pdf.groupby("part", sort=True):
+            yield _local_update(rows, lambda q: mat[q], state, cfg, epoch, int(part))
+
+    return run
+
+
+def _train_joined(state_bc, cfg: ClassifierConfig, epoch: int):
+    def run(rows: pd.DataFrame, vecs: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0:
+            return pd.DataFrame({"block": [], "n": [], "steps_n": [], "payload": []})
+        part = int(rows["part"].iloc[0])
+        return _local_update(rows, _local_lookup(vecs, cfg.dim), state_bc.value, cfg, epoch, part)
 
     return run
 
@@ -126,36 +179,56 @@ def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _score_partition(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str, ...]):
+def _probs(params: dict, embed, ids: np.ndarray, classes: int) -> np.ndarray:
+    parts = [bilstm.forward(params, embed(ids[s:s + 256]))[0] for s in range(0, len(ids), 256)]
+    return np.concatenate(parts) if parts else np.zeros((0, classes))
+
+
+def _score_broadcast(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str, ...]):
     def run(batches):
-        shape = cfg.shape
-        params = bilstm.unflatten(weights_bc.value, shape)
-        emb = emb_bc.value.astype(np.float64)
+        params = bilstm.unflatten(weights_bc.value, cfg.shape)
+        mat = emb_bc.value.astype(np.float64)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            ids = _ids(pdf, cfg.maxlen)
-            probs = np.zeros((0, cfg.classes))
-            parts = [bilstm.forward(params, emb[ids[s:s + 256]])[0] for s in range(0, len(ids), 256)]
-            probs = np.concatenate(parts) if parts else probs
             out = pdf[list(keep)].copy()
-            out["probs"] = list(probs)
+            out["probs"] = list(_probs(params, lambda q: mat[q], _ids(pdf, cfg.maxlen), cfg.classes))
             yield out
 
     return run
 
 
-def score(weights, emb_bc, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
+def _score_joined(weights_bc, cfg: ClassifierConfig):
+    def run(seqs: pd.DataFrame, vecs: pd.DataFrame) -> pd.DataFrame:
+        if len(seqs) == 0:
+            return pd.DataFrame({"seq": [], "probs": []})
+        params = bilstm.unflatten(weights_bc.value, cfg.shape)
+        lookup = _local_lookup(vecs, cfg.dim)
+        probs = _probs(params, lambda q: lookup(q).astype(np.float64), _ids(seqs, cfg.maxlen), cfg.classes)
+        return pd.DataFrame({"seq": seqs["seq"].to_numpy(), "probs": list(probs)})
+
+    return run
+
+
+def score(weights, emb: Embeddings, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
     """Class probabilities of ``rows`` (which carry ``seq``), dropout off.
 
-    ``weights`` is the parameter vector or a broadcast of it.
+    ``weights`` is the parameter vector or a broadcast of it.  With vectors by
+    join, each distinct sequence is scored once and the scores are joined back.
     """
     spark = rows.sparkSession
     python_tasks(spark)
     wb = spark.sparkContext.broadcast(weights) if isinstance(weights, np.ndarray) else weights
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keep)
-    schema = f"{fields}, probs array<double>"
-    return rows.select(*keep, "seq").mapInPandas(_score_partition(wb, emb_bc, cfg, keep), schema)
+    if emb.broadcast is not None:
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keep)
+        schema = f"{fields}, probs array<double>"
+        return rows.select(*keep, "seq").mapInPandas(_score_broadcast(wb, emb.broadcast, cfg, keep), schema)
+    groups = max(1, -(-rows.count() // SEQUENCES_PER_GROUP))
+    seqs = rows.select("seq").distinct().withColumn("_g", F.pmod(F.xxhash64("seq"), F.lit(groups)))
+    vecs = emb.vectors_for(seqs, "_g")
+    schema = f"seq {rows.schema['seq'].dataType.simpleString()}, probs array<double>"
+    probs = seqs.groupBy("_g").cogroup(vecs.groupBy("_g")).applyInPandas(_score_joined(wb, cfg), schema)
+    return rows.select(*keep, "seq").join(probs, "seq").select(*keep, "probs")
 
 
 def epoch_metrics(scored: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
@@ -239,13 +312,21 @@ class TrainingJob:
         if self._last_checkpoint() == 0:
             fit = prepared.where(F.col("split") == "fit").select("row_id", "label", "seq")
             parts = cfg.partitions or training_partitions(fit.count(), cfg.batch_size, spark.sparkContext.defaultParallelism)
-            fit.repartition(parts, "row_id").write.mode("overwrite").parquet(fit_path)
+            # ``part`` is the partition a hash repartition by row id gives, so each
+            # written partition holds one training group.
+            keyed = fit.withColumn("part", F.pmod(F.hash("row_id"), F.lit(parts)))
+            keyed.repartition(parts, "row_id").write.mode("overwrite").parquet(fit_path)
             ev_rows = prepared.where(F.col("split").isin("fit", "validation")).select(
                 "row_id", F.when(F.col("split") == "fit", "train").otherwise(F.lit("validation")).alias("split"), "label", "seq"
             )
             ev_rows.repartition(spark.sparkContext.defaultParallelism, "row_id").write.mode("overwrite").parquet(eval_path)
         fit_rows, eval_rows = spark.read.parquet(fit_path), spark.read.parquet(eval_path)
-        emb_bc = spark.sparkContext.broadcast(embedding_matrix(embeddings, cfg.dim))
+        if "part" not in fit_rows.columns:
+            fit_rows = fit_rows.withColumn("part", F.spark_partition_id())
+        emb = Embeddings(embeddings, cfg.dim, cfg.max_broadcast_bytes)
+        if emb.broadcast is None:
+            emb.vectors_for(fit_rows, "part").write.mode("overwrite").parquet(self._path("rows/fit_vectors"))
+            fit_vectors = spark.read.parquet(self._path("rows/fit_vectors"))
         start = self._last_checkpoint()
         if start == 0:
             vec = bilstm.flatten(bilstm.init_params(cfg.shape, cfg.seed))
@@ -257,7 +338,11 @@ class TrainingJob:
             if stop_after is not None and done >= stop_after:
                 break
             state_bc = spark.sparkContext.broadcast(state)
-            updates = fit_rows.mapInPandas(_train_partition(state_bc, emb_bc, cfg, epoch), UPDATE_SCHEMA)
+            if emb.broadcast is not None:
+                updates = fit_rows.mapInPandas(_train_broadcast(state_bc, emb.broadcast, cfg, epoch), UPDATE_SCHEMA)
+            else:
+                grouped = fit_rows.groupBy("part").cogroup(fit_vectors.groupBy("part"))
+                updates = grouped.applyInPandas(_train_joined(state_bc, cfg, epoch), UPDATE_SCHEMA)
             summed = updates.groupBy("block").applyInPandas(_sum_blocks, UPDATE_SCHEMA).collect()
             summed.sort(key=lambda r: r.block)
             n = summed[0].n
@@ -267,7 +352,7 @@ class TrainingJob:
                      "t": state["t"] + int(round(summed[0].steps_n / n))}
             state_bc.unpersist()
             weights_bc = spark.sparkContext.broadcast(state["vec"])
-            scored = score(weights_bc, emb_bc, eval_rows, cfg, ("row_id", "split", "label")).persist()
+            scored = score(weights_bc, emb, eval_rows, cfg, ("row_id", "split", "label")).persist()
             hist = epoch_metrics(scored, cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
             hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))
             scored.unpersist()
@@ -315,16 +400,16 @@ class SavedModel:
         weights = np.concatenate([np.frombuffer(r.payload, dtype=np.float64) for r in rows])
         return cls(cfg, weights, spark.read.parquet(f"{path}/vocab"), spark.read.parquet(f"{path}/embeddings"))
 
-    def _embedding_broadcast(self, spark: SparkSession):
-        """The embedding matrix, broadcast once per loaded model and reused by every call."""
-        if getattr(self, "_emb_bc", None) is None:
-            self._emb_bc = spark.sparkContext.broadcast(embedding_matrix(self.embeddings, self.cfg.dim))
-        return self._emb_bc
+    def _embedding_source(self) -> Embeddings:
+        """The embedding table as tasks receive it, built once per loaded model and reused."""
+        if getattr(self, "_emb", None) is None:
+            self._emb = Embeddings(self.embeddings, self.cfg.dim, self.cfg.max_broadcast_bytes)
+        return self._emb
 
     def predict(self, rows: DataFrame, keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
         """``keep`` columns with ``probs`` and ``prediction``; ``rows`` carry ``seq``."""
         spark = rows.sparkSession
         if getattr(self, "_w_bc", None) is None:
             self._w_bc = spark.sparkContext.broadcast(self.weights)
-        scored = score(self._w_bc, self._embedding_broadcast(spark), rows, self.cfg, keep)
+        scored = score(self._w_bc, self._embedding_source(), rows, self.cfg, keep)
         return scored.withColumn("prediction", (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))

@@ -1,5 +1,7 @@
 """Distributed training and scoring of the sequence classifier on a word-order task."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +61,29 @@ def test_saved_model_scores_identically(spark, task, tmp_path):
     for k in one:
         assert np.allclose(one[k], many[k], rtol=0, atol=1e-12)
         assert abs(sum(one[k]) - 1) < 1e-9 and min(one[k]) >= 0
+
+
+def test_vectors_by_join_train_and_score_as_broadcast(spark, task, tmp_path):
+    # A zero broadcast limit sends every vector through the join path.
+    prepared, emb, vocab = task
+    weights, hists = {}, {}
+    for name, limit in (("broadcast", 1 << 20), ("join", 0)):
+        job = TrainingJob(spark, str(tmp_path / name), _cfg(epochs=3, max_broadcast_bytes=limit))
+        hists[name] = {(r.epoch, r.split, r.metric): r.value for r in job.fit(prepared, emb).collect()}
+        weights[name] = job.weights()
+    assert np.allclose(weights["broadcast"], weights["join"], rtol=1e-9, atol=1e-12)
+    assert hists["broadcast"].keys() == hists["join"].keys()
+    for k, v in hists["broadcast"].items():
+        assert abs(v - hists["join"][k]) < 1e-9, k
+
+    cfg = _cfg(epochs=3)
+    path = save_model(spark, str(tmp_path / "model"), cfg, weights["broadcast"], vocab, emb)
+    model = SavedModel.load(spark, path)
+    joined = replace(model, cfg=replace(model.cfg, max_broadcast_bytes=0))
+    # Every row is a copy of one of two sequences; an all-padding row is added.
+    rows = prepared.unionByName(spark.createDataFrame([(999, "fit", 0, [0, 0, 0, 0])], prepared.schema))
+    a = {r.row_id: (list(r.probs), r.prediction) for r in model.predict(rows).collect()}
+    b = {r.row_id: (list(r.probs), r.prediction) for r in joined.predict(rows).collect()}
+    assert len(b) == rows.count() == 97 and a.keys() == b.keys()
+    for k in a:
+        assert np.allclose(a[k][0], b[k][0], rtol=0, atol=1e-9) and a[k][1] == b[k][1]
