@@ -17,12 +17,12 @@ from sentiframe.sources import tables
 
 def message_token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(row_id, tokens)`` over all rows of ``messages``."""
-    return vocab.tokenized(tables.messages(spark, tables_dir))
+    return vocab.tokenized(tables.spread(tables.messages(spark, tables_dir), "line_no"))
 
 
 def topic_token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(row_id, tokens)`` over topic + ' ' + text of all ``topic_messages`` rows."""
-    tm = tables.topic_messages(spark, tables_dir)
+    tm = tables.spread(tables.topic_messages(spark, tables_dir), "line_no")
     return tm.select(F.col("line_no").alias("row_id"), message_tokens(model_text("topic", "text")).alias("tokens"))
 
 
@@ -149,7 +149,7 @@ def top_tokens_per_topic(spark: SparkSession, tables_dir: str, k: int = 10, salt
     many tasks.  The result is exact: a topic's top ``k`` are among the top
     ``k`` of the slice that holds them.
     """
-    tm = tables.topic_messages(spark, tables_dir).where(F.col("topic").isNotNull())
+    tm = tables.spread(tables.topic_messages(spark, tables_dir).where(F.col("topic").isNotNull()), "line_no")
     toks = tm.select(topic_key("topic").alias("topic_key"), F.explode(message_tokens("text")).alias("token"))
     counts = toks.groupBy("topic_key", "token").agg(F.count(F.lit(1)).alias("n"))
     order = [F.desc("n"), F.col("token")]

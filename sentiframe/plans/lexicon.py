@@ -15,15 +15,15 @@ from sentiframe.sources import tables
 
 def fix_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message text with HTML character references decoded once."""
-    m = tables.messages(spark, tables_dir)
+    m = tables.spread(tables.messages(spark, tables_dir), "line_no")
     fixed = decode_html("text")
     return m.select(F.col("line_no").alias("row_id"), fixed.alias("text"), (~fixed.eqNullSafe(F.col("text"))).alias("changed"))
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags over both message tables, lower-cased, with uses and messages."""
-    rows = tables.messages(spark, tables_dir).select("text").unionByName(
-        tables.topic_messages(spark, tables_dir).select("text")
+    rows = tables.spread(tables.messages(spark, tables_dir), "line_no").select("text").unionByName(
+        tables.spread(tables.topic_messages(spark, tables_dir), "line_no").select("text")
     )
     tags = rows.select(lexicon.hashtags("text").alias("t"))
     per_row = tags.select(F.explode(F.array_distinct("t")).alias("tag"), F.col("t"))
@@ -33,14 +33,14 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User mentions per lower-cased handle and class (null class kept)."""
-    m = tables.messages(spark, tables_dir)
+    m = tables.spread(tables.messages(spark, tables_dir), "line_no")
     ex = m.select(label_index("sentiment", POLARITY_CLASSES).alias("label"), F.explode(lexicon.mentions("text")).alias("handle"))
     return ex.groupBy("handle", "label").agg(F.count(F.lit(1)).alias("uses"))
 
 
 def emoticon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emoticon tags per class: uses and messages using the tag."""
-    m = tables.messages(spark, tables_dir).select("line_no", "text", label_index("sentiment", POLARITY_CLASSES).alias("label"))
+    m = tables.spread(tables.messages(spark, tables_dir), "line_no").select("line_no", "text", label_index("sentiment", POLARITY_CLASSES).alias("label"))
     hits = lexicon.emoticon_tags(m.where(F.col("label").isNotNull()), "text", tables.emoticon_map(spark, tables_dir))
     per_row = hits.groupBy("line_no", "tag", "label").agg(F.count(F.lit(1)).alias("k"))
     return per_row.groupBy("tag", "label").agg(
@@ -50,7 +50,7 @@ def emoticon_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_emoticons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-token emoticons replaced by their tags; other tokens unchanged."""
-    m = tables.messages(spark, tables_dir).select(F.col("line_no").alias("row_id"), "text")
+    m = tables.spread(tables.messages(spark, tables_dir), "line_no").select(F.col("line_no").alias("row_id"), "text")
     toks = m.withColumn("_toks", whitespace_tokens("text"))
     out = lexicon.replace_tokens(toks, "row_id", "_toks", tables.emoticon_map(spark, tables_dir), "emoticon", "tag")
     return out.select(

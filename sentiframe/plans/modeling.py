@@ -30,7 +30,8 @@ def job_folder(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> str:
 
 
 def _source(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> DataFrame:
-    return tables.topic_messages(spark, tables_dir) if preset.topic_prefix else tables.messages(spark, tables_dir)
+    source = tables.topic_messages(spark, tables_dir) if preset.topic_prefix else tables.messages(spark, tables_dir)
+    return tables.spread(source, "line_no")
 
 
 def prepared(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> Prepared:
@@ -87,7 +88,7 @@ def encode_with_model(model: SavedModel, rows: DataFrame, preset: TaskPreset) ->
 def predict_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every message with the saved three-class model; write and return the scores."""
     model, _ = trained_model(spark, tables_dir, TASK_A)
-    scored = model.predict(encode_with_model(model, tables.messages(spark, tables_dir), TASK_A))
+    scored = model.predict(encode_with_model(model, tables.spread(tables.messages(spark, tables_dir), "line_no"), TASK_A))
     out = out_dir or job_folder(spark, tables_dir, TASK_A) + "/scores"
     scored.select("row_id", "probs", "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -11,7 +11,7 @@ from sentiframe.sources import tables
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.messages(spark, tables_dir).select(F.col("line_no").alias("row_id"), "text")
+    return tables.spread(tables.messages(spark, tables_dir).select(F.col("line_no").alias("row_id"), "text"), "row_id")
 
 
 def mask_entities(spark: SparkSession, tables_dir: str) -> DataFrame:

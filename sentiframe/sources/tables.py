@@ -54,3 +54,17 @@ def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def emoticon_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "emoticon_map")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` over the cluster's cores, if its scan has fewer splits.
+
+    Text expressions (regular expressions, tokenising, Python batches) are
+    bound by CPU, and a small table stored as one file is read as one split,
+    which would run them on a single core.  Inputs with at least as many
+    splits as cores pass through unchanged, so large scans gain no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

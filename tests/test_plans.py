@@ -35,3 +35,16 @@ def test_scans_are_pruned(spark):
     assert "EqualTo(task,B)" in plan and "EqualTo(split,test)" in plan
     plan = _plan(corpus.token_frequencies(spark, d))
     assert set(re.findall(r"ReadSchema: struct<([^>]*)>", plan)) == {"line_no:bigint,text:string"}
+
+
+def test_spread_shuffles_only_inputs_with_fewer_splits_than_cores(spark):
+    from sentiframe.sources import tables
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    spread = tables.spread(one, "id")
+    assert spread.rdd.getNumPartitions() == cores
+    assert "hashpartitioning(id" in _plan(spread)
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    many = spark.range(100).repartition(cores)
+    assert tables.spread(many, "id") is many
