@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiframe.session import checkpoint_root
+
 _BUCKET = "_bucket"
 
 
@@ -30,13 +32,19 @@ def hex_prefix_bucket(h: str | Column, digits: int = 4) -> Column:
     return F.conv(F.substring(hc, 1, digits), 16, 10).cast("long")
 
 
-def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None, checkpoint: bool = False) -> DataFrame:
     """Add ``_bucket``: equal-count ranges of a numeric column.
 
     Boundaries come from ``approxQuantile`` (a mergeable sketch, one pass), so
     the driver receives at most ``buckets`` numbers whatever the data size.
+    The sketch pass and the ranking both read ``df``; with ``checkpoint`` it is
+    written once to the shared checkpoint folder, so an expensive upstream
+    (tokenising a corpus, say) runs once instead of twice.
     """
     spark = df.sparkSession
+    if checkpoint:
+        checkpoint_root(spark)
+        df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, min(buckets, 20000))
@@ -90,9 +98,10 @@ def rank_by_numeric(
     rank_col: str = "rank",
     total_col: str | None = None,
     buckets: int | None = None,
+    checkpoint: bool = False,
 ) -> DataFrame:
     """Rank rows by ``order_cols``, whose first column ``lead_col`` is numeric."""
-    return rank_within_buckets(quantile_bucket(df, lead_col, buckets), order_cols, rank_col, total_col)
+    return rank_within_buckets(quantile_bucket(df, lead_col, buckets, checkpoint), order_cols, rank_col, total_col)
 
 
 def exclusive_prefix_max(

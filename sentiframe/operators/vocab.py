@@ -75,9 +75,10 @@ def top_tokens(freqs: DataFrame, k: int = 30) -> DataFrame:
 def build_vocab(freqs: DataFrame) -> DataFrame:
     """Dense ids 1..V in order of first appearance; id 0 is left for padding.
 
-    Output ``(token, token_id, n, first_row, first_pos)``.
+    Output ``(token, token_id, n, first_row, first_pos)``.  The frequencies
+    are checkpointed once, so the corpus is tokenised by one pass only.
     """
-    ranked = rank_by_numeric(freqs, "first_row", ["first_row", "first_pos"], rank_col="_r")
+    ranked = rank_by_numeric(freqs, "first_row", ["first_row", "first_pos"], rank_col="_r", checkpoint=True)
     return ranked.select("token", (F.col("_r") + 1).alias("token_id"), "n", "first_row", "first_pos")
 
 
