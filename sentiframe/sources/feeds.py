@@ -133,13 +133,25 @@ class IngestResult:
     rows: DataFrame
     quarantine: DataFrame
     counts: DataFrame
+    classified: DataFrame | None = None
 
+    def release(self) -> None:
+        """Drop the persisted classified lines, if any."""
+        if self.classified is not None:
+            self.classified.unpersist()
 
-def ingest(lines: DataFrame, kind: FeedKind) -> IngestResult:
-    """Validate the lines of one feed kind (lines of other kinds are ignored)."""
+
+def ingest(lines: DataFrame, kind: FeedKind, persist: bool = False) -> IngestResult:
+    """Validate the lines of one feed kind (lines of other kinds are ignored).
+
+    With ``persist`` the classified lines are kept for the three outputs, so
+    writing all of them parses the lines once; call ``release`` afterwards.
+    """
     mine = lines.where(F.col("file_name").startswith(kind.name + "/"))
     c = classify_lines(mine, kind)
-    return IngestResult(valid_rows(c, kind), quarantined(c, kind), outcome_counts(c))
+    if persist:
+        c = c.persist()
+    return IngestResult(valid_rows(c, kind), quarantined(c, kind), outcome_counts(c), c if persist else None)
 
 
 def write_ingest(result: IngestResult, out_dir: str, mode: str = "overwrite") -> dict[str, str]:

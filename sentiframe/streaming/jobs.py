@@ -65,10 +65,13 @@ def run_polarity_feed(spark: SparkSession, landing_dir: str, schema, out_dir: st
     lines = _source(spark, landing_dir, schema, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        res = feeds.ingest(batch, feeds.POLARITY)
-        write_batch(res.rows, f"{out_dir}/rows", batch_id)
-        write_batch(res.quarantine, f"{out_dir}/quarantine", batch_id)
-        write_batch(res.counts, f"{out_dir}/counts", batch_id)
+        res = feeds.ingest(batch, feeds.POLARITY, persist=True)
+        try:
+            write_batch(res.rows, f"{out_dir}/rows", batch_id)
+            write_batch(res.quarantine, f"{out_dir}/quarantine", batch_id)
+            write_batch(res.counts, f"{out_dir}/counts", batch_id)
+        finally:
+            res.release()
 
     run_available(lines.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
 
@@ -103,13 +106,19 @@ def run_topic_counts_daily(
     def sink(batch: DataFrame, batch_id: int) -> None:
         prev = read_batches(spark, marks, "max_received_us long")
         carried = prev.where(F.col("batch_id") < batch_id).agg(F.max("max_received_us").alias("m")).collect()[0].m
-        flagged = flag_late(batch, allowed_hours, carried)
-        kept = flagged.where(F.col("label").isNotNull() & F.col("topic").isNotNull())
-        write_batch(daily_topic_counts(kept.where(~F.col("_late"))), f"{out_dir}/counts", batch_id)
-        write_batch(kept.agg(F.count_if("_late").alias("late_dropped")), f"{out_dir}/late", batch_id)
-        m = F.unix_micros(F.max("received_at"))
-        mark = batch.agg((F.greatest(m, F.lit(carried)) if carried is not None else m).alias("max_received_us"))
-        write_batch(mark, marks, batch_id)
+        # The batch feeds the prefix-maximum sketch, two outputs and the mark; it is read once.
+        staged = batch.select("line_no", "topic", "sentiment", "received_at").persist()
+        try:
+            flagged = flag_late(staged, allowed_hours, carried)
+            kept = flagged.where(F.col("label").isNotNull() & F.col("topic").isNotNull()).persist()
+            write_batch(daily_topic_counts(kept.where(~F.col("_late"))), f"{out_dir}/counts", batch_id)
+            write_batch(kept.agg(F.count_if("_late").alias("late_dropped")), f"{out_dir}/late", batch_id)
+            kept.unpersist()
+            m = F.unix_micros(F.max("received_at"))
+            mark = staged.agg((F.greatest(m, F.lit(carried)) if carried is not None else m).alias("max_received_us"))
+            write_batch(mark, marks, batch_id)
+        finally:
+            staged.unpersist()
 
     run_available(rows.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
 
