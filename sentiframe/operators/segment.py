@@ -85,12 +85,14 @@ def segment_bodies(bodies: DataFrame, word_stats: DataFrame) -> DataFrame:
 def segment_hashtags(df: DataFrame, id_col: str, text_col: str, word_stats: DataFrame) -> DataFrame:
     """Rewrite every hashtag in ``text_col`` as ``<hashtag> w1 w2 </hashtag>``.
 
-    Rows without a hashtag pass through untouched; the others are cut into
-    pieces, hashtag pieces are joined to their segmentation, and the pieces
-    are re-assembled in order.
+    ``id_col`` identifies a row.  Rows without a hashtag pass through without
+    a shuffle; the others are cut into pieces, hashtag pieces are joined to
+    their segmentation, the pieces are re-assembled in order, and the two sets
+    of rows are unioned.
     """
-    has = col_of(text_col).rlike(r"(?<![\p{L}\p{N}_])#[\p{L}\p{N}_]")
-    pieces = df.where(has).select(
+    has = F.coalesce(col_of(text_col).rlike(r"(?<![\p{L}\p{N}_])#[\p{L}\p{N}_]"), F.lit(False))
+    tagged_rows = df.where(has)
+    pieces = tagged_rows.select(
         id_col, F.posexplode(F.regexp_extract_all(col_of(text_col), F.lit(PIECES_PATTERN), 0)).alias("pos", "piece")
     )
     tagged = pieces.withColumn(
@@ -104,4 +106,5 @@ def segment_hashtags(df: DataFrame, id_col: str, text_col: str, word_stats: Data
     rebuilt = joined.groupBy(id_col).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "out"))), lambda s: s["out"]), "").alias("_seg")
     )
-    return df.join(rebuilt, id_col, "left").withColumn(text_col, F.coalesce("_seg", col_of(text_col))).drop("_seg")
+    rewritten = tagged_rows.join(rebuilt, id_col, "left").withColumn(text_col, F.coalesce("_seg", col_of(text_col)))
+    return df.where(~has).unionByName(rewritten.select(*df.columns))

@@ -44,3 +44,21 @@ def test_null_and_empty_text(spark):
     df = spark.createDataFrame([(1, None), (2, "")], "row_id long, text string")
     out = {r.row_id: list(r.tokens) for r in preprocess(df, "row_id", "text", None, None).collect()}
     assert out == {1: [], 2: []}
+
+
+def test_segmentation_keeps_every_row_and_its_columns(spark):
+    from sentiframe.operators.segment import segment_hashtags
+
+    # Made-up messages: a null text, no hashtag, one hashtag, two, a bare '#', a repeated hashtag.
+    rows = [(1, None, "a"), (2, "no tags here", "b"), (3, "#goodgame tonight", "c"),
+            (4, "#goodnight and #goodgame", "d"), (5, "just # sign", "e"), (6, "#goodgame #goodgame", "f")]
+    df = spark.createDataFrame(rows, "row_id long, text string, extra string")
+    ws = spark.createDataFrame([("good", 500), ("game", 300), ("night", 200)], "word string, n long")
+    out = segment_hashtags(df, "row_id", "text", ws)
+    assert out.columns == df.columns
+    got = {r.row_id: (r.text, r.extra) for r in out.collect()}
+    assert out.count() == len(rows) and set(got) == {r[0] for r in rows}
+    assert got[1] == (None, "a") and got[2] == ("no tags here", "b") and got[5] == ("just # sign", "e")
+    assert got[3] == (" <hashtag> good game </hashtag>  tonight", "c")
+    assert got[4][0] == " <hashtag> good night </hashtag>  and  <hashtag> good game </hashtag> "
+    assert got[6][0] == " <hashtag> good game </hashtag>   <hashtag> good game </hashtag> "
