@@ -14,6 +14,12 @@ from sentiframe.functions.arrays import pad_sequence
 from sentiframe.functions.text import message_tokens
 from sentiframe.operators.ranking import rank_by_numeric
 
+# The kept vocabulary is broadcast to the encoding join up to this measured size
+# (token bytes plus a fixed cost per entry); larger vocabularies are joined by a
+# shuffle on the token, where AQE splits hot tokens.
+MAX_BROADCAST_VOCAB_BYTES = 256 * 1024 * 1024
+_ENTRY_OVERHEAD_BYTES = 48
+
 # Positions are packed below the row id in one decimal so that the least
 # (row, position) pair is a plain ``min`` and the aggregate stays hash-based.
 _POS_SPAN = 2**31
@@ -82,15 +88,27 @@ def build_vocab(freqs: DataFrame) -> DataFrame:
     return ranked.select("token", (F.col("_r") + 1).alias("token_id"), "n", "first_row", "first_pos")
 
 
-def encode_tokens(tokens: DataFrame, vocab: DataFrame, vectors: DataFrame) -> DataFrame:
+def vocab_bytes(kept: DataFrame) -> int:
+    """Measured size of a ``(token, token_id)`` table: token bytes plus a cost per entry."""
+    row = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("token")).alias("b")).collect()[0]
+    return int(row.b or 0) + _ENTRY_OVERHEAD_BYTES * int(row.n)
+
+
+def encode_tokens(
+    tokens: DataFrame, vocab: DataFrame, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_VOCAB_BYTES
+) -> DataFrame:
     """Token ids of every row in order, leaving out tokens with no word vector.
 
     ``vocab`` is ``(token, token_id)``; ``vectors`` needs only ``token``.
     Output ``(row_id, ids, n_tokens, dropped)``; rows without tokens keep an
-    empty ``ids``.  One shuffle by token (or a broadcast, when the runtime size
-    of the kept vocabulary allows) and one by ``row_id``.
+    empty ``ids``.  The kept vocabulary is measured: within
+    ``max_broadcast_bytes`` it is broadcast, so token occurrences are never
+    shuffled by token; beyond it the join shuffles by token.  Either way one
+    shuffle by ``row_id`` regroups the ids.
     """
     kept = vocab.select("token", "token_id").join(vectors.select("token"), "token", "left_semi")
+    if vocab_bytes(kept) <= max_broadcast_bytes:
+        kept = F.broadcast(kept)
     exploded = tokens.select("row_id", F.posexplode_outer("tokens").alias("pos", "token"))
     joined = exploded.join(kept, "token", "left")
     grouped = joined.groupBy("row_id").agg(

@@ -48,3 +48,27 @@ def test_spread_shuffles_only_inputs_with_fewer_splits_than_cores(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(100))
     many = spark.range(100).repartition(cores)
     assert tables.spread(many, "id") is many
+
+
+def test_encoding_broadcasts_the_vocabulary_only_within_its_bound(spark):
+    from sentiframe.operators import vocab
+
+    tokens = spark.createDataFrame(
+        [(1, ["a", "b", "zz", "a"]), (2, []), (3, None), (4, ["b"])], "row_id long, tokens array<string>"
+    )
+    v = spark.createDataFrame([("a", 1), ("b", 2), ("zz", 3)], "token string, token_id long")
+    vectors = spark.createDataFrame([("a",), ("b",)], "token string")
+    small = vocab.encode_tokens(tokens, v, vectors)
+    assert "BroadcastHashJoin" in _plan(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = vocab.encode_tokens(tokens, v, vectors, max_broadcast_bytes=0)
+        large.collect()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        got = {r.row_id: (list(r.ids), r.n_tokens, r.dropped) for r in large.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == {r.row_id: (list(r.ids), r.n_tokens, r.dropped) for r in small.collect()}
+    assert got[1] == ([1, 2, 1], 4, 1) and got[2] == ([], 0, 0) and got[4] == ([2], 1, 0)
