@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# The vector table is broadcast to the lookup join up to this measured size;
+# larger tables are joined by a shuffle on the id.
+MAX_BROADCAST_TABLE_BYTES = 256 * 1024 * 1024
+
+
 def zeros(dim: int):
     return F.array_repeat(F.lit(0.0).cast("float"), dim)
 
@@ -34,19 +39,24 @@ def embedding_table(vocab: DataFrame, vectors: DataFrame, dim: int = 100) -> Dat
     return rows.unionByName(pad)
 
 
-def embed_sequences(padded: DataFrame, table: DataFrame, dim: int = 100) -> DataFrame:
+def embed_sequences(padded: DataFrame, table: DataFrame, dim: int = 100, max_broadcast_bytes: int = MAX_BROADCAST_TABLE_BYTES) -> DataFrame:
     """``(row_id, pos, token_id, vector)`` for every position of every sequence.
 
     Padding is the hottest id by far, so its rows take the zero vector
-    directly and only real ids go through the join.
+    directly and only real ids go through the join.  The table is measured
+    (rows times ``dim`` float32 values): within ``max_broadcast_bytes`` it is
+    broadcast, so the cells are never shuffled by id.
     """
     cells = padded.select("row_id", F.posexplode("seq").alias("pos", "token_id"))
     pads = cells.where(F.col("token_id") == 0).select(
         "row_id", F.col("pos").cast("int").alias("pos"), "token_id", zeros(dim).alias("vector")
     )
+    vectors = table.where(F.col("token_id") != 0).select("token_id", "vector")
+    if vectors.count() * (4 * dim + 16) <= max_broadcast_bytes:
+        vectors = F.broadcast(vectors)
     real = (
         cells.where(F.col("token_id") != 0)
-        .join(table.where(F.col("token_id") != 0).select("token_id", "vector"), "token_id")
+        .join(vectors, "token_id")
         .select("row_id", F.col("pos").cast("int").alias("pos"), "token_id", "vector")
     )
     return pads.unionByName(real)

@@ -72,3 +72,29 @@ def test_encoding_broadcasts_the_vocabulary_only_within_its_bound(spark):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == {r.row_id: (list(r.ids), r.n_tokens, r.dropped) for r in small.collect()}
     assert got[1] == ([1, 2, 1], 4, 1) and got[2] == ([], 0, 0) and got[4] == ([2], 1, 0)
+
+
+def test_lookup_broadcasts_the_vector_table_only_within_its_bound(spark):
+    from sentiframe.operators import embeddings
+
+    padded = spark.createDataFrame([(1, [0, 0, 2, 1]), (2, [0, 0, 0, 0]), (3, [2, 2, 2, 2])], "row_id long, seq array<bigint>")
+    table = spark.createDataFrame(
+        [(0, [0.0, 0.0]), (1, [1.0, 0.5]), (2, [0.25, 2.0])], "token_id long, vector array<float>"
+    )
+
+    def rows(df):
+        return sorted((r.row_id, r.pos, r.token_id, tuple(r.vector)) for r in df.collect())
+
+    small = embeddings.embed_sequences(padded, table, 2)
+    assert "BroadcastHashJoin" in _plan(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = embeddings.embed_sequences(padded, table, 2, max_broadcast_bytes=0)
+        got = rows(large)
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == rows(small) and len(got) == 12
+    assert (1, 3, 1, (1.0, 0.5)) in got and (2, 0, 0, (0.0, 0.0)) in got
