@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 # The vector table is broadcast to the lookup join up to this measured size;
 # larger tables are joined by a shuffle on the id.
 MAX_BROADCAST_TABLE_BYTES = 256 * 1024 * 1024
@@ -39,7 +38,9 @@ def embedding_table(vocab: DataFrame, vectors: DataFrame, dim: int = 100) -> Dat
     return rows.unionByName(pad)
 
 
-def embed_sequences(padded: DataFrame, table: DataFrame, dim: int = 100, max_broadcast_bytes: int = MAX_BROADCAST_TABLE_BYTES) -> DataFrame:
+def embed_sequences(
+    padded: DataFrame, table: DataFrame, dim: int = 100, max_broadcast_bytes: int = MAX_BROADCAST_TABLE_BYTES
+) -> DataFrame:
     """``(row_id, pos, token_id, vector)`` for every position of every sequence.
 
     Padding is the hottest id by far, so its rows take the zero vector
