@@ -272,3 +272,17 @@ def test_rank_with_ties(spark):
     df = spark.createDataFrame([("A", "r1", 0.5), ("A", "r2", 0.7), ("A", "r3", 0.5), ("B", "r4", 0.1)], "task string, run_id string, accuracy double")
     got = {r.run_id: r.rank for r in history.rank_desc(df, ["task"], "accuracy").collect()}
     assert got == {"r2": 1, "r1": 2, "r3": 2, "r4": 1}
+
+
+def test_checkpointed_ranks_equal_plain_ranks_and_a_sort(spark):
+    from sentiframe.operators.ranking import rank_by_numeric
+
+    # Ties in the lead column, a negative value and several input partitions.
+    rows = [(i, (i * 37) % 11 - 3, f"t{i % 5}") for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, lead long, tag string").repartition(7)
+    plain = rank_by_numeric(df, "lead", ["lead", "id"], buckets=6)
+    cut = rank_by_numeric(df, "lead", ["lead", "id"], buckets=6, checkpoint=True)
+    a = {r.id: r["rank"] for r in plain.collect()}
+    b = {r.id: r["rank"] for r in cut.collect()}
+    expected = {i: k for k, (_, i) in enumerate(sorted((lead, i) for i, lead, _ in rows))}
+    assert a == b == expected
