@@ -360,6 +360,8 @@ class TrainingJob:
             self._save_state(epoch, state)
             self._commit(epoch)
             done += 1
+        if emb.broadcast is not None:
+            emb.broadcast.unpersist()
         return self.history()
 
     def history(self) -> DataFrame:
