@@ -11,10 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiframe.llm.bpe import with_decoded_text, with_token_ids
+from sentiframe.llm.fingerprint import likeness, with_fingerprint
 from sentiframe.llm.language import language_samples, with_language
+from sentiframe.llm.mixture import draw_key, mixing_plan, quality_weight, with_taken, word_count
+from sentiframe.llm.near_duplicates import near_duplicates
+from sentiframe.llm.neighbours import nearest
+from sentiframe.llm.ordering import with_next
 from sentiframe.llm.quality import fit_quality, with_quality_scores, with_text_stats
 from sentiframe.llm.stored import stored
 from sentiframe.llm.token_count import with_token_counts
+from sentiframe.llm.warc import read_archives, record_number, with_originals, write_archives
 from sentiframe.sources.tables import read_table
 
 
@@ -66,3 +72,58 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str |
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how well it tells an edited copy from another document.
+
+    The edited copy ends, for a quarter of its characters, with the beginning
+    of the next document by id.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.length("text")
+    lost = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - lost), F.substring("next", F.lit(1), lost))
+    texts = with_next(docs, "doc_id", "text").select("doc_id", size.cast("long").alias("n_chars"), "text", "next", edited.alias("edited"))
+    for column in ("text", "next", "edited"):
+        texts = with_fingerprint(texts, column, f"{column}_fingerprint")
+    return texts.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("text_fingerprint").alias("fingerprint"),
+        "edited_fingerprint",
+        likeness("text_fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("text_fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of each document whose three-word shingles are 85% alike, directly or through others; one is kept."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, equal payloads once, and list the records read back from them."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    archives = write_archives(with_originals(pages, "page_id", "html"), "page_id", "url", "html")
+    return read_archives(archives, with_data=False).filter("last").select(
+        record_number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        record_number("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of each document; the mix is as large as the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count().alias("size"), draw_key("doc_id", quality_weight()).alias("key"))
+    sized = stored(sized, "document-sizes")
+    return with_taken(sized, mixing_plan(sized)).select("doc_id", "size", "source_size", "target", "taken")

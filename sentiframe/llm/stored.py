@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sentiframe.session import shared_folder
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Narrow rows (an id, a digest) that are sent to every task instead of shuffling the texts they are joined to.
+BROADCAST_ROWS = 1_000_000
+
+
+def few_or_shuffled(rows: DataFrame) -> DataFrame:
+    """Stored narrow rows, marked for broadcast only if counted to be few enough; beyond that a join shuffles."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

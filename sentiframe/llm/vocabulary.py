@@ -75,9 +75,12 @@ class Vocabulary:
             elif part:
                 if not part.isascii():
                     part = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                for word in _WORDS.findall(part.lower() if part.isascii() else part):
-                    symbols = [self._inner[b] for b in word.encode("utf-8")]
-                    symbols[-1] = self._last[word.encode("utf-8")[-1]]
+                else:
+                    part = part.lower()
+                for word in [part] if part.isalpha() else _WORDS.findall(part):
+                    data = word.encode("utf-8")
+                    symbols = list(map(self._inner.__getitem__, data))
+                    symbols[-1] = self._last[data[-1]]
                     yield symbols
 
 
