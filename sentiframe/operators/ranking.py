@@ -50,6 +50,8 @@ def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None, chec
     buckets = max(1, min(buckets, 20000))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if probs else []
+    if not cuts:  # a single bucket is asked for, or there are no rows
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     tmp = "_bucket_src"
     with_src = df.withColumn(tmp, F.col(column).cast("double"))
