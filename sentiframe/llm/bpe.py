@@ -1,14 +1,18 @@
 """Byte-pair encoding of whole texts to token ids, and decoding back.
 
-A short word holds its parts and the ranks of adjacent parts in two contiguous
-lists: the lowest rank is found by a scan, the boundary there is deleted and
-the ranks beside it are looked up anew.  Scanning again for each merge is
-cheapest while a word is short; words of over ``SHORT`` symbols, for which it
-would take quadratic time, merge on the linked list of ``token_count``.
+A short word holds its parts, and the ranks of adjacent parts, in two contiguous
+rows: the lowest rank is found by a scan, the boundary there is deleted, and the
+ranks beside it are looked up anew.  Words of equal length take these steps
+together, as the rows of two arrays that lose one column with each merge.
+
+Scanning anew for each merge is cheapest while a word is short.  Words of over
+``SHORT`` symbols, for which it would take quadratic time, merge on the linked
+list of ``token_count``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -17,57 +21,91 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiframe.llm.memo import Memo
 from sentiframe.llm.token_count import merge_linked
 from sentiframe.llm.vocabulary import Vocabulary, chunks, read_file, vocabulary
 from sentiframe.session import python_tasks
 
 SHORT = 100
-#: Token names joined at once while decoding, to bound a task's memory.
-_DECODED_AT_ONCE = 1_000_000
+#: Characters encoded, and token names joined, at once; remembered chunks of text.  They bound a task's memory.
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 4_000_000, 1_000_000, 500_000
 _NEVER = 1 << 60
 
 
-def encode_word(parts: list[int], vocab: Vocabulary) -> list[int]:
-    """The token ids of one word, given its first symbols."""
-    if len(parts) > SHORT:
-        parts = list(parts)
-        merge_linked(parts, vocab)
-        return [p for p in parts if p >= 0]
-    parts, rank = list(parts), vocab.rank
-    ranks = [rank.get(pair, _NEVER) for pair in zip(parts, parts[1:])]
-    while ranks:
-        lowest = min(ranks)
-        if lowest == _NEVER:
-            break
-        i = ranks.index(lowest)
-        parts[i] = vocab.merged[lowest]
-        del parts[i + 1], ranks[i]
-        if i < len(ranks):
-            ranks[i] = rank.get((parts[i], parts[i + 1]), _NEVER)
-        if i:
-            ranks[i - 1] = rank.get((parts[i - 1], parts[i]), _NEVER)
-    return parts
+class Encoder:
+    """Token ids of words and texts, as the bytes of 32-bit integers."""
+
+    def __init__(self, vocab: Vocabulary):
+        self._vocab = vocab
+        pairs = np.array(vocab.left, np.int64) << 32 | np.array(vocab.right, np.int64)
+        self._rank = np.argsort(pairs)
+        self._pairs = pairs[self._rank]
+        self._merged = np.array(vocab.merged, np.int64)
+        self._chunks: dict[str, bytes] = {}
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._rank[at], _NEVER)
+
+    def _short(self, parts: np.ndarray) -> list[bytes]:
+        """Ids of words of equal length, one per row of first symbols."""
+        found = [b""] * len(parts)
+        word = np.arange(len(parts))
+        ranks = self._ranks(parts[:, :-1], parts[:, 1:])
+        while len(parts):
+            rows, width = np.arange(len(parts)), parts.shape[1]
+            at = ranks.argmin(axis=1) if width > 1 else np.zeros(len(parts), np.int64)
+            lowest = ranks[rows, at] if width > 1 else np.full(len(parts), _NEVER)
+            done = lowest == _NEVER
+            data = parts[done].astype(np.int32).tobytes()
+            for k, w in enumerate(word[done].tolist()):
+                found[w] = data[4 * width * k : 4 * width * (k + 1)]
+            left = ~done
+            parts, ranks, word, at, lowest = parts[left], ranks[left], word[left], at[left], lowest[left]
+            if not len(parts):
+                break
+            rows = np.arange(len(parts))
+            parts[rows, at] = self._merged[lowest]
+            column = np.arange(width - 1)
+            parts = np.take_along_axis(parts, column + (column > at[:, None]), axis=1)
+            column = column[:-1]
+            ranks = np.take_along_axis(ranks, column + (column >= at[:, None]), axis=1)
+            for beside in (at - 1, at):
+                some = np.flatnonzero((beside >= 0) & (beside < width - 2))
+                place = beside[some]
+                ranks[some, place] = self._ranks(parts[some, place], parts[some, place + 1])
+        return found
+
+    def words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word, given by its bytes."""
+        found, by_length = {}, {}
+        for w in words:
+            by_length.setdefault(len(w), []).append(w)
+        for length, some in by_length.items():
+            if length <= SHORT:
+                found.update(zip(some, self._short(self._vocab.symbols(b"".join(some), length))))
+                continue
+            for w in some:
+                parts = self._vocab.symbols(w, length)[0].tolist()
+                merge_linked(parts, self._vocab)
+                found[w] = np.array([p for p in parts if p >= 0], np.int32).tobytes()
+        return found
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        cut = [chunks(t) for t in texts]
+        if len(self._chunks) > _REMEMBERED:
+            self._chunks.clear()
+        new = {c: self._vocab.words(c) for c in set().union(*cut) - self._chunks.keys()}
+        ids = self.words({w for words in new.values() for w in words if isinstance(w, bytes)})
+        for c, words in new.items():
+            self._chunks[c] = b"".join([ids[w] if isinstance(w, bytes) else np.int32(w).tobytes() for w in words])
+        return [b"".join(map(self._chunks.__getitem__, c)) for c in cut]
 
 
 @lru_cache(maxsize=2)
-def _encoded(vocabulary_text: str) -> Memo:
-    """Ids of each chunk between white space, as the bytes of 32-bit integers."""
-    vocab = vocabulary(vocabulary_text)
-    word = Memo(lambda symbols: encode_word(list(symbols), vocab), 200_000)
-
-    def chunk_ids(chunk: str) -> bytes:
-        ids: list[int] = []
-        for w in vocab.words(chunk):
-            ids.extend([w] if isinstance(w, int) else word[tuple(w)])
-        return np.array(ids, np.int32).tobytes()
-
-    return Memo(chunk_ids, 200_000)
-
-
-def encode_text(text: str | None, vocabulary_text: str) -> bytes:
-    """The text's token ids as the bytes of 32-bit integers; empty for null."""
-    return b"".join(map(_encoded(vocabulary_text).__getitem__, chunks(text))) if text else b""
+def _encoder(vocabulary_text: str) -> Encoder:
+    return Encoder(vocabulary(vocabulary_text))
 
 
 def with_token_ids(
@@ -82,7 +120,14 @@ def with_token_ids(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [encode_text(t.as_py(), shared.value) for t in texts]
+        found, some, size = [], [], 0
+        for t in texts:
+            some.append(t.as_py() or "")
+            size += len(some[-1])
+            if size >= _ENCODED_AT_ONCE:
+                found += _encoder(shared.value).texts(some)
+                some, size = [], 0
+        found += _encoder(shared.value).texts(some)
         offsets = np.zeros(len(found) + 1, np.int64)
         np.cumsum([len(x) // 4 for x in found], out=offsets[1:])
         ids = np.frombuffer(b"".join(found), np.int32)
@@ -120,7 +165,8 @@ def with_decoded_text(
     def decode(values: pa.Array) -> pa.Array:
         return decode_ids(values, _names(shared.value))
 
-    return df.withColumn(into, decode(F.col(f"`{ids}`")))
+    # The default for null also keeps Spark from encoding once more inside the decoding step.
+    return df.withColumn(into, decode(F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>"))))
 
 
 @lru_cache(maxsize=2)

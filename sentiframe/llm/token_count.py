@@ -53,8 +53,8 @@ def merge_linked(symbols: list[int], vocab: Vocabulary) -> int:
 @lru_cache(maxsize=2)
 def _counts(vocabulary_text: str) -> Memo:
     vocab = vocabulary(vocabulary_text)
-    word = Memo(lambda symbols: len(symbols) - merge_linked(list(symbols), vocab))
-    return Memo(lambda chunk: sum(1 if isinstance(w, int) else word[tuple(w)] for w in vocab.words(chunk)))
+    word = Memo(lambda data: len(data) - merge_linked(vocab.symbols(data, len(data))[0].tolist(), vocab))
+    return Memo(lambda chunk: sum([1 if isinstance(w, int) else word[w] for w in vocab.words(chunk)]))
 
 
 def count_tokens(text: str | None, vocabulary_text: str) -> int:

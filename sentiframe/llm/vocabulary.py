@@ -11,9 +11,9 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import regex
 
 #: Words of a lower-cased text, as the vocabulary's file states them.
@@ -60,28 +60,36 @@ class Vocabulary:
         #: Rank of each mergeable pair of ids; the lowest rank merges first.
         self.rank = {(a, b): r for r, (a, b) in enumerate(zip(self.left, self.right))}
         letters = _byte_letters()
-        self._inner = [ids[x] for x in letters]
-        self._last = [ids[x + end] for x in letters]
+        self._inner = np.array([ids[x] for x in letters], np.int64)
+        self._last = np.array([ids[x + end] for x in letters], np.int64)
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         names = {i: s for s, i in ids.items()} | {i: s for s, i in self._special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
 
-    def words(self, chunk: str) -> Iterator[int | list[int]]:
-        """Of a chunk without white space: ids of special strings, and each word's first symbols."""
-        for part in self._split.split(chunk) if self._split else [chunk]:
-            if part in self._special:
-                yield self._special[part]
-            elif part:
-                if not part.isascii():
-                    part = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                else:
-                    part = part.lower()
-                for word in [part] if part.isalpha() else _WORDS.findall(part):
-                    data = word.encode("utf-8")
-                    symbols = list(map(self._inner.__getitem__, data))
-                    symbols[-1] = self._last[data[-1]]
-                    yield symbols
+    def words(self, chunk: str) -> list[int | bytes]:
+        """Of a chunk without white space: ids of special strings, and the bytes of each word between them."""
+        if any(s in chunk for s in self._special):
+            return [w for part in self._split.split(chunk) if part for w in self._part(part)]
+        return self._part(chunk)
+
+    def _part(self, part: str) -> list[int | bytes]:
+        if part in self._special:
+            return [self._special[part]]
+        if part.isascii():
+            part = part.lower()
+        else:
+            part = "".join([c.lower() for c in unicodedata.normalize("NFC", part)])
+        if part.isalpha():
+            return [part.encode("utf-8")]
+        return [w.encode("utf-8") for w in _WORDS.findall(part)]
+
+    def symbols(self, words: bytes, length: int) -> np.ndarray:
+        """First symbols of words of ``length`` bytes each, one word per row."""
+        data = np.frombuffer(words, np.uint8).reshape(-1, length)
+        found = self._inner[data]
+        found[:, -1] = self._last[data[:, -1]]
+        return found
 
 
 def chunks(text: str) -> list[str]:
