@@ -27,7 +27,7 @@ from sentiframe.session import python_tasks
 
 SHORT = 100
 #: Characters encoded, and token names joined, at once; remembered chunks of text.  They bound a task's memory.
-_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 4_000_000, 1_000_000, 500_000
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 2_000_000, 1_000_000, 250_000
 _NEVER = 1 << 60
 
 

@@ -13,7 +13,7 @@ class Memo(dict):
     So at most two generations are held, and frequent keys survive.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
         self._compute = compute
         self._limit = limit
