@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from sentiframe.llm.token_count import merge_linked
 from sentiframe.llm.vocabulary import Vocabulary, chunks, read_file, vocabulary
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 SHORT = 100
 #: Characters encoded, and token names joined, at once; remembered chunks of text.  They bound a task's memory.
-_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 2_000_000, 1_000_000, 250_000
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 2_000_000, 1_000_000, 100_000
 _NEVER = 1 << 60
 
 
@@ -115,7 +115,7 @@ def with_token_ids(
 
     A column named ``into`` is replaced; all other columns and rows stay.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
 
     @F.arrow_udf("array<int>")
@@ -158,7 +158,7 @@ def with_decoded_text(
 
     A column named ``into`` is replaced; all other columns and rows stay.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
 
     @F.arrow_udf("string")

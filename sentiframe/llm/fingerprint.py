@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiframe.llm.hashing import mixed, shingle_hashes, word_hashes
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 SAMPLES = 64
 SHINGLE_WORDS = 2
@@ -76,7 +76,7 @@ def fingerprint(text: str | None) -> str:
 
 def with_fingerprint(df: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
     """``df`` with the fingerprint of each whole text; equal texts have equal ones.  A column named ``into`` is replaced."""
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
 
     @F.arrow_udf("string")
     def of(texts: pa.Array) -> pa.Array:

@@ -5,16 +5,13 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from sentiframe.llm.memo import Memo
-
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_words = Memo(xxhash.xxh3_64_intdigest)
 
 
 def word_hashes(data: bytes) -> np.ndarray:
     """A hash for each word of UTF-8 text, words being cut at ASCII white space."""
     words = data.split()
-    return np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -13,14 +13,12 @@ advances thousands of text segments at a time.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 #: The sample that a model is fitted on: at most so many languages (those with most documents), documents of each,
 #: and characters of each document.
@@ -32,7 +30,7 @@ _UNSEEN, _GAP = 0, 1
 _LETTERS, _CELLS = 250, 24_000_000
 #: Longest stretch parsed in one go; a phrase also ends there, for every language alike.
 _SEGMENT = 1024
-_CHARACTERS_AT_ONCE = 6_000_000
+_CHARACTERS_AT_ONCE = 2_000_000
 
 
 def language_samples(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, str]:
@@ -171,9 +169,15 @@ class CrossParser:
         return names, np.where(lettered, share, 0.0)
 
 
-@lru_cache(maxsize=2)
+#: The worker's latest parser; one is kept, as its tables are large.
+_latest: dict[tuple, CrossParser] = {}
+
+
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
+    if samples not in _latest:
+        _latest.clear()
+        _latest[samples] = CrossParser(dict(samples))
+    return _latest[samples]
 
 
 def with_language(df: DataFrame, samples: dict[str, str], text: str = "text", into: str = "language") -> DataFrame:
@@ -183,7 +187,7 @@ def with_language(df: DataFrame, samples: dict[str, str], text: str = "text", in
     are ``und`` with score 0.  Ties go to the language that sorts first.  A
     column named ``into`` is replaced.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
     key = tuple(sorted(samples.items()))
 

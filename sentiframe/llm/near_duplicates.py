@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentiframe.llm.components import connected_components
 from sentiframe.llm.hashing import mixed, shingle_hashes, word_hashes
 from sentiframe.llm.stored import few_or_shuffled, stored
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 BANDS, ROWS = 25, 5
 _BINS = BANDS * ROWS
@@ -122,7 +122,7 @@ def near_duplicates(
     texts only; one that equals no identified row has a null component and is
     kept.  Rows that repeat an id are judged together with that id.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     rows = stored(_signatures(docs, shingle_words), "signatures")
     classes = stored(

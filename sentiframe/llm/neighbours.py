@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiframe.llm.stored import stored
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 PROJECTED = 8
 CONFIDENCE = 0.97
@@ -122,7 +122,7 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id",
     than most, take no part.  A repeated id is searched and found as often as
     it has different vectors.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     spark = df.sparkSession
     rows = df.select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v"), queries.alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & usable("v"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiframe.llm.text_stats import NAMES, text_stats
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 SHRINKAGE = 0.8
 #: Variance added to every statistic, so that one that never varies can't make a covariance singular.
@@ -49,7 +49,7 @@ class QualityModel:
 
 def with_text_stats(df: DataFrame, text: str = "text", into: str = "text_stats") -> DataFrame:
     """``df`` with the statistics of each whole text; null counts as the empty text.  A column named ``into`` is replaced."""
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
 
     @F.arrow_udf("array<double>")
     def stats(texts: pa.Array) -> pa.Array:
@@ -66,7 +66,7 @@ def fit_quality(
     A class without rows gets the pooled distribution and an even prior, so
     with no labelled rows at all every score is 0.5.
     """
-    python_tasks(labelled.sparkSession)
+    text_tasks(labelled.sparkSession)
     k = len(NAMES)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def with_quality_scores(
 
     Equal texts have equal scores.  A column named ``into`` is replaced.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
 
     @F.arrow_udf("double")
     def score(values: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sentiframe.llm.memo import Memo
 from sentiframe.llm.vocabulary import Vocabulary, chunks, read_file, vocabulary
-from sentiframe.session import python_tasks
+from sentiframe.llm.tasks import text_tasks
 
 
 def merge_linked(symbols: list[int], vocab: Vocabulary) -> int:
@@ -75,7 +75,7 @@ def with_token_counts(
 
 def token_counter(df: DataFrame, tokenizer_file: str | None = None):
     """A function from a text column to its column of token counts."""
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
 
     @F.arrow_udf("long")

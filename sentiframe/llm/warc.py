@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiframe.llm.stored import few_or_shuffled, stored
-from sentiframe.session import python_tasks, shared_folder
+from sentiframe.llm.tasks import text_tasks
+from sentiframe.session import shared_folder
 
 CHUNK_BYTES = 1 << 20
 #: An archive is closed once it holds so many payload bytes.
@@ -95,7 +96,7 @@ def write_archives(df: DataFrame, record: str, url: str, payload: str) -> DataFr
     Copies become revisit records without a body.  A null payload is written
     empty, a null URL is left out.
     """
-    python_tasks(df.sparkSession)
+    text_tasks(df.sparkSession)
     folder = shared_folder(df.sparkSession, "warc")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +177,7 @@ def read_archives(archives: DataFrame, with_data: bool = True, chunk_bytes: int
     it repeats; an empty payload is one empty chunk.  Without ``with_data`` the
     chunks are read and hashed but their bytes are not returned.
     """
-    python_tasks(archives.sparkSession)
+    text_tasks(archives.sparkSession)
     schema = pa.schema(
         [("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("chunk", pa.int64()),
          ("data", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("last", pa.bool_())]
