@@ -26,19 +26,22 @@ NAMED_REFERENCES = {
 
 _PIECES = r"&(?:amp|lt|gt|quot|apos|nbsp);|&#[0-9]+;|&#[xX][0-9a-fA-F]+;|[^&]+|&"
 
+#: Decoding drops one leading mark; with this one in front, a decoded U+FEFF stays.
+_BYTE_ORDER_MARK = "0000FEFF"
+
 
 def _code_point_char(cp: Column) -> Column:
     valid = (cp >= 1) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
-    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32"))
+    return F.when(valid, F.decode(F.unhex(F.concat(F.lit(_BYTE_ORDER_MARK), F.lpad(F.hex(cp), 8, "0"))), "UTF-32"))
 
 
 def _decode_piece(p: Column) -> Column:
     named = None
     for ref, ch in NAMED_REFERENCES.items():
         named = F.when(p == ref, F.lit(ch)) if named is None else named.when(p == ref, F.lit(ch))
-    body = F.regexp_extract(p, r"^&#([0-9]{1,8});$", 1)
+    body = F.regexp_extract(p, r"^&#0*([0-9]{1,7});$", 1)
     dec = F.when(body != "", _code_point_char(body.cast("long")))
-    hbody = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,7});$", 1)
+    hbody = F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]{1,6});$", 1)
     hexa = F.when(hbody != "", _code_point_char(F.conv(hbody, 16, 10).cast("long")))
     return F.coalesce(named, dec, hexa, p)
 

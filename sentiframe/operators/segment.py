@@ -99,7 +99,10 @@ def segment_hashtags(df: DataFrame, id_col: str, text_col: str, word_stats: Data
         "body", F.when(F.col("piece").startswith("#") & (F.char_length("piece") > 1), F.lower(F.expr("substring(piece, 2)")))
     )
     seg = segment_bodies(tagged.where(F.col("body").isNotNull()), word_stats)
-    joined = tagged.join(seg, "body", "left").withColumn(
+    # Plain pieces, which have no body, stay out of the join: as a null key they would all meet in one task.
+    plain = tagged.where(F.col("body").isNull())
+    found = tagged.where(F.col("body").isNotNull()).join(seg, "body", "left")
+    joined = found.unionByName(plain, allowMissingColumns=True).withColumn(
         "out",
         F.when(F.col("words").isNotNull(), F.concat(F.lit(" <hashtag> "), F.array_join("words", " "), F.lit(" </hashtag> "))).otherwise(F.col("piece")),
     )

@@ -50,7 +50,7 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.00
     est = merged.where(F.col("token").isNotNull()).withColumn("_k", F.lit(1))
     cut = support - error / 2
     return (
-        est.join(total, "_k")
+        est.join(F.broadcast(total), "_k")  # one row
         .where(F.col("n_est") >= F.col("_total") * cut)
         .select("token", F.col("n_est").cast("long").alias("n_est"))
     )

@@ -1,15 +1,16 @@
 """Preparation, training, scoring and experiment jobs over the message tables.
 
 Work for one input folder and task lives in one job folder under the shared
-checkpoint folder, named after the input.  A stage whose output is already
-committed there is reused, so scoring jobs reuse a trained model and a
-stopped training run resumes from its last epoch.
+checkpoint folder, named after the input's files and the preset, and within
+it a model's folder after its full configuration.  A stage whose output is
+already committed there is reused, so scoring jobs reuse a trained model and a
+stopped training run resumes from its last epoch; once the input or the
+configuration changes, everything is made anew.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,23 @@ from sentiframe.sources import tables
 
 
 def job_folder(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> str:
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """The folder of one state of the input: names, sizes and modification times of its files."""
+    table = "topic_messages" if preset.topic_prefix else "messages"
+    files = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/{table}.parquet")  # reads no contents
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    key = _key((tuple(state), preset))
     return f"{checkpoint_root(spark).rstrip('/')}/sentiframe-jobs/{key}-task{preset.task}"
 
 
+def model_folder(job: str, cfg: ClassifierConfig, epoch: int | None = None) -> str:
+    """Where a job folder keeps the model of one configuration, with its last weights or those of ``epoch``."""
+    return f"{job}/model-{_key(cfg)}" + (f"-epoch{epoch}" if epoch else "")
+
+
+def _key(value) -> str:
+    return hashlib.sha1(repr(value).encode()).hexdigest()[:12]
+
+
 def _source(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> DataFrame:
     source = tables.topic_messages(spark, tables_dir) if preset.topic_prefix else tables.messages(spark, tables_dir)
     return tables.spread(source, "line_no")
@@ -58,8 +72,8 @@ def trained_model(
     """
     folder = job_folder(spark, tables_dir, preset)
     cfg = ClassifierConfig.from_preset(preset, **overrides)
-    job = TrainingJob(spark, f"{folder}/train", cfg)
-    model_path = f"{folder}/model-epoch{preset.report_epoch}" if restore_epoch else f"{folder}/model"
+    job = TrainingJob(spark, f"{folder}/train-{_key(cfg)}", cfg)
+    model_path = model_folder(folder, cfg, preset.report_epoch if restore_epoch else None)
     try:
         return SavedModel.load(spark, model_path), job
     except Exception as exc:

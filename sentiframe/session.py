@@ -35,17 +35,22 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (the cluster's shared
-    folder for job state).  Without that setting the session's warehouse
-    folder is used, which on a cluster is shared storage as well.  Every call
-    gets a new sub-folder, so concurrent jobs never share state.
+    folder for job state).  Every call gets a new sub-folder, so concurrent
+    jobs never share state.
     """
     base = checkpoint_root(spark)
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    A local session without one uses its warehouse folder; on a cluster that
+    may be the driver's own disk, so there ``spark.checkpoint.dir`` is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sentiframe_state"
     if spark.sparkContext.getCheckpointDir() is None:

@@ -62,3 +62,13 @@ def test_segmentation_keeps_every_row_and_its_columns(spark):
     assert got[3] == (" <hashtag> good game </hashtag>  tonight", "c")
     assert got[4][0] == " <hashtag> good night </hashtag>  and  <hashtag> good game </hashtag> "
     assert got[6][0] == " <hashtag> good game </hashtag>   <hashtag> good game </hashtag> "
+
+
+def test_numeric_references_with_leading_zeros_and_byte_order_mark(spark):
+    from pyspark.sql import functions as F
+
+    from sentiframe.functions.html import decode_html
+
+    # References made up for the test.
+    df = spark.createDataFrame([("a&#65279;b &#000000065; &#x00000041; &#0; &#99999999;",)], "t string")
+    assert df.select(decode_html(F.col("t"))).first()[0] == "a﻿b A A &#0; &#99999999;"

@@ -39,3 +39,23 @@ def test_prepare(spark, tmp_path, preset, fit_on):
         toks = src.select(F.col("line_no").alias("row_id"), message_tokens(model_text_of(src, light)).alias("tokens"))
         seen = {tok for r in toks.collect() if r.row_id not in test_ids and r.row_id in {x.row_id for x in t} for tok in r.tokens}
         assert {r.token for r in p.vocab.collect()} <= seen
+
+
+def test_job_folder_follows_the_input(spark, data_root, tmp_path):
+    from sentiframe.plans.modeling import job_folder
+    from sentiframe.presets import TASK_A, TASK_B
+
+    rows = spark.read.parquet(f"{data_root}/sf0.001/messages.parquet")
+    for name in ("messages", "topic_messages"):
+        rows.limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = job_folder(spark, str(tmp_path), TASK_A)
+    assert job_folder(spark, f"{tmp_path}/", TASK_A) == before != job_folder(spark, str(tmp_path), TASK_B)
+    rows.limit(3).write.mode("append").parquet(f"{tmp_path}/messages.parquet")
+    assert job_folder(spark, str(tmp_path), TASK_A) != before
+
+
+def test_vocabulary_of_no_rows(spark):
+    from sentiframe.operators import vocab
+
+    none = spark.createDataFrame([], "row_id long, tokens array<string>")
+    assert [r.id for r in vocab.build_vocab(vocab.token_frequencies(none)).collect() if r.id] == []
