@@ -83,46 +83,86 @@ def _sigmoid(x):
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
+def _leading_padding(x):
+    """Number of all-zero steps that each sequence begins with."""
+    real = x.any(axis=2)
+    return np.where(real.any(axis=1), real.argmax(axis=1), x.shape[1])
+
+
+def _later(state, rows):
+    """``state`` with further sequences, up to ``rows``, that begin where the padding row has got to."""
+    return state if len(state) == rows else np.concatenate([state, np.repeat(state[:1], rows - len(state), axis=0)])
+
+
+def _folded(grad, rows):
+    """Gradients of the first ``rows`` rows; those beyond passed through the padding row, which takes their sum."""
+    if len(grad) == rows:
+        return grad
+    out = grad[:rows].copy()
+    out[0] += grad[rows:].sum(axis=0)
+    return out
+
+
 def _direction_forward(x, W, U, b, reverse):
-    bsz, steps, _ = x.shape
+    """Final states of one direction, and what its backward pass needs.
+
+    All sequences are in the same state until their first non-zero step, so
+    one extra row reads the padding for the whole batch, and a sequence joins
+    at its first real step.  Zero steps take no part in the input product.
+    """
+    if reverse:
+        x = x[:, ::-1]
+    begin = _leading_padding(x)
+    order = np.argsort(begin, kind="stable")
+    active = 1 + np.searchsorted(begin[order], np.arange(x.shape[1]), "right")
+    by_step = x[order].transpose(1, 0, 2)
+    real = by_step.any(axis=2)
+    inputs = by_step[real]
+    projected = inputs @ W
+    ends = np.cumsum(real.sum(axis=1))
     u = U.shape[0]
-    xw = x @ W + b
-    h = np.zeros((bsz, u), dtype=x.dtype)
-    c = np.zeros((bsz, u), dtype=x.dtype)
-    cache = []
-    order = range(steps - 1, -1, -1) if reverse else range(steps)
-    for t in order:
-        z = xw[:, t] + h @ U
+    h = np.zeros((1, u), dtype=x.dtype)
+    c = np.zeros((1, u), dtype=x.dtype)
+    steps = []
+    for t, n in enumerate(active):
+        h, c = _later(h, n), _later(c, n)
+        rows = 1 + np.flatnonzero(real[t])
+        span = slice(ends[t] - len(rows), ends[t])
+        z = h @ U + b
+        z[rows] += projected[span]
         i, f, g, o = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u]), np.tanh(z[:, 2 * u:3 * u]), _sigmoid(z[:, 3 * u:])
         c_new = f * c + i * g
         tc = np.tanh(c_new)
-        cache.append((t, h, c, i, f, g, o, tc))
+        steps.append((rows, span, h, c, i, f, g, o, tc))
         h, c = o * tc, c_new
-    return h, cache
+    final = np.empty((len(x), u), dtype=x.dtype)
+    final[order] = _later(h, len(x) + 1)[1:]
+    return final, (order, inputs, steps)
 
 
-def _direction_backward(x, W, U, cache, dh):
-    bsz, steps, dim = x.shape
-    u = U.shape[0]
+def _direction_backward(U, cache, dh):
+    order, inputs, steps = cache
     dU = np.zeros_like(U)
-    dxw = np.zeros((bsz, steps, 4 * u), dtype=x.dtype)
-    dc = np.zeros((bsz, u), dtype=x.dtype)
-    for t, h_prev, c_prev, i, f, g, o, tc in reversed(cache):
+    db = np.zeros(U.shape[1], dtype=U.dtype)
+    dprojected = np.empty((len(inputs), U.shape[1]), dtype=inputs.dtype)
+    dh = np.concatenate([np.zeros_like(dh[:1]), dh[order]])
+    dc = np.zeros_like(dh)
+    for rows, span, h_prev, c_prev, i, f, g, o, tc in reversed(steps):
+        dh, dc = _folded(dh, len(tc)), _folded(dc, len(tc))
         do = dh * tc
         dc = dc + dh * o * (1.0 - tc * tc)
         dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
         dU += h_prev.T @ dz
-        dxw[:, t] = dz
+        db += dz.sum(axis=0)
+        dprojected[span] = dz[rows]
         dh = dz @ U.T
         dc = dc * f
-    flat = dxw.reshape(bsz * steps, 4 * u)
-    dW = x.reshape(bsz * steps, dim).T @ flat
-    return dW, dU, flat.sum(axis=0)
+    return inputs.T @ dprojected, dU, db
 
 
 def forward(p, x, train=False, rng=None, spatial_dropout=0.0, dropout=0.0):
     """Class probabilities for embedded sequences ``x`` (batch, steps, dim)."""
-    cache = {"x": x}
+    cache = {}
     if train and spatial_dropout > 0:
         keep = 1.0 - spatial_dropout
         x = x * ((rng.random((x.shape[0], 1, x.shape[2])) < keep) / keep).astype(x.dtype)
@@ -133,7 +173,7 @@ def forward(p, x, train=False, rng=None, spatial_dropout=0.0, dropout=0.0):
             keep = 1.0 - dropout
             xin = x * ((rng.random((x.shape[0], 1, x.shape[2])) < keep) / keep).astype(x.dtype)
         h, c = _direction_forward(xin, p[f"{d}_W"], p[f"{d}_U"], p[f"{d}_b"], reverse=(d == "bw"))
-        cache[d] = (xin, c)
+        cache[d] = c
         finals.append(h)
     hcat = np.concatenate(finals, axis=1)
     logits = hcat @ p["out_W"] + p["out_b"]
@@ -152,8 +192,7 @@ def backward(p, cache, probs, y):
     dh = dlogits @ p["out_W"].T
     u = p["fw_U"].shape[0]
     for d, dh_d in (("fw", dh[:, :u]), ("bw", dh[:, u:])):
-        xin, c = cache[d]
-        g[f"{d}_W"], g[f"{d}_U"], g[f"{d}_b"] = _direction_backward(xin, p[f"{d}_W"], p[f"{d}_U"], c, dh_d)
+        g[f"{d}_W"], g[f"{d}_U"], g[f"{d}_b"] = _direction_backward(p[f"{d}_U"], cache[d], dh_d)
     return g
 
 

@@ -1,15 +1,19 @@
 """The classifier's gradients against finite differences, and a word-order task."""
 
 import numpy as np
+import pytest
 
 from sentiframe.operators import bilstm
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("padding", [(0, 0, 0, 0, 0), (3, 0, 6, 5, 3)])
+def test_gradients_match_finite_differences(padding):
     shape = bilstm.Shape(dim=3, units=4, classes=3)
     p = bilstm.init_params(shape, seed=1)
     rng = np.random.default_rng(0)
     x = rng.normal(size=(5, 6, 3))
+    for row, steps in enumerate(padding):
+        x[row, :steps] = 0.0
     y = np.eye(3)[rng.integers(0, 3, size=5)]
     probs, cache = bilstm.forward(p, x)
     g = bilstm.backward(p, cache, probs, y)
@@ -34,6 +38,17 @@ def test_probabilities_sum_to_one():
     assert np.allclose(probs.sum(axis=1), 1.0)
 
 
+def test_padding_read_once_gives_each_sequence_its_own_result():
+    p = bilstm.init_params(bilstm.Shape(dim=4, units=3, classes=2), seed=3)
+    x = np.random.default_rng(4).normal(size=(6, 7, 4))
+    for row, steps in enumerate((2, 0, 7, 6, 2, 1)):
+        x[row, :steps] = 0.0
+    together = bilstm.forward(p, x)[0]
+    assert np.allclose(together, np.concatenate([bilstm.forward(p, x[i:i + 1])[0] for i in range(6)]), atol=1e-14)
+    # A step of tiny values is not padding, so this reads every step of every sequence.
+    assert np.allclose(together, bilstm.forward(p, np.where(x == 0, 1e-12, x))[0], atol=1e-10)
+
+
 def test_learns_word_order():
     # Same bag of words, different order: only a sequence model can separate them.
     emb = np.array([[0, 0, 0], [1, 0, 0], [0, 1, 0], [0, 0, 1.0]])
