@@ -1,13 +1,14 @@
 """Distributed training and scoring of the BiLSTM sentence classifier.
 
 Training is data-parallel model averaging (Zinkevich et al., 2010; Moritz et
-al., 2016).  Each epoch broadcasts the weights and Adam moments, every task
-runs shuffled mini-batches over its own partition of the fit rows, and the
-updated weights and moments are averaged by row count.  The average is a
-grouped sum over fixed blocks of the parameter vector, so the reduction is
-spread over tasks and the driver only receives one model.  Every epoch ends
-with a checkpoint of weights, moments and metrics in the job folder; a
-restarted job continues after the last checkpoint.
+al., 2016).  The fit rows are dealt into groups of a set size by row id, so the
+trained model does not depend on the number of cores.  Each epoch broadcasts
+the weights and Adam moments, tasks run shuffled mini-batches over one group
+after another, and the updated weights and moments are averaged by row count.
+The average is a grouped sum over fixed blocks of the parameter vector, which
+the tasks write as the epoch's checkpoint; the driver reads one model from it.
+An epoch is complete once its metrics are written, and a restarted job
+continues after the last complete one.
 
 Scoring is a ``mapInPandas`` pass with dropout off, one Arrow batch at a time.
 
@@ -22,6 +23,7 @@ so copies of one message are scored once and never pile up in one task.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -40,6 +42,8 @@ BLOCKS = 16
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 # Distinct sequences per scoring group when vectors reach the tasks by a join.
 SEQUENCES_PER_GROUP = 20_000
+# Training groups per written file: few enough that a file is read by one task.
+GROUPS_PER_FILE = 64
 UPDATE_SCHEMA = "block int, n long, steps_n long, payload binary"
 
 
@@ -56,6 +60,7 @@ class ClassifierConfig:
     learning_rate: float = 1e-3
     seed: int = 0
     metrics: tuple[str, ...] = ("loss", "accuracy", "auc")
+    group_rows: int = 512
     partitions: int | None = None
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
@@ -130,37 +135,54 @@ def _local_update(pdf: pd.DataFrame, embed, state: dict, cfg: ClassifierConfig,
     rng = np.random.default_rng([cfg.seed, epoch, part])
     opt = bilstm.Adam(lr=cfg.learning_rate)
     order = rng.permutation(len(pdf))
-    steps = 0
     for s in range(0, len(order), cfg.batch_size):
         idx = order[s:s + cfg.batch_size]
         params = {k: a.astype(np.float32) for k, a in bilstm.unflatten(vec, shape).items()}
         probs, cache = bilstm.forward(params, embed(ids[idx]), True, rng, cfg.spatial_dropout, cfg.dropout)
         g = bilstm.flatten(bilstm.backward(params, cache, probs, y[idx])).astype(np.float64)
         t = opt.step(vec, g, m, v, t)
-        steps += 1
     n = len(pdf)
     full = np.concatenate([vec, m, v]) * n
     return pd.DataFrame({
         "block": np.arange(BLOCKS, dtype=np.int32),
         "n": np.full(BLOCKS, n, dtype=np.int64),
-        "steps_n": np.full(BLOCKS, steps * n, dtype=np.int64),
+        "steps_n": np.full(BLOCKS, t * n, dtype=np.int64),
         "payload": [b.tobytes() for b in np.array_split(full, BLOCKS)],
     })
 
 
+def _groups(batches):
+    """Training groups of a task whose rows are sorted by group; one group is held at a time."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for part, rows in batch.groupby("part", sort=False):
+            if held and held[0]["part"].iloc[0] != part:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _train_broadcast(state_bc, emb_bc, cfg: ClassifierConfig, epoch: int):
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
         state, mat = state_bc.value, emb_bc.value
-        for part, rows in pdf.groupby("part", sort=True):
-            yield _local_update(rows, lambda q: mat[q], state, cfg, epoch, int(part))
+        total = None
+        for rows in _groups(batches):
+            update = _local_update(rows, lambda q: mat[q], state, cfg, epoch, int(rows["part"].iloc[0]))
+            total = update if total is None else _added(total, update)
+        if total is not None:
+            yield total
 
     return run
 
 
+def _added(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    """Sum of two updates, block by block."""
+    payload = [(np.frombuffer(x) + np.frombuffer(y)).tobytes() for x, y in zip(a["payload"], b["payload"])]
+    return a.assign(n=a["n"] + b["n"], steps_n=a["steps_n"] + b["steps_n"], payload=payload)
+
+
 def _train_joined(state_bc, cfg: ClassifierConfig, epoch: int):
     def run(rows: pd.DataFrame, vecs: pd.DataFrame) -> pd.DataFrame:
         if len(rows) == 0:
@@ -172,7 +194,9 @@ def _train_joined(state_bc, cfg: ClassifierConfig, epoch: int):
 
 
 def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(p, dtype=np.float64) for p in pdf["payload"]], axis=0)
+    total = np.zeros(len(pdf["payload"].iloc[0]) // 8)
+    for p in pdf["payload"]:
+        total += np.frombuffer(p)
     return pd.DataFrame({
         "block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
         "steps_n": [int(pdf["steps_n"].sum())], "payload": [total.tobytes()],
@@ -187,12 +211,12 @@ def _probs(params: dict, embed, ids: np.ndarray, classes: int) -> np.ndarray:
 def _score_broadcast(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str, ...]):
     def run(batches):
         params = bilstm.unflatten(weights_bc.value, cfg.shape)
-        mat = emb_bc.value.astype(np.float64)
+        mat = emb_bc.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             out = pdf[list(keep)].copy()
-            out["probs"] = list(_probs(params, lambda q: mat[q], _ids(pdf, cfg.maxlen), cfg.classes))
+            out["probs"] = list(_probs(params, lambda q: mat[q].astype(np.float64), _ids(pdf, cfg.maxlen), cfg.classes))
             yield out
 
     return run
@@ -231,38 +255,6 @@ def score(weights, emb: Embeddings, rows: DataFrame, cfg: ClassifierConfig, keep
     return rows.select(*keep, "seq").join(probs, "seq").select(*keep, "probs")
 
 
-def epoch_metrics(scored: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-    """``(split, metric, value)`` from scored rows of the fit and validation splits."""
-    s = ev.scored(scored)
-    keys = ["split"]
-    parts = []
-    if "loss" in metrics:
-        parts.append(ev.cross_entropy(s, keys).select("split", F.lit("loss").alias("metric"), F.col("loss").alias("value")))
-    if "accuracy" in metrics:
-        parts.append(ev.accuracy(s, keys).select("split", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")))
-    if "auc" in metrics:
-        auc = ev.squashed_auc(s, keys)
-        parts.append(auc.select("split", F.lit("auc").alias("metric"), F.col("auc_logits").alias("value")))
-    if "precision" in metrics or "recall" in metrics:
-        tm = ev.threshold_metrics(s, keys)
-        for m in ("precision", "recall"):
-            if m in metrics:
-                parts.append(tm.select("split", F.lit(m).alias("metric"), F.col(m).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def training_partitions(rows: int, batch_size: int, parallelism: int, batches_per_partition: int = 4) -> int:
-    """Partitions for training: each holds at least ``batches_per_partition`` batches.
-
-    Local steps between averages are what make progress, so small tables
-    train on few partitions and large ones on all available cores.
-    """
-    return max(1, min(parallelism, rows // (batches_per_partition * batch_size)))
-
-
 class TrainingJob:
     """One training run with its folder: rows, checkpoints, history and the saved model."""
 
@@ -273,31 +265,22 @@ class TrainingJob:
         return f"{self.folder}/{name}"
 
     def _last_checkpoint(self) -> int:
+        """The last epoch whose metrics are written; its checkpoint was written before them."""
         try:
-            log = self.spark.read.parquet(self._path("checkpoints/_log"))
+            done = self.spark.read.schema("epoch int").parquet(self._path("history"))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return 0
             raise
-        return int(log.agg(F.max("epoch")).collect()[0][0] or 0)
+        return int(done.agg(F.max("epoch")).collect()[0][0] or 0)
 
     def _load_state(self, epoch: int) -> dict:
-        rows = self.spark.read.parquet(self._path(f"checkpoints/epoch={epoch:05d}")).orderBy("block").collect()
-        full = np.concatenate([np.frombuffer(r.payload, dtype=np.float64) for r in rows])
-        k = self.cfg.shape.count()
-        return {"vec": full[:k].copy(), "m": full[k:2 * k].copy(), "v": full[2 * k:].copy(), "t": int(rows[0].steps_n)}
-
-    def _save_state(self, epoch: int, state: dict) -> None:
-        full = np.concatenate([state["vec"], state["m"], state["v"]])
-        pdf = pd.DataFrame({
-            "block": np.arange(BLOCKS, dtype=np.int32),
-            "steps_n": np.full(BLOCKS, state["t"], dtype=np.int64),
-            "payload": [b.tobytes() for b in np.array_split(full, BLOCKS)],
-        })
-        self.spark.createDataFrame(pdf).write.mode("overwrite").parquet(self._path(f"checkpoints/epoch={epoch:05d}"))
-
-    def _commit(self, epoch: int) -> None:
-        self.spark.range(1).select(F.lit(epoch).alias("epoch")).write.mode("append").parquet(self._path("checkpoints/_log"))
+        """Weights, moments and number of steps: the checkpoint holds their sums over ``n`` rows."""
+        rows = self.spark.read.schema(UPDATE_SCHEMA).parquet(self._path(f"checkpoints/epoch={epoch:05d}")).collect()
+        rows.sort(key=lambda r: r.block)
+        full = np.concatenate([np.frombuffer(r.payload, dtype=np.float64) for r in rows]) / rows[0].n
+        vec, m, v = np.split(full, 3)
+        return {"vec": vec, "m": m, "v": v, "t": round(rows[0].steps_n / rows[0].n)}
 
     def fit(self, prepared: DataFrame, embeddings: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Train on the 'fit' rows, measuring 'fit' (as train) and 'validation' rows each epoch.
@@ -311,18 +294,16 @@ class TrainingJob:
         fit_path, eval_path = self._path("rows/fit"), self._path("rows/eval")
         if self._last_checkpoint() == 0:
             fit = prepared.where(F.col("split") == "fit").select("row_id", "label", "seq")
-            parts = cfg.partitions or training_partitions(fit.count(), cfg.batch_size, spark.sparkContext.defaultParallelism)
-            # ``part`` is the partition a hash repartition by row id gives, so each
-            # written partition holds one training group.
+            parts = cfg.partitions or max(1, fit.count() // cfg.group_rows)
+            tasks = max(-(-parts // GROUPS_PER_FILE), min(parts, spark.sparkContext.defaultParallelism))
             keyed = fit.withColumn("part", F.pmod(F.hash("row_id"), F.lit(parts)))
-            keyed.repartition(parts, "row_id").write.mode("overwrite").parquet(fit_path)
+            dealt = keyed.repartitionById(tasks, F.pmod("part", F.lit(tasks)).cast("int")).sortWithinPartitions("part")
+            dealt.write.mode("overwrite").parquet(fit_path)
             ev_rows = prepared.where(F.col("split").isin("fit", "validation")).select(
                 "row_id", F.when(F.col("split") == "fit", "train").otherwise(F.lit("validation")).alias("split"), "label", "seq"
             )
             ev_rows.repartition(spark.sparkContext.defaultParallelism, "row_id").write.mode("overwrite").parquet(eval_path)
         fit_rows, eval_rows = spark.read.parquet(fit_path), spark.read.parquet(eval_path)
-        if "part" not in fit_rows.columns:
-            fit_rows = fit_rows.withColumn("part", F.spark_partition_id())
         emb = Embeddings(embeddings, cfg.dim, cfg.max_broadcast_bytes)
         if emb.broadcast is None:
             emb.vectors_for(fit_rows, "part").write.mode("overwrite").parquet(self._path("rows/fit_vectors"))
@@ -333,37 +314,40 @@ class TrainingJob:
             state = {"vec": vec, "m": np.zeros_like(vec), "v": np.zeros_like(vec), "t": 0}
         else:
             state = self._load_state(start)
-        done = 0
-        for epoch in range(start + 1, cfg.epochs + 1):
-            if stop_after is not None and done >= stop_after:
-                break
-            state_bc = spark.sparkContext.broadcast(state)
+        last = cfg.epochs if stop_after is None else min(cfg.epochs, start + stop_after)
+        state_bc = spark.sparkContext.broadcast(state)
+        # An epoch is measured while the next one trains.
+        measuring, measured = ThreadPoolExecutor(1), None
+        for epoch in range(start + 1, last + 1):
             if emb.broadcast is not None:
                 updates = fit_rows.mapInPandas(_train_broadcast(state_bc, emb.broadcast, cfg, epoch), UPDATE_SCHEMA)
             else:
                 grouped = fit_rows.groupBy("part").cogroup(fit_vectors.groupBy("part"))
                 updates = grouped.applyInPandas(_train_joined(state_bc, cfg, epoch), UPDATE_SCHEMA)
-            summed = updates.groupBy("block").applyInPandas(_sum_blocks, UPDATE_SCHEMA).collect()
-            summed.sort(key=lambda r: r.block)
-            n = summed[0].n
-            full = np.concatenate([np.frombuffer(r.payload, dtype=np.float64) for r in summed]) / n
-            k = cfg.shape.count()
-            state = {"vec": full[:k].copy(), "m": full[k:2 * k].copy(), "v": full[2 * k:].copy(),
-                     "t": state["t"] + int(round(summed[0].steps_n / n))}
+            summed = updates.groupBy("block").applyInPandas(_sum_blocks, UPDATE_SCHEMA)
+            summed.write.mode("overwrite").parquet(self._path(f"checkpoints/epoch={epoch:05d}"))
             state_bc.unpersist()
-            weights_bc = spark.sparkContext.broadcast(state["vec"])
-            scored = score(weights_bc, emb, eval_rows, cfg, ("row_id", "split", "label")).persist()
-            hist = epoch_metrics(scored, cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
-            hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))
-            scored.unpersist()
-            weights_bc.unpersist()
-            self._save_state(epoch, state)
-            self._commit(epoch)
-            done += 1
+            state = self._load_state(epoch)
+            state_bc = spark.sparkContext.broadcast(state)
+            if measured is not None:
+                measured.result()
+            measured = measuring.submit(self._measure, epoch, state["vec"], emb, eval_rows)
+        state_bc.unpersist()
+        measuring.shutdown()
+        if measured is not None:
+            measured.result()
         if emb.broadcast is not None:
             emb.broadcast.unpersist()
         return self.history()
 
+    def _measure(self, epoch: int, weights: np.ndarray, emb: Embeddings, rows: DataFrame) -> None:
+        """Score ``rows`` with an epoch's weights and write its metrics, which completes the epoch."""
+        weights_bc = self.spark.sparkContext.broadcast(weights)
+        scored = ev.scored(score(weights_bc, emb, rows, self.cfg, ("split", "label")))
+        hist = ev.training_metrics(scored, "split", self.cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
+        hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))
+        weights_bc.unpersist()
+
     def history(self) -> DataFrame:
         h = self.spark.read.parquet(self._path("history"))
         return h.select(F.col("epoch").cast("int"), "split", "metric", "value")

@@ -178,6 +178,36 @@ def roc_auc(df: DataFrame, keys: Sequence[str], thresholds: int = 200) -> DataFr
     return plain.join(squashed, list(keys), "full")
 
 
+def training_metrics(df: DataFrame, key: str, metrics: Sequence[str], thresholds: int = 200) -> DataFrame:
+    """``(key, metric, value)`` for loss, accuracy, auc, precision and recall in one pass over the scored rows.
+
+    They equal ``cross_entropy``, ``accuracy``, ``squashed_auc`` and
+    ``threshold_metrics``: a row's cells, one per class, are counted by score
+    bin, and everything else is a sum over at most ``thresholds`` bins.
+    """
+    cells = df.select(key, "label", "prediction", F.posexplode("probs").alias("c", "score"))
+    own, over = F.col("c") == F.col("label"), F.col("score") > 0.5
+    nll = -F.ln(F.least(F.greatest("score", F.lit(EPS)), F.lit(1 - EPS)))
+    squashed = F.ceil((thresholds - 1) / (1.0 + F.exp(-F.col("score"))))
+    bins = cells.groupBy(key, squashed.alias("bin")).agg(
+        F.count_if(own).alias("pos"), F.count_if(~own).alias("neg"), F.sum(F.when(own, nll)).alias("nll"),
+        F.count_if(own & (F.col("prediction") == F.col("label"))).alias("ok"),
+        F.count_if(own & over).alias("tp"), F.count_if(~own & over).alias("fp"),
+    )
+    below = Window.partitionBy(key).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    area = F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0)) + F.col("neg") / 2.0)
+    total = {c: F.sum(c) for c in ("pos", "neg", "nll", "ok", "tp", "fp")}
+    values = {
+        "loss": total["nll"] / total["pos"],
+        "accuracy": total["ok"] / total["pos"],
+        "auc": F.try_divide(F.sum("area"), (total["pos"] * total["neg"]).cast("double")),
+        "precision": _div0(total["tp"], total["tp"] + total["fp"]),
+        "recall": _div0(total["tp"], total["pos"]),
+    }
+    wide = bins.withColumn("area", area).groupBy(key).agg(*[values[m].alias(m) for m in metrics])
+    return wide.unpivot([key], list(metrics), "metric", "value")
+
+
 def calibration(df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
     """Per key and confidence bin: rows, mean top probability and observed accuracy."""
     top = F.array_max("probs")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sentiframe.operators.vocab import token_frequencies
 
+#: Tokens that one slice trains on between two merges; more make a pass slower, fewer make weaker vectors.
+TOKENS_PER_SLICE = 10_000
+
 
 def train_word_vectors(
     tokens: DataFrame,
@@ -22,12 +25,12 @@ def train_word_vectors(
     """``(token, n, vector)`` for every token seen at least ``min_count`` times.
 
     ``tokens`` is ``(row_id, tokens)``.  MLlib trains on ``partitions``
-    slices in parallel and merges them after every pass; its vocabulary and
+    slices in parallel and merges them after every pass; by default their
+    number follows from the number of tokens, not from the cluster.  Its vocabulary and
     model live on the driver, so at very large vocabularies ``min_count``
     must rise accordingly.
     """
-    spark = tokens.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(1, (tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0) // TOKENS_PER_SLICE)
     w2v = Word2Vec(
         vectorSize=dim, windowSize=window, minCount=min_count, maxIter=epochs,
         numPartitions=parts, seed=seed, inputCol="tokens", outputCol="_v",

@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sentiframe.operators.classifier import ClassifierConfig, SavedModel, TrainingJob, save_model
+from sentiframe.operators import evaluation as ev
+from sentiframe.operators.classifier import ClassifierConfig, SavedModel, TrainingJob, _groups, save_model
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,26 @@ def test_learns_order_and_resumes(spark, task, tmp_path):
     assert all(v >= 0 for (s, m), v in last.items() if m == "loss")
 
 
+def test_metrics_of_one_pass_equal_the_separate_ones(spark):
+    rng = np.random.default_rng(5)
+    probs = np.round(rng.dirichlet([1, 1, 1], 200), 2)  # rounded, so that scores tie and reach 0 and 1
+    rows = [("validation" if i % 4 else "train", int(rng.integers(3)), p.tolist()) for i, p in enumerate(probs)]
+    s = ev.scored(spark.createDataFrame(rows, "split string, label int, probs array<double>"))
+    names = ("loss", "accuracy", "auc", "precision", "recall")
+    got = {(r.split, r.metric): r.value for r in ev.training_metrics(s, "split", names).collect()}
+    parts = [(ev.cross_entropy, "loss", "loss"), (ev.accuracy, "accuracy", "accuracy"), (ev.squashed_auc, "auc", "auc_logits"),
+             (ev.threshold_metrics, "precision", "precision"), (ev.threshold_metrics, "recall", "recall")]
+    expected = {(r.split, name): r[column] for f, name, column in parts for r in f(s, ["split"]).collect()}
+    assert got == pytest.approx(expected, abs=1e-12)
+
+
+def test_groups_do_not_depend_on_batches():
+    rows = pd.DataFrame({"part": [0, 0, 3, 3, 3, 5], "row_id": range(6)})
+    for cuts in ([], [1], [2, 3], [1, 2, 3, 4, 5]):
+        groups = _groups(rows.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, 6]))
+        assert [g["row_id"].tolist() for g in groups] == [[0, 1], [2, 3, 4], [5]]
+
+
 def test_saved_model_scores_identically(spark, task, tmp_path):
     prepared, emb, vocab = task
     cfg = _cfg(epochs=3)
