@@ -54,7 +54,7 @@ CONTRACTIONS: tuple[tuple[str, str], ...] = (
 EMOTICON_PATTERN = (
     r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpPoO/\\:\}\{@\|sS\*3])"
     r"|(?:[\)\]\(\[dDpP/\\:\}\{@\|][\-o\*']?[:;=8][<>]?)"
-    r"|(?:</?3)|(?:\^_\^)|(?:-_-)|(?:T_T)|(?:o_O)|(?:[xX]D)"
+    r"|(?:</?3)|(?:\^_\^)|(?:-_-)|(?:T_T)|(?:o_O)|(?:[xX]D)|(?:(?<![\p{L}\p{N}])B-?\))"
 )
 TAG_PATTERN = r"</?[a-z_]+>"
 CENSORED_PATTERN = r"\p{L}+\*+\p{L}+"

@@ -216,7 +216,7 @@ def _score_broadcast(weights_bc, emb_bc, cfg: ClassifierConfig, keep: tuple[str,
             if len(pdf) == 0:
                 continue
             out = pdf[list(keep)].copy()
-            out["probs"] = list(_probs(params, lambda q: mat[q].astype(np.float64), _ids(pdf, cfg.maxlen), cfg.classes))
+            out["probs"] = list(_probs(params, lambda q: mat[q].astype(weights_bc.value.dtype), _ids(pdf, cfg.maxlen), cfg.classes))
             yield out
 
     return run
@@ -228,7 +228,7 @@ def _score_joined(weights_bc, cfg: ClassifierConfig):
             return pd.DataFrame({"seq": [], "probs": []})
         params = bilstm.unflatten(weights_bc.value, cfg.shape)
         lookup = _local_lookup(vecs, cfg.dim)
-        probs = _probs(params, lambda q: lookup(q).astype(np.float64), _ids(seqs, cfg.maxlen), cfg.classes)
+        probs = _probs(params, lambda q: lookup(q).astype(weights_bc.value.dtype), _ids(seqs, cfg.maxlen), cfg.classes)
         return pd.DataFrame({"seq": seqs["seq"].to_numpy(), "probs": list(probs)})
 
     return run
@@ -237,7 +237,7 @@ def _score_joined(weights_bc, cfg: ClassifierConfig):
 def score(weights, emb: Embeddings, rows: DataFrame, cfg: ClassifierConfig, keep: tuple[str, ...]) -> DataFrame:
     """Class probabilities of ``rows`` (which carry ``seq``), dropout off.
 
-    ``weights`` is the parameter vector or a broadcast of it.  With vectors by
+    ``weights`` is the parameter vector or a broadcast of it; scores are computed in its precision.  With vectors by
     join, each distinct sequence is scored once and the scores are joined back.
     """
     spark = rows.sparkSession
@@ -342,7 +342,7 @@ class TrainingJob:
 
     def _measure(self, epoch: int, weights: np.ndarray, emb: Embeddings, rows: DataFrame) -> None:
         """Score ``rows`` with an epoch's weights and write its metrics, which completes the epoch."""
-        weights_bc = self.spark.sparkContext.broadcast(weights)
+        weights_bc = self.spark.sparkContext.broadcast(weights.astype(np.float32))
         scored = ev.scored(score(weights_bc, emb, rows, self.cfg, ("split", "label")))
         hist = ev.training_metrics(scored, "split", self.cfg.metrics).select(F.lit(epoch).alias("epoch"), "split", "metric", "value")
         hist.write.mode("overwrite").parquet(self._path(f"history/epoch={epoch:05d}"))

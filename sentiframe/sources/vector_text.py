@@ -17,10 +17,6 @@ from pyspark.sql.types import StringType
 from sentiframe.operators.ranking import rank_by_numeric
 from sentiframe.session import python_tasks
 
-# Up to this many lines the export is one file written by one task; larger
-# exports are written as ordered part files that concatenate in name order.
-MAX_SINGLE_FILE_LINES = 5_000_000
-
 
 @pandas_udf(StringType())
 def float32_text(vectors: pd.Series) -> pd.Series:
@@ -41,10 +37,9 @@ def vector_lines(vectors: DataFrame, dim: int | None = None) -> DataFrame:
 
 
 def write_vector_text(lines: DataFrame, path: str) -> str:
-    """Write the lines in ``line_no`` order under ``path``; returns the folder."""
-    ordered = lines.orderBy("line_no").select("line")
-    n = lines.count()
-    if n <= MAX_SINGLE_FILE_LINES:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+    """Write the lines in ``line_no`` order as one file under ``path``; returns the folder.
+
+    Lines are made in parallel; the one task that writes them sorts on disk what doesn't fit into its memory.
+    """
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
     return path

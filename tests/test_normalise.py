@@ -2,6 +2,8 @@
 
 import pytest
 
+import oracle
+from sentiframe.operators import lexicon
 from sentiframe.operators.preprocess import preprocess
 
 # Made-up social messages, for the test only.
@@ -40,6 +42,24 @@ def test_case(result, i):
     assert result[i] == CASES[i][1]
 
 
+def test_every_emoticon_of_the_dictionary_gives_its_tag(spark):
+    emo = spark.read.parquet(oracle.data_dir("sf0.001") + "/emoticon_map.parquet")
+    pairs = [tuple(r) for r in emo.collect()]
+    df = spark.createDataFrame([(i, f"well {face} ok") for i, (face, _) in enumerate(pairs)], "row_id long, text string")
+    want = {i: ["well", tag, "ok"] for i, (_, tag) in enumerate(pairs)}
+    assert {r.row_id: list(r.tokens) for r in preprocess(df, "row_id", "text", None, emo).collect()} == want
+
+
+def test_large_dictionaries_give_the_same_tokens(spark, monkeypatch):
+    # Made-up messages, one with an emoticon written onto a word.
+    df = spark.createDataFrame([(1, "x B) y"), (2, "fine:) 8)"), (3, None)], "row_id long, text string")
+    emo = spark.createDataFrame([("B)", "<happy>"), (":)", "<happy>"), ("8)", "<happy>")], "emoticon string, tag string")
+    small = {r.row_id: list(r.tokens) for r in preprocess(df, "row_id", "text", None, emo).collect()}
+    monkeypatch.setattr(lexicon, "MAX_LITERAL_DICTIONARY", 1)
+    assert {r.row_id: list(r.tokens or []) for r in preprocess(df, "row_id", "text", None, emo).collect()} == small
+    assert small == {1: ["x", "<happy>", "y"], 2: ["fine", "<happy>", "<happy>"], 3: []}
+
+
 def test_null_and_empty_text(spark):
     df = spark.createDataFrame([(1, None), (2, "")], "row_id long, text string")
     out = {r.row_id: list(r.tokens) for r in preprocess(df, "row_id", "text", None, None).collect()}
