@@ -7,6 +7,7 @@ Divisions that may be 0/0 give 0, as the usual classification report does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -216,3 +217,42 @@ def calibration(df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame
     return b.groupBy(*keys, "bin").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("_c").alias("confidence"), F.avg("_ok").alias("accuracy")
     )
+
+
+def _sign_test(a: Column, b: Column) -> Column:
+    """Two-sided exact p-value of ``a`` against ``b`` wins, from logarithms of the binomial terms."""
+    n, k = (a + b).cast("double"), F.least(a, b)
+    start = F.struct((-n * math.log(2)).alias("term"), F.lit(0.0).alias("sum"))
+
+    def add(acc: Column, i: Column) -> Column:
+        term = acc["term"] + F.when(i == 0, 0.0).otherwise(F.ln((n - i + 1) / i))
+        return F.struct(term.alias("term"), (acc["sum"] + F.exp(term)).alias("sum"))
+
+    return F.least(F.lit(1.0), 2 * F.aggregate(F.sequence(F.lit(0).cast("long"), k), start, add, lambda acc: acc["sum"]))
+
+
+def compare_runs(df: DataFrame) -> DataFrame:
+    """Pairs of a task's runs on the messages that both scored, with the sign test on those only one got right.
+
+    A run is right on a message if all its rows for it are.  Pairs are counted before the shuffle.
+    """
+    verdict = df.groupBy("task", "run_id", "line_no").agg(F.bool_and(F.col("prediction") == F.col("label")).alias("right"))
+    a = verdict.select("task", "line_no", F.col("run_id").alias("run_a"), F.col("right").alias("a"))
+    b = verdict.select("task", "line_no", F.col("run_id").alias("run_b"), F.col("right").alias("b"))
+    pairs = a.join(b, ["task", "line_no"]).where(F.col("run_a") < F.col("run_b"))
+    counts = pairs.groupBy("task", "run_a", "run_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.count_if("a").alias("right_a"), F.count_if("b").alias("right_b"),
+        F.count_if(F.col("a") & ~F.col("b")).alias("only_a"), F.count_if(F.col("b") & ~F.col("a")).alias("only_b"),
+    )
+    return counts.withColumn("p_value", _sign_test(F.col("only_a"), F.col("only_b")))
+
+
+def confident_errors(df: DataFrame, k: int = 50) -> DataFrame:
+    """Per run, the ``k`` messages it got wrong with the highest probability, each message once."""
+    wrong = df.where(F.col("prediction") != F.col("label")).withColumn("confidence", F.array_max("probs"))
+    first = F.min(F.struct((-F.col("confidence")).alias("c"), "prediction", "label")).alias("e")
+    errors = wrong.groupBy("task", "run_id", "line_no").agg(first)
+    order = Window.partitionBy("task", "run_id").orderBy("e.c", "line_no")
+    return errors.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "task", "run_id", "rank", "line_no", "e.label", "e.prediction", (-F.col("e.c")).alias("confidence")
+    )

@@ -190,3 +190,12 @@ def train_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None
 def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message token: occurrences and the number of messages containing it."""
     return vocab.document_frequencies(message_token_table(spark, tables_dir))
+
+
+def similar_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest tokens of every token with a word vector."""
+    from sentiframe.operators.similarity import nearest_tokens
+    from sentiframe.session import python_tasks
+
+    python_tasks(spark)
+    return nearest_tokens(tables.word_vectors(spark, tables_dir))

@@ -146,3 +146,16 @@ def accuracy_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
         s = _scored(spark, tables_dir, task=preset.task, split="test").join(lengths, "line_no")
         parts.append(ev.accuracy(s, ["run_id", "length_bucket"]))
     return parts[0].unionByName(parts[1])
+
+
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of a task compared pairwise on the test messages that both scored."""
+    return ev.compare_runs(_scored(spark, tables_dir, split="test"))
+
+
+def confident_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's 50 most confidently wrong test messages with topic and text."""
+    errors = ev.confident_errors(_scored(spark, tables_dir, split="test"))
+    a = tables.messages(spark, tables_dir).select(F.lit("A").alias("task"), "line_no", F.lit(None).cast("string").alias("topic"), "text")
+    b = tables.topic_messages(spark, tables_dir).select(F.lit("B").alias("task"), "line_no", "topic", "text")
+    return errors.join(a.unionByName(b), ["task", "line_no"], "left").select(*errors.columns, "topic", "text")

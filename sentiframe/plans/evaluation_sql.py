@@ -162,3 +162,23 @@ CALIBRATION_CURVE_SQL = f"""
 SELECT run_id, split, least(floor(list_max(probs) * 10), 9)::INTEGER AS bin, count(*) AS rows,
        avg(list_max(probs)) AS confidence, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy
 FROM {_scored()} GROUP BY ALL"""
+
+
+COMPARE_RUNS_SQL = f"""
+WITH v AS (SELECT task, run_id, line_no, bool_and(prediction = label) AS ok FROM {_scored("split = 'test'")} GROUP BY ALL),
+c AS (SELECT a.task, a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared,
+        count(*) FILTER (WHERE a.ok) AS right_a, count(*) FILTER (WHERE b.ok) AS right_b,
+        count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a, count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b
+      FROM v a JOIN v b ON a.task = b.task AND a.line_no = b.line_no AND a.run_id < b.run_id GROUP BY ALL)
+SELECT *, least(1.0, 2 * list_sum(list_transform(range(0, least(only_a, only_b) + 1), lambda i:
+         exp(lgamma(only_a + only_b + 1) - lgamma(i + 1) - lgamma(only_a + only_b - i + 1) - (only_a + only_b) * ln(2))))) AS p_value
+FROM c"""
+
+CONFIDENT_ERRORS_SQL = f"""
+WITH e AS (SELECT task, run_id, line_no, label, prediction, list_max(probs) AS confidence
+           FROM {_scored("split = 'test'")} WHERE prediction <> label
+           QUALIFY row_number() OVER (PARTITION BY task, run_id, line_no ORDER BY list_max(probs) DESC, prediction, label) = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY task, run_id ORDER BY confidence DESC, line_no) AS rank FROM e)
+SELECT r.*, t.topic, CASE WHEN task = 'A' THEN m.text ELSE t.text END AS text
+FROM r LEFT JOIN messages m ON task = 'A' AND m.line_no = r.line_no LEFT JOIN topic_messages t ON task = 'B' AND t.line_no = r.line_no
+WHERE rank <= 50"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiframe.functions.html import decode_html
-from sentiframe.functions.text import label_index, whitespace_tokens
+from sentiframe.functions.text import label_index, message_tokens, whitespace_tokens
 from sentiframe.operators import lexicon, sketches
 from sentiframe.plans.corpus import message_token_table, topic_token_table
 from sentiframe.presets import POLARITY_CLASSES
@@ -73,3 +73,16 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter tokens of the message corpus with estimated counts."""
     occ = message_token_table(spark, tables_dir).select(F.explode("tokens").alias("token"))
     return sketches.heavy_hitters(occ, support=0.001, error=0.0005)
+
+
+def sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token: positive and negative messages that contain it, and the log ratio of their smoothed shares."""
+    m = tables.messages(spark, tables_dir).where(F.col("sentiment").isin("positive", "negative"))
+    is_positive = F.col("sentiment") == "positive"
+    total = m.agg(F.count_if(is_positive).alias("positive"), F.count_if(~is_positive).alias("negative")).first()
+    words = tables.spread(m.select("line_no", "sentiment", "text"), "line_no").select(
+        "sentiment", F.explode(F.array_distinct(message_tokens("text"))).alias("token")
+    )
+    counts = words.groupBy("token").agg(F.count_if(is_positive).alias("positive"), F.count_if(~is_positive).alias("negative"))
+    share = {c: (F.col(c) + 0.5) / (total[c] + 1) for c in ("positive", "negative")}
+    return counts.withColumn("score", F.ln(share["positive"] / share["negative"]))

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the lexical jobs return, used as test oracles."""
 
+from sentiframe.plans.corpus_sql import TOKENS_CTE
+
 _LOWER = r"lower(regexp_replace(replace({x}, 'İ', 'i̇'), '(\p{{L}})Σ(\P{{L}}|$)', '\1ς\2', 'g'))"
 
 FIX_HTML_SQL = r"""
@@ -49,3 +51,13 @@ r AS (SELECT t.line_no, string_agg(coalesce(e.tag, t.tok), ' ' ORDER BY t.pos) A
 SELECT m.line_no AS row_id, CASE WHEN m.text IS NOT NULL THEN coalesce(r.joined, '') END AS text,
        coalesce(r.replaced, 0)::INTEGER AS replaced
 FROM m LEFT JOIN r USING (line_no)"""
+
+
+SENTIMENT_LEXICON_SQL = (
+    "WITH src AS (SELECT line_no AS row_id, text FROM messages WHERE sentiment IN ('positive', 'negative')),"
+    + TOKENS_CTE
+    + """, total AS (SELECT count(*) FILTER (WHERE sentiment = 'positive') AS p, count(*) FILTER (WHERE sentiment = 'negative') AS n FROM messages),
+c AS (SELECT token, count(*) FILTER (WHERE sentiment = 'positive') AS positive, count(*) FILTER (WHERE sentiment = 'negative') AS negative
+      FROM (SELECT DISTINCT row_id, token FROM exploded) JOIN messages ON line_no = row_id GROUP BY token)
+SELECT token, positive, negative, ln(((positive + 0.5) / (p + 1)) / ((negative + 0.5) / (n + 1))) AS score FROM c, total"""
+)

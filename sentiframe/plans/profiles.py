@@ -107,3 +107,13 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = profiles.late_landing(tables.messages(spark, tables_dir), "messages")
     b = profiles.late_landing(tables.topic_messages(spark, tables_dir), "topic_messages")
     return a.unionByName(b)
+
+
+def label_agreement_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message id on several rows: rows per label, and whether all labelled rows agree (null below two)."""
+    m = tables.messages(spark, tables_dir).where(F.col("msg_id").isNotNull())
+    per_label = [F.count_if(F.col("sentiment") == c).alias(c) for c in POLARITY_CLASSES]
+    ids = m.groupBy("msg_id").agg(F.count(F.lit(1)).alias("rows"), *per_label).where(F.col("rows") > 1)
+    labelled = sum((F.col(c) for c in POLARITY_CLASSES[1:]), F.col(POLARITY_CLASSES[0]))
+    agree = F.when(labelled >= 2, F.greatest(*POLARITY_CLASSES) == labelled)
+    return ids.select("msg_id", "rows", labelled.alias("labelled"), *POLARITY_CLASSES, agree.alias("agree"))

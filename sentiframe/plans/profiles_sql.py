@@ -75,3 +75,13 @@ GROUP BY ALL"""
 
 
 LATE_LANDING_REPORT_SQL = _late("messages") + "\nUNION ALL\n" + _late("topic_messages")
+
+
+LABEL_AGREEMENT_BY_ID_SQL = """
+SELECT msg_id, count(*) AS rows, count(label) AS labelled,
+       count(*) FILTER (WHERE label = 'negative') AS negative, count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       CASE WHEN count(label) >= 2 THEN count(DISTINCT label) = 1 END AS agree
+FROM (SELECT msg_id, CASE WHEN sentiment IN ('negative', 'neutral', 'positive') THEN sentiment END AS label
+      FROM messages WHERE msg_id IS NOT NULL)
+GROUP BY msg_id HAVING count(*) > 1"""

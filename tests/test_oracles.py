@@ -72,6 +72,10 @@ CASES = {
     "emoticon_counts": (lexicon.emoticon_counts, lexicon_sql.EMOTICON_COUNTS_SQL),
     "replace_emoticons": (lexicon.replace_emoticons, lexicon_sql.REPLACE_EMOTICONS_SQL),
     "calibration_curve": (evaluation.calibration_curve, evaluation_sql.CALIBRATION_CURVE_SQL),
+    "compare_runs": (evaluation.compare_runs, evaluation_sql.COMPARE_RUNS_SQL),
+    "confident_errors": (evaluation.confident_errors, evaluation_sql.CONFIDENT_ERRORS_SQL),
+    "sentiment_lexicon": (lexicon.sentiment_lexicon, lexicon_sql.SENTIMENT_LEXICON_SQL),
+    "label_agreement_by_id": (profiles.label_agreement_by_id, profiles_sql.LABEL_AGREEMENT_BY_ID_SQL),
     "token_document_frequency": (corpus.token_document_frequency, corpus_sql.TOKEN_DOCUMENT_FREQUENCY_SQL),
 }
 
