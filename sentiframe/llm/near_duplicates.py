@@ -5,8 +5,10 @@ bins, and the smallest hash of each bin is one min-hash; an empty bin borrows
 from the first non-empty one of its own random sequence of bins, which keeps
 collision rates equal to Jaccard similarity.  Documents that agree on a whole
 band of min-hashes share a bucket.  A bucket gives one link from its smallest
-document to each other one, so links never outnumber bucket entries, and every
-link is confirmed on the full shingle sets.
+document to each other one, and one from a centre drawn by hash, so these links
+never outnumber bucket entries.  Members of buckets that still hold several
+groups are then compared by their rarest shingles, which finds every remaining
+link among them.  Every link is confirmed on the full shingle sets.
 
 With 25 bands of 5, a pair of similarity 0.85 shares no bucket with probability
 1e-6, one of 0.8 with 5e-5.  Texts with equal sets are one node from the start.
@@ -19,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiframe.llm.components import connected_components
@@ -91,16 +93,52 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the stored ``pairs`` (a, b) whose full sets reach the similarity."""
-    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, row, s)``: the full set of every row whose id is among the stored ``nodes``, and a number of that row."""
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t.as_py(), width).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     texts = docs.join(few_or_shuffled(nodes), "doc_id", "left_semi")
-    sets = stored(texts.select("doc_id", shingles("text").alias("s")), "shingle-sets")
+    return stored(texts.select("doc_id", F.monotonically_increasing_id().alias("row"), shingles("text").alias("s")), "shingle-sets")
+
+
+def _sharing_rare_shingles(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups of the stored ``groups`` (doc_id, group), among them all that reach the similarity.
+
+    Every set is put in one common order, rarest shingles first.  The first
+    shingle that two sets share leaves at most the rest of either to be shared
+    as well, which must be enough for the similarity.  So it stands near the
+    front of both, and within ``front`` of the smaller one.  What a crowd of
+    documents has in common comes later unless they are alike.
+    """
+    sets = _shingle_sets(groups.select("doc_id"), docs, width).filter(F.size("s") > 0)
+    terms = sets.select("doc_id", "row", F.size("s").alias("n"), F.explode("s").alias("term"))
+    # Counts are dealt anew, so that a term of very many documents is split over tasks.
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("times")).hint("rebalance")
+    place = F.row_number().over(Window.partitionBy("row").orderBy("times", "term"))
+    ranked = terms.join(counts, "term").withColumn("place", place)
+    # Two sets of n and m >= n shingles share at least 2t / (1 + t) of n and t of m.
+    front = F.col("n") - F.ceil(2 * percent * F.col("n") / F.lit(100 + percent) - 1e-6) + 1
+    reach = F.col("n") - F.ceil(percent * F.col("n") / F.lit(100) - 1e-6) + 1
+    near = ranked.filter((F.col("times") > 1) & (F.col("place") <= reach)).withColumn("first", F.col("place") <= front)
+    near = stored(near.join(groups, "doc_id").select("term", "doc_id", "n", "place", "first", "group"), "rare-shingles")
+    small, large = near.filter("first").alias("x"), near.alias("y")
+    shared = 1 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    fits = (
+        (F.col("x.term") == F.col("y.term"))
+        & (F.col("x.n") <= F.col("y.n"))
+        & (F.col("x.group") != F.col("y.group"))
+        & ((100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n")))
+    )
+    return small.join(large, fits).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b) whose full sets reach the similarity."""
+    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
+    sets = _shingle_sets(nodes, docs, width)
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
@@ -109,6 +147,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return both.filter(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def _joined(groups: DataFrame, pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``groups`` (node, component) after those of the stored ``pairs`` that are confirmed have joined some of them."""
+    if pairs.isEmpty():
+        return groups
+    links = stored(_confirmed(pairs, docs, width, percent), "further-links")
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(
     df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -151,8 +199,8 @@ def near_duplicates(
         .agg(F.min("group").alias("g"), F.max("group").alias("h"), F.min(F.struct("draw", "node", "n", "group")).alias("centre"))
         .filter("g != h")
         .select("bucket", "centre")
-        .hint("rebalance")
     )
+    divided = stored(divided, "divided-buckets")
     alike = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
     second = (
         placed.join(divided, "bucket")
@@ -161,11 +209,23 @@ def near_duplicates(
         .distinct()
         .join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    second = stored(second, "further-candidates")
-    if not second.isEmpty():
-        more = stored(_confirmed(second, docs, shingle_words, percent), "further-links")
-        if not more.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    groups = _joined(groups, stored(second, "further-candidates"), docs, shingle_words, percent)
+    # Each member has now been compared with the first one and the centre.  Where the others are still of several
+    # groups, links between them are found by rare shingles.
+    others = (
+        members.filter(F.col("node") != F.col("low.node"))
+        .select("bucket", "node")
+        .join(divided.select("bucket", F.col("centre.node").alias("centre")), "bucket")
+        .filter("node != centre")
+        .join(groups, "node", "left")
+        .select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    )
+    crowded = others.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("bucket")
+    rest = others.join(crowded.hint("rebalance"), "bucket").select(F.col("node").alias("doc_id"), "group").distinct()
+    rest = stored(rest, "undecided-members")
+    if not rest.isEmpty():
+        third = stored(_sharing_rare_shingles(rest, docs, shingle_words, percent), "rare-candidates")
+        groups = _joined(groups, third, docs, shingle_words, percent)
     labels = classes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("found"))
     out = rows.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("found")).otherwise(F.col("doc_id"))

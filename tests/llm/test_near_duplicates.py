@@ -63,6 +63,21 @@ def test_odd_texts_match_brute_force(spark):
     compare(df, 5, 80)
 
 
+def test_near_copies_in_a_crowd_match_brute_force(spark):
+    # Texts made up for the test: all share a long template and are about 0.82 alike, so none is linked for that;
+    # each has one near copy, about 0.87 alike.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(543)]
+    rows = []
+    for i in range(300):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(57)]
+        edited = own[:17] + [f"w{rng.randrange(10**9)}" for _ in range(40)]
+        rows += [(i, " ".join(template + own)), (1000 + i, " ".join(template + edited))]
+    want = brute_force(rows, 3, 85)
+    assert all(want[1000 + i][1] == want[i][1] == i for i in range(300))
+    compare(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e", 1), (3, "a b c d e", 2), (3, "a b c d e", 2), (None, "only here", 3), (None, None, 4)]
     df = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
