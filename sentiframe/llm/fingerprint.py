@@ -2,9 +2,14 @@
 
 A text is a bag of word pairs, weighted by how often each occurs.  For each of
 64 samples every pair draws two gamma values and a uniform one, fixed by the
-pair, and the pair with the smallest resulting key is the sample.  Two texts
-agree on a sample with a probability equal to their generalised Jaccard
-similarity: the sum of the smaller over the sum of the larger weights.
+pair's 64-bit hash, and the pair with the smallest resulting key is the sample.
+Two texts agree on a sample with a probability equal to their generalised
+Jaccard similarity: the sum of the smaller over the sum of the larger weights.
+
+The draws are made of exponential values: the sum of two is a Gamma(2, 1) value,
+and the share of one in that sum is uniform and independent of it.  They are
+chosen so that the key of a pair that occurs once is the first of them, which
+grows with the pair's hash.  So among those pairs the smallest hash wins.
 """
 
 from __future__ import annotations
@@ -22,19 +27,32 @@ from sentiframe.llm.tasks import text_tasks
 
 SAMPLES = 64
 SHINGLE_WORDS = 2
-#: Word pairs are hashed to 2**16 rows of draws, so a few share one.
-_TERM_BITS = 16
+#: Distinct word pairs handled at once, which bounds memory on long texts.
+_BLOCK = 256
+_SECOND, _THIRD = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and sample: both gamma draws (the second as its logarithm), the uniform one, and the key at weight 1."""
+def _factors() -> np.ndarray:
+    """An odd factor per sample: its product with a pair's hash is the pair's own hash in that sample."""
     rng = np.random.Generator(np.random.PCG64(7))
-    shape = (1 << _TERM_BITS, SAMPLES)
-    r = rng.standard_gamma(2.0, shape, np.float32)
-    log_c = np.log(rng.standard_gamma(2.0, shape, np.float32))
-    beta = rng.random(shape, np.float32)
-    return r, log_c, beta, log_c + r * beta - r
+    return rng.integers(0, 1 << 63, (SAMPLES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed values that grow with the hashes."""
+    return -np.log1p(-((hashes >> np.uint64(12)) + 0.5) / 2.0**52)
+
+
+def _weighted(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of each term's key at its weight, and the step of the weight that it stands for."""
+    first = _exponential(hashes)
+    log_c = np.log(first + _exponential(mixed(hashes ^ _SECOND)))
+    rest = _exponential(mixed(hashes ^ _THIRD))
+    r = log_c - np.log(first) + rest
+    beta = rest / r
+    step = np.floor(np.log(weights) / r + beta)
+    return log_c - r * (step - beta) - r, step
 
 
 def sample(text: str) -> np.ndarray:
@@ -42,20 +60,24 @@ def sample(text: str) -> np.ndarray:
     terms = shingle_hashes(word_hashes(text.encode("utf-8", "replace").lower()), SHINGLE_WORDS)
     if not len(terms):
         return np.zeros(SAMPLES, np.uint16)
-    ids, weights = np.unique(terms >> np.uint64(64 - _TERM_BITS), return_counts=True)
-    ids = ids.astype(np.int64)
-    r, log_c, beta, key_at_one = _draws()
-    keys = key_at_one[ids]
-    steps = np.zeros(keys.shape, np.int64)
-    more = np.flatnonzero(weights > 1)
-    if len(more):
-        own = r[ids[more]]
-        step = np.floor(np.log(weights[more])[:, None] / own + beta[ids[more]])
-        keys[more] = log_c[ids[more]] - own * (step - beta[ids[more]]) - own
-        steps[more] = step
-    least = keys.argmin(axis=0)
-    chosen = ids[least].astype(np.uint64) + (steps[least, np.arange(SAMPLES)].astype(np.uint64) << np.uint64(_TERM_BITS))
-    return (mixed(chosen + np.uint64(1)) >> np.uint64(48)).astype(np.uint16)
+    terms, weights = np.unique(terms, return_counts=True)
+    least, chosen = np.full(SAMPLES, np.inf), np.zeros(SAMPLES, np.uint64)
+
+    def take(keys: np.ndarray, values: np.ndarray) -> None:
+        lower = keys < least
+        least[lower], chosen[lower] = keys[lower], values[lower]
+
+    once = terms[weights == 1]
+    if len(once):
+        lowest = np.min([(once[i : i + _BLOCK] * _factors()).min(axis=1) for i in range(0, len(once), _BLOCK)], axis=0)
+        take(np.log(_exponential(lowest)), lowest)
+    terms, weights = terms[weights > 1], weights[weights > 1]
+    for i in range(0, len(terms), _BLOCK):
+        hashes = terms[i : i + _BLOCK] * _factors()
+        keys, steps = _weighted(hashes, weights[i : i + _BLOCK])
+        at = np.arange(SAMPLES), keys.argmin(axis=1)
+        take(keys[at], hashes[at] + steps[at].astype(np.uint64) * _SECOND)
+    return (mixed(chosen) >> np.uint64(48)).astype(np.uint16)
 
 
 #: Fingerprints of the latest texts by their digest, as one text often comes several times in a row.

@@ -29,6 +29,14 @@ def test_agreement_estimates_similarity():
     assert abs(np.mean(errors)) < 0.03 and np.max(np.abs(errors)) < 0.25
 
 
+def test_long_unrelated_texts_differ():
+    # Texts made up for the test: 200,000 words each, without a word in common; then half of one in the other's place.
+    a, b = ([f"{name}{i}" for i in range(200_000)] for name in "ab")
+    assert np.mean(sample(" ".join(a)) == sample(" ".join(b))) < 0.05
+    half = a[:100_000] + b[:100_000]
+    assert abs(np.mean(sample(" ".join(a)) == sample(" ".join(half))) - 1 / 3) < 0.2
+
+
 def test_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     texts = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
