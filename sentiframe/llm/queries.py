@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiframe.llm.bpe import with_decoded_text, with_token_ids
+from sentiframe.llm.collocations import best_collocations, collocations
 from sentiframe.llm.fingerprint import likeness, with_fingerprint
 from sentiframe.llm.language import language_samples, with_language
+from sentiframe.llm.licences import with_licences
 from sentiframe.llm.mixture import draw_key, mixing_plan, quality_weight, with_taken, word_count
 from sentiframe.llm.near_duplicates import near_duplicates
 from sentiframe.llm.neighbours import nearest
@@ -127,3 +129,14 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count().alias("size"), draw_key("doc_id", quality_weight()).alias("key"))
     sized = stored(sized, "document-sizes")
     return with_taken(sized, mixing_plan(sized)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language, one row per phrase."""
+    return best_collocations(collocations(read_table(spark, tables_dir, "documents")))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names, and where."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_licences(docs).select("doc_id", "licence.*")
