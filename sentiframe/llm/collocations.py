@@ -197,5 +197,6 @@ def collocations(docs: DataFrame, least: int = 30, absorbed_percent: int = 80, l
 def best_collocations(found: DataFrame, limit: int = 2000) -> DataFrame:
     """The first ``limit`` of each language with their ``rank``: by score, then by occurrences, then by phrase."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= limit)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # Filtering the plain row number lets each task drop what can't be among the first before rows meet by language.
+    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
