@@ -1,14 +1,19 @@
 """Distributed training and scoring of the BiLSTM sentence classifier.
 
 Training is data-parallel model averaging (Zinkevich et al., 2010; Moritz et
-al., 2016).  The fit rows are dealt into groups of a set size by row id, so the
-trained model does not depend on the number of cores.  Each epoch broadcasts
-the weights and Adam moments, tasks run shuffled mini-batches over one group
-after another, and the updated weights and moments are averaged by row count.
-The average is a grouped sum over fixed blocks of the parameter vector, which
-the tasks write as the epoch's checkpoint; the driver reads one model from it.
-An epoch is complete once its metrics are written, and a restarted job
-continues after the last complete one.
+al., 2016; Stich, 2019).  The fit rows are dealt into groups by row id, so the
+trained model does not depend on the number of cores.  An epoch consists of
+several rounds.  In each, every group takes a few steps over its share of rows,
+starting from the same weights and Adam moments, and the results are averaged by
+row count.  A mini-batch of the model is thus spread over the groups, and up to
+``steps_per_epoch`` steps follow each other in an epoch; a larger table gets
+more groups, not more steps.
+
+The average is a sum over fixed blocks of the parameter vector, taken in levels
+so that no task receives more than ``FAN_IN`` updates.  The tasks write it as
+the epoch's checkpoint; the driver reads one model from it.  An epoch is
+complete once its metrics are written, and a restarted job continues after the
+last complete one.
 
 Scoring is a ``mapInPandas`` pass with dropout off, one Arrow batch at a time.
 
@@ -44,7 +49,9 @@ MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 SEQUENCES_PER_GROUP = 20_000
 # Training groups per written file: few enough that a file is read by one task.
 GROUPS_PER_FILE = 64
-UPDATE_SCHEMA = "block int, n long, steps_n long, payload binary"
+UPDATE_SCHEMA = "block int, source long, n long, steps_n long, payload binary"
+# Updates of one block that one task adds up at once.
+FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -60,10 +67,22 @@ class ClassifierConfig:
     learning_rate: float = 1e-3
     seed: int = 0
     metrics: tuple[str, ...] = ("loss", "accuracy", "auc")
-    group_rows: int = 512
+    ways: int = 4
+    steps_per_epoch: int = 117
+    steps_per_round: int = 8
     partitions: int | None = None
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
+    @property
+    def local_batch(self) -> int:
+        """Rows of a mini-batch that one group takes; ``ways`` groups share the batch of the preset."""
+        return -(-self.batch_size // self.ways)
+
+    def schedule(self, rows: int) -> tuple[int, int]:
+        """Groups and rounds an epoch for this many fit rows."""
+        groups = self.partitions or max(1, min(self.ways, rows // self.local_batch), rows // (self.steps_per_epoch * self.local_batch))
+        return groups, max(1, round(rows / groups / self.local_batch / self.steps_per_round))
+
     @property
     def shape(self) -> bilstm.Shape:
         return bilstm.Shape(self.dim, self.units, self.classes)
@@ -126,7 +145,7 @@ def _ids(pdf: pd.DataFrame, maxlen: int) -> np.ndarray:
 
 
 def _local_update(pdf: pd.DataFrame, embed, state: dict, cfg: ClassifierConfig, epoch: int, part: int) -> pd.DataFrame:
-    """One epoch of shuffled mini-batches over the rows of one group, as summable blocks."""
+    """Shuffled mini-batches over one group's rows of a round, as summable blocks."""
     pdf = pdf.sort_values("row_id", kind="stable")
     shape = cfg.shape
     ids = _ids(pdf, cfg.maxlen)
@@ -135,8 +154,7 @@ def _local_update(pdf: pd.DataFrame, embed, state: dict, cfg: ClassifierConfig,
     rng = np.random.default_rng([cfg.seed, epoch, part])
     opt = bilstm.Adam(lr=cfg.learning_rate)
     order = rng.permutation(len(pdf))
-    for s in range(0, len(order), cfg.batch_size):
-        idx = order[s:s + cfg.batch_size]
+    for idx in np.array_split(order, -(-len(order) // cfg.local_batch)):
         params = {k: a.astype(np.float32) for k, a in bilstm.unflatten(vec, shape).items()}
         probs, cache = bilstm.forward(params, embed(ids[idx]), True, rng, cfg.spatial_dropout, cfg.dropout)
         g = bilstm.flatten(bilstm.backward(params, cache, probs, y[idx])).astype(np.float64)
@@ -145,6 +163,7 @@ def _local_update(pdf: pd.DataFrame, embed, state: dict, cfg: ClassifierConfig,
     full = np.concatenate([vec, m, v]) * n
     return pd.DataFrame({
         "block": np.arange(BLOCKS, dtype=np.int32),
+        "source": np.full(BLOCKS, part, dtype=np.int64),
         "n": np.full(BLOCKS, n, dtype=np.int64),
         "steps_n": np.full(BLOCKS, t * n, dtype=np.int64),
         "payload": [b.tobytes() for b in np.array_split(full, BLOCKS)],
@@ -186,7 +205,7 @@ def _added(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 def _train_joined(state_bc, cfg: ClassifierConfig, epoch: int):
     def run(rows: pd.DataFrame, vecs: pd.DataFrame) -> pd.DataFrame:
         if len(rows) == 0:
-            return pd.DataFrame({"block": [], "n": [], "steps_n": [], "payload": []})
+            return pd.DataFrame({"block": [], "source": [], "n": [], "steps_n": [], "payload": []})
         part = int(rows["part"].iloc[0])
         return _local_update(rows, _local_lookup(vecs, cfg.dim), state_bc.value, cfg, epoch, part)
 
@@ -198,11 +217,20 @@ def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
     for p in pdf["payload"]:
         total += np.frombuffer(p)
     return pd.DataFrame({
-        "block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
+        "block": [int(pdf["block"].iloc[0])], "source": [int(pdf["source"].iloc[0]) // FAN_IN], "n": [int(pdf["n"].sum())],
         "steps_n": [int(pdf["steps_n"].sum())], "payload": [total.tobytes()],
     })
 
 
+def summed(updates: DataFrame, sources: int) -> DataFrame:
+    """One update: the sum of those of all ``sources``, ``FAN_IN`` at a time."""
+    while True:
+        updates = updates.groupBy("block", F.floor(F.col("source") / FAN_IN)).applyInPandas(_sum_blocks, UPDATE_SCHEMA)
+        if sources <= FAN_IN:
+            return updates
+        sources = -(-sources // FAN_IN)
+
+
 def _probs(params: dict, embed, ids: np.ndarray, classes: int) -> np.ndarray:
     parts = [bilstm.forward(params, embed(ids[s:s + 256]))[0] for s in range(0, len(ids), 256)]
     return np.concatenate(parts) if parts else np.zeros((0, classes))
@@ -294,19 +322,23 @@ class TrainingJob:
         fit_path, eval_path = self._path("rows/fit"), self._path("rows/eval")
         if self._last_checkpoint() == 0:
             fit = prepared.where(F.col("split") == "fit").select("row_id", "label", "seq")
-            parts = cfg.partitions or max(1, fit.count() // cfg.group_rows)
-            tasks = max(-(-parts // GROUPS_PER_FILE), min(parts, spark.sparkContext.defaultParallelism))
-            keyed = fit.withColumn("part", F.pmod(F.hash("row_id"), F.lit(parts)))
-            dealt = keyed.repartitionById(tasks, F.pmod("part", F.lit(tasks)).cast("int")).sortWithinPartitions("part")
-            dealt.write.mode("overwrite").parquet(fit_path)
+            groups, rounds = cfg.schedule(fit.count())
+            tasks = max(-(-groups // GROUPS_PER_FILE), min(groups, spark.sparkContext.defaultParallelism))
+            # Parts are numbered round by round, and each round's rows are in files of their own.
+            turn = F.pmod(F.xxhash64("row_id"), F.lit(rounds)).cast("int")
+            keyed = fit.withColumn("round", turn).withColumn("part", F.col("round") * groups + F.pmod(F.hash("row_id"), F.lit(groups)))
+            dealt = keyed.repartitionById(tasks, F.pmod(F.col("part") % groups, F.lit(tasks)).cast("int")).sortWithinPartitions("round", "part")
+            dealt.write.mode("overwrite").partitionBy("round").parquet(fit_path)
             ev_rows = prepared.where(F.col("split").isin("fit", "validation")).select(
                 "row_id", F.when(F.col("split") == "fit", "train").otherwise(F.lit("validation")).alias("split"), "label", "seq"
             )
             ev_rows.repartition(spark.sparkContext.defaultParallelism, "row_id").write.mode("overwrite").parquet(eval_path)
         fit_rows, eval_rows = spark.read.parquet(fit_path), spark.read.parquet(eval_path)
+        groups, rounds = cfg.schedule(fit_rows.count())
         emb = Embeddings(embeddings, cfg.dim, cfg.max_broadcast_bytes)
         if emb.broadcast is None:
-            emb.vectors_for(fit_rows, "part").write.mode("overwrite").parquet(self._path("rows/fit_vectors"))
+            vectors = emb.vectors_for(fit_rows, "part").withColumn("round", F.floor(F.col("part") / groups).cast("int"))
+            vectors.write.mode("overwrite").partitionBy("round").parquet(self._path("rows/fit_vectors"))
             fit_vectors = spark.read.parquet(self._path("rows/fit_vectors"))
         start = self._last_checkpoint()
         if start == 0:
@@ -319,16 +351,18 @@ class TrainingJob:
         # An epoch is measured while the next one trains.
         measuring, measured = ThreadPoolExecutor(1), None
         for epoch in range(start + 1, last + 1):
-            if emb.broadcast is not None:
-                updates = fit_rows.mapInPandas(_train_broadcast(state_bc, emb.broadcast, cfg, epoch), UPDATE_SCHEMA)
-            else:
-                grouped = fit_rows.groupBy("part").cogroup(fit_vectors.groupBy("part"))
-                updates = grouped.applyInPandas(_train_joined(state_bc, cfg, epoch), UPDATE_SCHEMA)
-            summed = updates.groupBy("block").applyInPandas(_sum_blocks, UPDATE_SCHEMA)
-            summed.write.mode("overwrite").parquet(self._path(f"checkpoints/epoch={epoch:05d}"))
-            state_bc.unpersist()
-            state = self._load_state(epoch)
-            state_bc = spark.sparkContext.broadcast(state)
+            for turn in np.random.default_rng([cfg.seed, epoch]).permutation(rounds).tolist():
+                rows = fit_rows.where(F.col("round") == turn)
+                if emb.broadcast is not None:
+                    updates = rows.mapInPandas(_train_broadcast(state_bc, emb.broadcast, cfg, epoch), UPDATE_SCHEMA)
+                else:
+                    grouped = rows.groupBy("part").cogroup(fit_vectors.where(F.col("round") == turn).groupBy("part"))
+                    updates = grouped.applyInPandas(_train_joined(state_bc, cfg, epoch), UPDATE_SCHEMA)
+                updates = updates.withColumn("source", F.col("source") - turn * groups)
+                summed(updates, groups).write.mode("overwrite").parquet(self._path(f"checkpoints/epoch={epoch:05d}"))
+                state_bc.unpersist()
+                state = self._load_state(epoch)
+                state_bc = spark.sparkContext.broadcast(state)
             if measured is not None:
                 measured.result()
             measured = measuring.submit(self._measure, epoch, state["vec"], emb, eval_rows)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiframe.operators import evaluation as ev
-from sentiframe.operators.classifier import ClassifierConfig, SavedModel, TrainingJob, _groups, save_model
+from sentiframe.operators.classifier import BLOCKS, FAN_IN, UPDATE_SCHEMA, ClassifierConfig, SavedModel, TrainingJob, _groups, save_model, summed
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,26 @@ def test_metrics_of_one_pass_equal_the_separate_ones(spark):
     assert got == pytest.approx(expected, abs=1e-12)
 
 
+def test_larger_tables_get_more_groups_not_more_steps():
+    cfg = ClassifierConfig(maxlen=64, classes=3, units=128)
+    for rows in (100, 2_000, 15_000, 1_000_000, 10**11):
+        groups, rounds = cfg.schedule(rows)
+        steps = rows / groups / cfg.local_batch
+        assert groups >= 3 and steps <= 1.35 * cfg.steps_per_epoch
+        assert steps >= 0.7 * min(cfg.steps_per_epoch, rows / cfg.batch_size)
+        assert rounds == 1 or 0.5 <= steps / rounds / cfg.steps_per_round <= 1.5
+
+
+def test_updates_are_summed_in_levels(spark):
+    sources = 3 * FAN_IN + 5
+    rows = [(b, s, s + 1, 2 * s, np.full(3, s, dtype=float).tobytes()) for s in range(sources) for b in range(BLOCKS)]
+    one = summed(spark.createDataFrame(rows, UPDATE_SCHEMA), sources).collect()
+    total = sources * (sources - 1) // 2
+    assert sorted(r.block for r in one) == list(range(BLOCKS))
+    for r in one:
+        assert (r.n, r.steps_n) == (total + sources, 2 * total) and np.frombuffer(r.payload).tolist() == [total] * 3
+
+
 def test_groups_do_not_depend_on_batches():
     rows = pd.DataFrame({"part": [0, 0, 3, 3, 3, 5], "row_id": range(6)})
     for cuts in ([], [1], [2, 3], [1, 2, 3, 4, 5]):
@@ -90,7 +110,7 @@ def test_vectors_by_join_train_and_score_as_broadcast(spark, task, tmp_path):
     prepared, emb, vocab = task
     weights, hists = {}, {}
     for name, limit in (("broadcast", 1 << 20), ("join", 0)):
-        job = TrainingJob(spark, str(tmp_path / name), _cfg(epochs=3, max_broadcast_bytes=limit))
+        job = TrainingJob(spark, str(tmp_path / name), _cfg(epochs=3, steps_per_round=4, max_broadcast_bytes=limit))
         hists[name] = {(r.epoch, r.split, r.metric): r.value for r in job.fit(prepared, emb).collect()}
         weights[name] = job.weights()
     assert np.allclose(weights["broadcast"], weights["join"], rtol=1e-9, atol=1e-12)
