@@ -174,7 +174,7 @@ def export_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def train_word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None, epochs: int = TASK_A.vector_epochs) -> DataFrame:
     """Learn 100-value vectors for every message token; write them as a table and as text."""
-    from sentiframe.operators.word2vec import train_word_vectors as fit
+    from sentiframe.operators.word_vectors import train_word_vectors as fit
     from sentiframe.session import shared_folder
     from sentiframe.sources.vector_text import vector_lines, write_vector_text
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentiframe.functions.arrays import one_hot
 from sentiframe.functions.text import label_index, message_tokens, model_text
 from sentiframe.operators import embeddings, profiles, splits, vocab
-from sentiframe.operators.word2vec import train_word_vectors
+from sentiframe.operators.word_vectors import train_word_vectors
 from sentiframe.presets import TaskPreset
 from sentiframe.sources.vector_text import vector_lines, write_vector_text
 

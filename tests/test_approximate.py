@@ -79,7 +79,7 @@ def test_vector_text_round_trip(spark, tmp_path):
 
 
 def test_word_vectors_cover_every_token(spark, tmp_path):
-    from sentiframe.operators.word2vec import train_word_vectors
+    from sentiframe.operators.word_vectors import train_word_vectors
 
     toks = corpus.message_token_table(spark, _dir("sf0.001"))
     vecs = train_word_vectors(toks, dim=16, min_count=2, epochs=2)
