@@ -1,10 +1,11 @@
 """Phrases whose words stand together far more often than apart.
 
-Phrases are counted in three readings of the texts: single words, pairs, then
-runs of three and four.  A phrase that occurs often consists of phrases that do,
-so each reading leaves out those with a rare part.  A filter of fixed size tells
-frequent parts; at worst it lets a rare phrase through, which is then counted
-and dropped, so the counts are exact.
+A phrase that occurs often consists of phrases that do.  So the texts are read
+several times: first for single words, then for the hashes of pairs and of
+triples whose parts are frequent.  What is found goes into a filter of fixed
+size, with which a last reading counts the frequent phrases by their full text.
+At worst the filter lets a rare phrase through, which is then counted and
+dropped, so the counts are exact.
 
 Only frequent phrases are left after that.  Their counts are kept as streams
 sorted by first words and by last words, and merge joins walk the streams side
@@ -41,16 +42,6 @@ def _hashes(values: list) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def _slots(lang: np.ndarray | np.uint64, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-    """Bit of the filter for each word, or pair of words, of a language; all are given as hashes."""
-    key = mixed(first ^ lang) if second is None else mixed((first * _STEP + second) ^ lang)
-    return key & np.uint64(64 * _CELLS - 1)
-
-
-def _holds(cells: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (cells[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-
-
 class _Words:
     """The words of one language in a batch of texts, as numbers, with a line end between pieces."""
 
@@ -69,71 +60,84 @@ class _Words:
         found = np.flatnonzero(counts)
         yield [found], counts[found]
 
-    def pairs(self, frequent: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        """Pairs of words that are both frequent."""
-        good = _holds(frequent, _slots(self.lang, _hashes(self.names.to_pylist())))
-        good[self.end] = False
-        good = good[self.ids]
-        at = np.flatnonzero(good[:-1] & good[1:])
-        keys, counts = np.unique(self.ids[at] * len(self.names) + self.ids[at + 1], return_counts=True)
-        yield list(np.divmod(keys, len(self.names))), counts
-
-    def longer(self, frequent: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        """Runs of three and four words in which all pairs of neighbours are frequent."""
-        ids, hashes = self.ids, _hashes(self.names.to_pylist())
-        good = (ids[:-1] != self.end) & (ids[1:] != self.end)
-        good &= _holds(frequent, _slots(self.lang, hashes[ids[:-1]], hashes[ids[1:]]))
-        at = np.flatnonzero(good)
-        pair = np.zeros(len(good), np.int64)
-        known, pair[at] = np.unique(ids[at] * len(self.names) + ids[at + 1], return_inverse=True)
-        for n in range(3, LONGEST + 1):
-            at = at[at + n - 2 < len(good)]
-            at = at[good[at + n - 2]]
-            _, first, counts = np.unique(pair[at] * (len(known) + 1) + pair[at + n - 2], return_index=True, return_counts=True)
-            yield [ids[at[first] + i] for i in range(n)], counts
-
-
-def _counter(kind: str, frequent=None):
-    """A task that counts one ``kind`` of phrases in each batch of ``(lang, text)``."""
+    def likely(self, cells: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 2, 3, ... words: where those begin whose parts are in the filter, and their hashes."""
+        words = _hashes(self.names.to_pylist())
+        known = _holds(cells, mixed(words ^ self.lang))
+        known[self.end] = False
+        known, hashes, words = known[self.ids], mixed(words ^ self.lang)[self.ids], words[self.ids]
+        for n in range(2, longest + 1):
+            at = np.flatnonzero(known[:-1] & known[1:])
+            hashes = mixed(hashes[:-1] * _STEP + words[n - 1 :])
+            yield at, hashes[at]
+            known = np.zeros(len(hashes), bool)
+            known[at] = _holds(cells, hashes[at])
+
+    def phrases(self, cells: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """Phrases of two words and more that the filter holds; for the longest it holds their parts."""
+        code = self.ids
+        for n, (at, hashes) in enumerate(self.likely(cells, LONGEST), 2):
+            if n < LONGEST:
+                at = at[_holds(cells, hashes)]
+            keys = code[at] * len(self.names) + self.ids[at + n - 1]
+            _, first, same, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            code = np.zeros(len(self.ids), np.int64)
+            code[at] = same
+            yield [self.ids[at[first] + i] for i in range(n)], counts
+
+
+def _holds(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes & np.uint64(64 * _CELLS - 1)
+    return (cells[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
+    for batch in batches:
+        coded = batch.column("lang").dictionary_encode()
+        for code, lang in enumerate(coded.dictionary.to_pylist()):
+            yield lang, _Words(lang, batch.column("text").filter(pc.equal(coded.indices, code)))
+
+
+def _counter(cells=None):
+    """A task that counts single words, or with a filter the longer phrases, in each batch of ``(lang, text)``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _by_language(batches):
+            for parts, counts in words.phrases(cells.value) if cells else words.singles():
+                phrase = pc.binary_join_element_wise(*[words.names.take(pa.array(p)) for p in parts], pa.scalar(b" ", words.names.type))
+                size = pa.repeat(pa.scalar(len(parts), pa.int32()), len(counts))
+                columns = [pa.repeat(lang, len(counts)), size, phrase.cast(pa.large_string()).cast(pa.string()), pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "n_words", "phrase", "f"])
+
+    return count
+
+
+def _hash_counter(cells, n: int):
+    """A task that counts phrases of ``n`` words by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = batch.column("lang").dictionary_encode()
-            for code, lang in enumerate(coded.dictionary.to_pylist()):
-                words = _Words(lang, batch.column("text").filter(pc.equal(coded.indices, code)))
-                for parts, counts in getattr(words, kind)(*([frequent.value] if frequent else [])):
-                    phrase = pc.binary_join_element_wise(*[words.names.take(pa.array(p)) for p in parts], pa.scalar(b" ", words.names.type))
-                    n = len(counts)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.repeat(lang, n),
-                            pa.repeat(pa.scalar(len(parts), pa.int32()), n),
-                            phrase.cast(pa.large_string()).cast(pa.string()),
-                            pa.array(counts, pa.int64()),
-                        ],
-                        ["lang", "n_words", "phrase", "f"],
-                    )
+        for _, words in _by_language(batches):
+            *_, (_, hashes) = words.likely(cells.value, n)
+            found, counts = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "f"])
 
     return count
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Filter cells with the bits of the given words or pairs set."""
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [p.encode().split(b" ") for p in batch.column("phrase").to_pylist()]
-        if words:
-            columns = [_hashes(list(c)) for c in zip(*words, strict=True)]
-            slots = _slots(_hashes(batch.column("lang").to_pylist()), *columns)
-            bits = (np.uint64(1) << (slots & np.uint64(63))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).astype(np.int64)), pa.array(bits)], ["cell", "bits"])
+        hashes = mixed(_hashes(batch.column("phrase").to_pylist()) ^ _hashes(batch.column("lang").to_pylist()))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
 
-def _frequent_filter(phrases: DataFrame):
-    """The filter of ``phrases``, all of one length, broadcast to the tasks; its size does not depend on them."""
-    found = phrases.select("lang", "phrase").mapInArrow(_cells, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    cells = np.zeros(_CELLS, np.uint64)
-    cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return phrases.sparkSession.sparkContext.broadcast(cells)
+def _with_hashes(cells: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """The filter with the bits of ``hashes`` set; the driver receives the filter's cells, whatever their number."""
+    slot = F.col("hash").bitwiseAND(64 * _CELLS - 1)
+    bits = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    found = hashes.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    cells = cells.copy()
+    cells[found["cell"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+    return cells
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -146,15 +150,18 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang: str = "lang", text: st
     text_tasks(docs.sparkSession)
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
 
-    def counted(kind: str, frequent=None) -> DataFrame:
-        found = texts.mapInArrow(_counter(kind, frequent), _COUNTED)
-        return found.groupBy("lang", "n_words", "phrase").agg(F.sum("f").alias("f"))
+    def counted(cells=None) -> DataFrame:
+        return texts.mapInArrow(_counter(cells), _COUNTED).groupBy("lang", "n_words", "phrase").agg(F.sum("f").alias("f"))
 
-    words = stored(counted("singles"), "word-counts")
+    context = docs.sparkSession.sparkContext
+    words = stored(counted(), "word-counts")
     singles = words.filter(F.col("f") >= least)
-    pairs = stored(counted("pairs", _frequent_filter(singles)).filter(F.col("f") >= least), "pair-counts")
-    longer = stored(counted("longer", _frequent_filter(pairs)).filter(F.col("f") >= least), "phrase-counts")
-    return singles.unionByName(pairs).unionByName(longer), words.groupBy("lang").agg(F.sum("f").alias("n"))
+    cells = _with_hashes(np.zeros(_CELLS, np.uint64), singles.select("lang", "phrase").mapInArrow(_word_hashes, "hash long"))
+    for n in range(2, LONGEST):
+        hashed = texts.mapInArrow(_hash_counter(context.broadcast(cells), n), "hash long, f long")
+        cells = _with_hashes(cells, hashed.groupBy("hash").agg(F.sum("f").alias("f")).filter(F.col("f") >= least))
+    longer = stored(counted(context.broadcast(cells)).filter(F.col("f") >= least), "phrase-counts")
+    return singles.unionByName(longer), words.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 30, absorbed_percent: int = 80, lang: str = "lang", text: str = "text") -> DataFrame:
