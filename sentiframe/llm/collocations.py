@@ -32,6 +32,7 @@ LONGEST = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: 64-bit cells of the filter of frequent phrases: 16 MB, whatever the number of phrases.
 _CELLS = 1 << 21
+_SLICES = 64
 _BREAK = b"\n"
 #: ASCII capitals become small, marks and line ends that part phrases a line end, tabs spaces.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + 9 * _BREAK + b" ")
@@ -204,6 +205,8 @@ def collocations(docs: DataFrame, least: int = 30, absorbed_percent: int = 80, l
 def best_collocations(found: DataFrame, limit: int = 2000) -> DataFrame:
     """The first ``limit`` of each language with their ``rank``: by score, then by occurrences, then by phrase."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    # Filtering the plain row number lets each task drop what can't be among the first before rows meet by language.
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
+    # First within slices of each language, so that few rows are left for the task that ranks a language.
+    sliced = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(_SLICES))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    first = found.withColumn("rank", F.row_number().over(sliced)).filter(F.col("rank") <= limit)
+    ranked = first.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
