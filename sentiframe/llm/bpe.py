@@ -13,7 +13,6 @@ list of ``token_count``.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiframe.llm.held import held
 from sentiframe.llm.token_count import merge_linked
 from sentiframe.llm.vocabulary import Vocabulary, chunks, read_file, vocabulary
 from sentiframe.llm.tasks import text_tasks
 
 SHORT = 100
-#: Characters encoded, and token names joined, at once; remembered chunks of text.  They bound a task's memory.
-_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 2_000_000, 1_000_000, 100_000
+#: Characters encoded, and token names joined, at once; bytes of remembered chunks of text.  They bound a task's memory.
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE, _REMEMBERED = 2_000_000, 1_000_000, 16_000_000
+#: Bytes that a remembered chunk takes besides its characters and ids.
+_ENTRY = 150
 _NEVER = 1 << 60
 
 
@@ -41,6 +43,7 @@ class Encoder:
         self._pairs = pairs[self._rank]
         self._merged = np.array(vocab.merged, np.int64)
         self._chunks: dict[str, bytes] = {}
+        self._size = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
@@ -94,18 +97,19 @@ class Encoder:
     def texts(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
         cut = [chunks(t) for t in texts]
-        if len(self._chunks) > _REMEMBERED:
+        if self._size > _REMEMBERED:
             self._chunks.clear()
+            self._size = 0
         new = {c: self._vocab.words(c) for c in set().union(*cut) - self._chunks.keys()}
         ids = self.words({w for words in new.values() for w in words if isinstance(w, bytes)})
         for c, words in new.items():
             self._chunks[c] = b"".join([ids[w] if isinstance(w, bytes) else np.int32(w).tobytes() for w in words])
+            self._size += _ENTRY + len(c) + len(self._chunks[c])
         return [b"".join(map(self._chunks.__getitem__, c)) for c in cut]
 
 
-@lru_cache(maxsize=2)
 def _encoder(vocabulary_text: str) -> Encoder:
-    return Encoder(vocabulary(vocabulary_text))
+    return held(vocabulary_text, "encoder", lambda: Encoder(vocabulary(vocabulary_text)))
 
 
 def with_token_ids(
@@ -169,6 +173,5 @@ def with_decoded_text(
     return df.withColumn(into, decode(F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>"))))
 
 
-@lru_cache(maxsize=2)
 def _names(vocabulary_text: str) -> pa.Array:
-    return pa.array(vocabulary(vocabulary_text).names, pa.string())
+    return held(vocabulary_text, "names", lambda: pa.array(vocabulary(vocabulary_text).names, pa.string()))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiframe.llm.hashing import mixed, shingle_hashes, word_hashes
+from sentiframe.llm.held import held
 from sentiframe.llm.tasks import text_tasks
 
 SAMPLES = 64
@@ -80,19 +81,16 @@ def sample(text: str) -> np.ndarray:
     return (mixed(chosen) >> np.uint64(48)).astype(np.uint16)
 
 
-#: Fingerprints of the latest texts by their digest, as one text often comes several times in a row.
-_texts: dict[bytes, str] = {}
-
-
 def fingerprint(text: str | None) -> str:
     """The samples as 256 hexadecimal digits; null counts as the empty text."""
     text = text or ""
+    texts: dict[bytes, str] = held("fingerprints", "texts", dict)  # by digest, as one text often comes several times in a row
     key = xxhash.xxh3_128_digest(text.encode("utf-8", "replace"))
-    found = _texts.get(key)
+    found = texts.get(key)
     if found is None:
-        if len(_texts) >= 30_000:
-            _texts.clear()
-        found = _texts[key] = sample(text).astype(">u2").tobytes().hex()
+        if len(texts) >= 30_000:
+            texts.clear()
+        found = texts[key] = sample(text).astype(">u2").tobytes().hex()
     return found
 
 

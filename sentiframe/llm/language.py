@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiframe.llm.held import held
 from sentiframe.llm.tasks import text_tasks
 
 #: The sample that a model is fitted on: at most so many languages (those with most documents), documents of each,
@@ -169,15 +170,8 @@ class CrossParser:
         return names, np.where(lettered, share, 0.0)
 
 
-#: The worker's latest parser; one is kept, as its tables are large.
-_latest: dict[tuple, CrossParser] = {}
-
-
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    if samples not in _latest:
-        _latest.clear()
-        _latest[samples] = CrossParser(dict(samples))
-    return _latest[samples]
+    return held(samples, "parser", lambda: CrossParser(dict(samples)))
 
 
 def with_language(df: DataFrame, samples: dict[str, str], text: str = "text", into: str = "language") -> DataFrame:

@@ -13,7 +13,11 @@ _WORKER_MEMORY = {
     "MALLOC_MMAP_THRESHOLD_": "131072",
     "MALLOC_TRIM_THRESHOLD_": "131072",
 }
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Limits of an Arrow batch in rows and bytes: the setting, Spark's default, and the value for whole texts.
+_BATCHES = (
+    ("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"),
+    ("spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"),
+)
 
 
 def text_tasks(spark: SparkSession) -> None:
@@ -21,10 +25,11 @@ def text_tasks(spark: SparkSession) -> None:
 
     Spark's default batch of 10,000 rows suits narrow rows; of whole texts it
     takes a large share of an executor's memory, in the JVM and in Python.  A
-    session that has set another size keeps it.
+    session that has set other limits keeps them.
     """
     python_tasks(spark)
     for name, value in _WORKER_MEMORY.items():
         spark.sparkContext.environment.setdefault(name, value)
-    if spark.conf.get(_BATCH_ROWS) == "10000":
-        spark.conf.set(_BATCH_ROWS, "1000")
+    for name, default, smaller in _BATCHES:
+        if spark.conf.get(name) == default:
+            spark.conf.set(name, smaller)

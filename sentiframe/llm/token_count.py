@@ -8,13 +8,13 @@ merges made.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiframe.llm.held import held
 from sentiframe.llm.memo import Memo
 from sentiframe.llm.vocabulary import Vocabulary, chunks, read_file, vocabulary
 from sentiframe.llm.tasks import text_tasks
@@ -50,8 +50,11 @@ def merge_linked(symbols: list[int], vocab: Vocabulary) -> int:
     return merges
 
 
-@lru_cache(maxsize=2)
 def _counts(vocabulary_text: str) -> Memo:
+    return held(vocabulary_text, "counts", lambda: _new_counts(vocabulary_text))
+
+
+def _new_counts(vocabulary_text: str) -> Memo:
     vocab = vocabulary(vocabulary_text)
     word = Memo(lambda data: len(data) - merge_linked(vocab.symbols(data, len(data))[0].tolist(), vocab))
     return Memo(lambda chunk: sum([1 if isinstance(w, int) else word[w] for w in vocab.words(chunk)]))

@@ -11,11 +11,12 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
 
+from sentiframe.llm.held import held
+
 #: Words of a lower-cased text, as the vocabulary's file states them.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: ``str.split`` also splits at these four separators, which are not white space in Unicode.
@@ -99,7 +100,6 @@ def chunks(text: str) -> list[str]:
     return text.split()
 
 
-@lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
-    """The vocabulary of a file's text, built once per worker process."""
-    return Vocabulary(text)
+    """The vocabulary of a file's text, which a worker process keeps."""
+    return held(text, "vocabulary", lambda: Vocabulary(text))

@@ -29,6 +29,14 @@ def test_documents(spark, data_root):
     assert corpus_pipeline.run(spark, folder).count() == before.count()
 
 
+def test_documents_that_share_an_id_are_told_apart(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("north", "south"))  # made up for the test
+    rows = [(5, one), (5, other), (7, other), (5, one), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept if r.text) == [one, other] and len(kept) == 4
+
+
 def test_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     text = "the committee met on the first day and agreed that work could begin after the winter"  # made up for the test
