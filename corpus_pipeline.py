@@ -40,11 +40,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
-    A document without an id takes one beyond all others from its text.  Of
-    rows with the same id one stays.
+    Documents without an id, and those that share one with a different text,
+    take a key beyond all ids from id and text.  Of rows that repeat both one
+    stays.
     """
-    own = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
+    said = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(said).alias("a"), F.max(said).alias("b")).filter("a != b and doc_id is not null")
+    shared = few_or_shuffled(stored(shared.select(F.col("doc_id").alias("_shared")), "shared-ids"))
+    own = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    keyed = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn("_key", F.when(F.col("_shared").isNull(), F.coalesce("doc_id", own)).otherwise(own))
+    keyed = keyed.drop("_shared")
     groups = stored(near_duplicates(keyed, doc_id="_key"), "near-duplicates").withColumnRenamed("doc_id", "_key")
     dropped = stored(groups.filter("not kept").select("_key").distinct(), "dropped-ids")
     repeated = stored(groups.filter("kept").groupBy("_key").count().filter("count > 1").select("_key"), "repeated-ids")
