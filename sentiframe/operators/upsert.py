@@ -1,9 +1,10 @@
 """Merge batches into a table keyed by id, the row with the latest order winning.
 
 ``merge_latest`` is a pure DataFrame function.  ``VersionedTable`` stores its
-result copy-on-write: every merge writes a new version folder and then
-appends one row to a small commit log, so readers only ever see committed
-versions and a failed merge leaves the previous version in place.
+result in buckets of keys.  A merge rewrites only the buckets that the batch
+touches, in a folder of its own, and then adds the new version to a log that
+names the folder of every bucket.  So readers only ever see committed versions,
+and a failed merge leaves the previous one in place.
 
 Batches are applied in order of ``order_col``.  A batch row only counts when
 it is newer than the key's current winner, so applying the same batch twice
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -51,40 +53,66 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str
 
 
 class VersionedTable:
-    """A merge target stored as ``v=<n>`` version folders plus a ``_log`` table."""
+    """A merge target: folders ``v=<version>/_bucket=<n>`` with rows, and a ``_log`` of versions.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``buckets`` is fixed by the first merge.  More of them let small batches
+    rewrite less; each should still hold some MB.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_log"
+        self.buckets = buckets
 
-    def current_version(self) -> int | None:
+    def _log(self) -> DataFrame | None:
+        """Rows ``(version, bucket, folder, schema)``; bucket -1 states the number of buckets as its folder."""
         try:
-            log = self.spark.read.parquet(self.log_path)
+            return self.spark.read.schema("bucket int, folder int, schema string, version int").parquet(self.log_path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
-        row = log.agg(F.max("version").alias("v")).collect()[0]
-        return None if row.v is None else int(row.v)
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:09d}"
+    def current_version(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+    def files(self, version: int | None = None) -> dict[int, str]:
+        """The folder of each bucket in a version, by default the current one."""
+        return {b: f"{self.path}/v={v:09d}/_bucket={b}" for b, v in self._state(version)[0].items()}
+
+    def _state(self, version: int | None = None) -> tuple[dict[int, int], int, StructType]:
+        version = self.current_version() if version is None else version
+        if version is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(self._version_path(v))
+        rows = self._log().where(F.col("version") == version).collect()
+        head = next(r for r in rows if r.bucket == -1)
+        return {r.bucket: r.folder for r in rows if r.bucket >= 0}, head.folder, StructType.fromDDL(head.schema)
+
+    def read(self, version: int | None = None, only: set[int] | None = None) -> DataFrame:
+        """A version's rows, by default the current one's; ``only`` names the buckets to read."""
+        schema = self._state(version)[2]
+        paths = [p for b, p in self.files(version).items() if only is None or b in only]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], order_col: str, onto: int | None = None) -> int:
+        """Merge one batch and commit it as the next version; returns that version.
 
-    def merge(self, batch: DataFrame, keys: Sequence[str], order_col: str) -> int:
-        """Merge one batch and commit it as the next version; returns that version."""
-        v = self.current_version()
-        current = None if v is None else self.spark.read.parquet(self._version_path(v))
+        The batch is merged with the current version, or with ``onto``, which
+        leaves out what was committed after it.
+        """
+        last = self.current_version()
+        onto = last if onto is None else onto
+        folders, buckets = ({}, self.buckets) if onto is None else self._state(onto)[:2]
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        current = None if onto is None else self.read(onto, touched)
         merged = merge_latest(current, batch, keys, order_col)
-        nxt = 0 if v is None else v + 1
-        merged.write.mode("overwrite").parquet(self._version_path(nxt))
-        self.spark.range(1).select(
-            F.lit(nxt).cast("long").alias("version"), F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(self.log_path)
-        return nxt
+        version = 0 if last is None else last + 1
+        split = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        split.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v={version:09d}")
+        rows = [(-1, buckets, merged.schema.toDDL())] + [(b, v, None) for b, v in (folders | dict.fromkeys(touched, version)).items()]
+        log = self.spark.createDataFrame(rows, "bucket int, folder int, schema string").coalesce(1)
+        log.write.mode("overwrite").parquet(f"{self.log_path}/version={version}")
+        return version

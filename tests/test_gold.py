@@ -226,6 +226,25 @@ def test_merge_is_batch_independent_and_idempotent(spark, tmp_path):
     assert got(whole) == got(parts) == [("a", 3, "z", 2), ("b", 5, "w", 2), ("c", 6, "v", 1)]
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id as key", "id as at", "'first' as text")
+    table = upsert.VersionedTable(spark, str(tmp_path / "t"), buckets=16)
+    table.merge(rows, ["key"], "at")
+    before = table.files()
+    first = table.merge(rows.where("key in (3, 5)").selectExpr("key", "at + 5000 as at", "'second' as text"), ["key"], "at")
+    after = table.files()
+    changed = {b for b in before if before[b] != after[b]}
+    assert before.keys() == after.keys() == set(range(16)) and 1 <= len(changed) <= 2
+    assert sorted(r.key for r in table.read().where("text = 'second'").collect()) == [3, 5]
+    assert table.read().count() == table.read(first - 1).count() == 1000 and table.read(0).where("text = 'second'").isEmpty()
+    # A merge onto the first version leaves the second merge out; an empty batch changes no bucket.
+    table.merge(rows.where("key = 7").selectExpr("key", "at + 1 as at", "'third' as text"), ["key"], "at", onto=0)
+    assert [r.text for r in table.read().where("text != 'first'").collect()] == ["third"]
+    files = table.files()
+    table.merge(rows.where("false"), ["key"], "at")
+    assert table.files() == files
+
+
 def test_merge_null_key_is_its_own_value(spark, tmp_path):
     df = spark.createDataFrame([("m", None, 1), ("m", None, 2), ("m", "k", 3)], "msg_id string, topic_key string, line_no long")
     t = upsert.VersionedTable(spark, str(tmp_path / "t"))
