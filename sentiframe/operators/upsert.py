@@ -100,10 +100,10 @@ class VersionedTable:
         """Merge one batch and commit it as the next version; returns that version.
 
         The batch is merged with the current version, or with ``onto``, which
-        leaves out what was committed after it.
+        leaves out what was committed after it; -1 stands for an empty table.
         """
         last = self.current_version()
-        onto = last if onto is None else onto
+        onto = last if onto is None else None if onto < 0 else onto
         folders, buckets = ({}, self.buckets) if onto is None else self._state(onto)[:2]
         bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
         touched = {r[0] for r in batch.select(bucket).distinct().collect()}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import label_index, topic_key
+from sentiframe.functions.text import label_index, topic_key, utc_date
 from sentiframe.operators import upsert
+from sentiframe.operators.standings import TopicStandings
 from sentiframe.presets import POLARITY_CLASSES, TOPIC_CLASSES
 from sentiframe.session import shared_folder
 from sentiframe.sources import feeds, tables
@@ -53,3 +54,18 @@ def upsert_topic_messages_by_id(spark: SparkSession, tables_dir: str, target: st
     table = upsert.VersionedTable(spark, target or shared_folder(spark, "topic-messages-by-id"))
     table.merge(batch, keys=["msg_id", "topic_key"], order_col="line_no")
     return table.read().select("msg_id", "topic_key", "line_no", "topic", "sentiment", "label", "text", "versions")
+
+
+def topic_standings_by_day(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Per day and topic with landed rows, the topic's messages and opinions up to that day.
+
+    Months are added one after another, each to what the months before left in ``folder``.
+    """
+    rows = tables.topic_messages(spark, tables_dir).where("msg_id is not null and topic is not null").select(
+        utc_date("received_at").alias("day"), "msg_id", topic_key("topic").alias("topic_key"), "line_no", "sentiment"
+    )
+    standings = TopicStandings(spark, folder or shared_folder(spark, "topic-standings"))
+    month = F.trunc("day", "month")
+    for (first,) in rows.select(month).distinct().orderBy(month).collect():
+        standings.advance(rows.where(month == F.lit(first)))
+    return standings.read()

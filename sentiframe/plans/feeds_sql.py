@@ -44,3 +44,14 @@ SELECT msg_id, topic_key, max(line_no) AS line_no, arg_max_null(topic, line_no)
 FROM (SELECT *, lower(regexp_replace(replace(trim(topic), 'İ', 'i̇'), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')) AS topic_key
       FROM topic_messages WHERE msg_id IS NOT NULL)
 GROUP BY msg_id, topic_key"""
+
+TOPIC_STANDINGS_BY_DAY_SQL = r"""
+WITH m AS (SELECT msg_id, line_no, sentiment, CAST(received_at AS DATE) AS day,
+                  lower(regexp_replace(replace(trim(topic), 'İ', 'i̇'), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')) AS topic_key
+           FROM topic_messages WHERE msg_id IS NOT NULL AND topic IS NOT NULL),
+counted AS (SELECT d.day, d.topic_key, m.sentiment
+            FROM (SELECT DISTINCT day, topic_key FROM m) d JOIN m ON m.topic_key = d.topic_key AND m.day <= d.day
+            QUALIFY row_number() OVER (PARTITION BY d.day, d.topic_key, m.msg_id ORDER BY m.line_no DESC) = 1)
+SELECT day, topic_key, count(*) AS messages, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM counted GROUP BY day, topic_key"""

@@ -11,7 +11,9 @@ configuration changes, everything is made anew.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,3 +133,30 @@ def _experiment(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> Dat
 def run_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both tasks end to end: training, validation and test accuracy per task."""
     return _experiment(spark, tables_dir, TASK_A).unionByName(_experiment(spark, tables_dir, TASK_B))
+
+
+def _tested_epochs(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> DataFrame:
+    last, _ = trained_model(spark, tables_dir, preset)
+    reported, _ = trained_model(spark, tables_dir, preset, restore_epoch=True)
+    rows = prepared(spark, tables_dir, preset).table.where(F.col("split").isin("validation", "test"))
+    out = job_folder(spark, tables_dir, preset) + "/epoch_scores"
+    for epoch, model in ((preset.report_epoch, reported), (preset.epochs, last)):
+        # In the precision in which training measured the epoch, so that both accuracies are the same.
+        model = replace(model, weights=model.weights.astype(np.float32))
+        model.predict(rows, ("split", "label")).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+    scores = ev.scored(spark.read.parquet(out))
+    test = scores.where("split = 'test'")
+    metrics = (ev.binary_metrics if preset.topic_prefix else ev.macro_metrics)(test, ["epoch"]).withColumnRenamed("accuracy", "test")
+    validation = ev.accuracy(scores.where("split = 'validation'"), ["epoch"]).select("epoch", F.col("accuracy").alias("validation"))
+    size = test.groupBy("epoch").agg(F.count(F.lit(1)).alias("test_rows"))
+    return metrics.join(size, "epoch").join(validation, "epoch", "left").select(
+        F.lit(preset.task).alias("task"), "epoch", "test_rows", "validation", "test", "precision", "recall", "f1"
+    )
+
+
+def reporting_epoch_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test results of both tasks' models as they stood at the epoch that is reported, beside those of the last epoch.
+
+    The model of the reporting epoch is saved too, so that what is reported can also be put to use.
+    """
+    return _tested_epochs(spark, tables_dir, TASK_A).unionByName(_tested_epochs(spark, tables_dir, TASK_B))

@@ -65,6 +65,7 @@ CASES = {
     "ingest_topic_feed": (feeds.ingest_topic_feed, feeds_sql.INGEST_TOPIC_FEED_SQL),
     "feed_file_report": (feeds.feed_file_report, feeds_sql.FEED_FILE_REPORT_SQL),
     "upsert_messages_by_id": (feeds.upsert_messages_by_id, feeds_sql.UPSERT_MESSAGES_BY_ID_SQL),
+    "topic_standings_by_day": (feeds.topic_standings_by_day, feeds_sql.TOPIC_STANDINGS_BY_DAY_SQL),
     "upsert_topic_messages_by_id": (feeds.upsert_topic_messages_by_id, feeds_sql.UPSERT_TOPIC_MESSAGES_BY_ID_SQL),
     "fix_html": (lexicon.fix_html, lexicon_sql.FIX_HTML_SQL),
     "hashtag_counts": (lexicon.hashtag_counts, lexicon_sql.HASHTAG_COUNTS_SQL),
