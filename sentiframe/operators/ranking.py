@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from sentiframe.session import checkpoint_root
 
 _BUCKET = "_bucket"
+#: Rows of a range, whatever the size of the table or the session's settings.
+RANGE_ROWS = 500_000
 
 
 def md5_order_key(row_id: str | Column, seed: int | str = 0) -> Column:
@@ -32,8 +34,34 @@ def hex_prefix_bucket(h: str | Column, digits: int = 4) -> Column:
     return F.conv(F.substring(hc, 1, digits), 16, 10).cast("long")
 
 
-def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None, checkpoint: bool = False) -> DataFrame:
-    """Add ``_bucket``: equal-count ranges of a numeric column.
+def _ranges(df: DataFrame, range_rows: int) -> int:
+    """Ranges of ``range_rows`` rows; up to one per core for smaller tables, as long as each has some thousand rows."""
+    rows = df.count()
+    return max(1, -(-rows // range_rows), min(df.sparkSession.sparkContext.defaultParallelism, rows // 5_000))
+
+
+def rank_sorted(df: DataFrame, order_cols: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
+    """Zero-based global rank of each row by ``order_cols``, of any types and however many rows tie in the first ones.
+
+    Rows are sorted in ranges of all order columns and checkpointed; a row's
+    rank is its place in its range plus the rows of the ranges before it.
+    """
+    checkpoint_root(df.sparkSession)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = df.repartitionByRange(_ranges(df, RANGE_ROWS), *cols).sortWithinPartitions(*cols).checkpoint()
+    # The id holds the range in its upper bits and the place in the range in the lower 33.
+    placed = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(_BUCKET, F.shiftright("_id", 33))
+    sizes = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = F.broadcast(sizes.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
+    return placed.join(offsets, _BUCKET).withColumn(rank_col, F.col("_offset") + place).drop("_id", _BUCKET, "_offset")
+
+
+def quantile_bucket(
+    df: DataFrame, column: str, buckets: int | None = None, checkpoint: bool = False, range_rows: int = RANGE_ROWS
+) -> DataFrame:
+    """Add ``_bucket``: equal-count ranges of a numeric column, by default of ``range_rows`` rows.
 
     Boundaries come from ``approxQuantile`` (a mergeable sketch, one pass), so
     the driver receives at most ``buckets`` numbers whatever the data size.
@@ -46,8 +74,7 @@ def quantile_bucket(df: DataFrame, column: str, buckets: int | None = None, chec
         checkpoint_root(spark)
         df = df.checkpoint(eager=True)
     if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(buckets, 20000))
+        buckets = _ranges(df, range_rows)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if probs else []
     if not cuts:  # a single bucket is asked for, or there are no rows

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from sentiframe.operators.ranking import rank_by_numeric
-from sentiframe.session import python_tasks
+from sentiframe.operators.ranking import rank_sorted
+from sentiframe.session import checkpoint_root, python_tasks
 
 
 @pandas_udf(StringType())
@@ -27,7 +27,7 @@ def float32_text(vectors: pd.Series) -> pd.Series:
 def vector_lines(vectors: DataFrame, dim: int | None = None) -> DataFrame:
     """``(line_no, line)``: the header as line 0, then tokens by falling ``n``."""
     python_tasks(vectors.sparkSession)
-    ranked = rank_by_numeric(vectors.withColumn("_neg", -F.col("n")), "_neg", ["_neg", "token"], rank_col="_r")
+    ranked = rank_sorted(vectors, [F.desc("n"), F.asc("token")], rank_col="_r")
     body = ranked.select((F.col("_r") + 1).alias("line_no"), F.concat_ws(" ", "token", float32_text("vector")).alias("line"))
     width = F.lit(dim) if dim is not None else F.max(F.size("vector"))
     header = vectors.agg(F.concat_ws(" ", F.count(F.lit(1)).cast("string"), width.cast("string")).alias("line")).select(
@@ -39,7 +39,8 @@ def vector_lines(vectors: DataFrame, dim: int | None = None) -> DataFrame:
 def write_vector_text(lines: DataFrame, path: str) -> str:
     """Write the lines in ``line_no`` order as one file under ``path``; returns the folder.
 
-    Lines are made in parallel; the one task that writes them sorts on disk what doesn't fit into its memory.
+    Ranges of lines are sorted and stored in parallel; one task then copies them one after another.
     """
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    checkpoint_root(lines.sparkSession)
+    lines.orderBy("line_no").select("line").checkpoint().coalesce(1).write.mode("overwrite").text(path)
     return path

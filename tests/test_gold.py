@@ -293,6 +293,20 @@ def test_rank_with_ties(spark):
     assert got == {"r2": 1, "r1": 2, "r3": 2, "r4": 1}
 
 
+def test_sorted_ranks_with_many_ties(spark, monkeypatch):
+    from sentiframe.operators import ranking
+
+    monkeypatch.setattr(ranking, "RANGE_ROWS", 90)
+    rows = [(1 if i % 3 else i, f"t{(i * 37) % 1000:04d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "n long, token string").repartition(7)
+    ranked = ranking.rank_sorted(df, [F.desc("n"), F.asc("token")])
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 10 and max(sizes) < 300
+    expected = {token: k for k, (_, token) in enumerate(sorted((-n, token) for n, token in rows))}
+    assert {r.token: r["rank"] for r in ranked.collect()} == expected
+    assert ranking.rank_sorted(df.where("false"), ["n"]).count() == 0
+
+
 def test_checkpointed_ranks_equal_plain_ranks_and_a_sort(spark):
     from sentiframe.operators.ranking import rank_by_numeric
 
