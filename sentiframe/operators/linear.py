@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens of the model: the most frequent ones of the training rows.  MLlib keeps their weights on the driver.
-MAX_TOKENS = 1 << 18
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Tokens with an empty one added to every row, so that rows without tokens, and only such rows, can be learnt from."""
+    return rows.withColumn("_tokens", F.concat(F.coalesce("tokens", F.array().cast("array<string>")), F.array(F.lit(""))))
 
-def fit_linear(rows: DataFrame, regularisation: float = 0.02, min_rows: int = 2) -> PipelineModel:
-    """Train on ``(label, tokens)``; tokens in fewer than ``min_rows`` rows are left out."""
-    words = CountVectorizer(inputCol="tokens", outputCol="_words", binary=True, minDF=min_rows, vocabSize=MAX_TOKENS)
+
+def fit_words(rows: DataFrame, max_tokens: int = 1 << 18) -> CountVectorizerModel:
+    """The tokens that a model tells apart: all of ``rows``, or the ``max_tokens`` that occur most.
+
+    MLlib keeps one weight per token and class on the driver, which bounds them.
+    """
+    return CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, minDF=1, vocabSize=max_tokens).fit(_with_words(rows))
+
+
+def word_features(words: CountVectorizerModel, rows: DataFrame) -> DataFrame:
+    """``(label, _words)``: what ``fit_linear`` trains on; worth storing if several models are fitted."""
+    return words.transform(_with_words(rows)).select("label", "_words")
+
+
+def fit_linear(words: CountVectorizerModel, features: DataFrame, regularisation: float = 0.02) -> PipelineModel:
+    """Train on ``word_features``."""
     model = LogisticRegression(
         featuresCol="_words", labelCol="label", regParam=regularisation, standardization=False, maxIter=100,
         probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
     )
-    return Pipeline(stages=[words, model]).fit(rows)
+    return PipelineModel([words, model.fit(features)])
 
 
 def predict_linear(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``probs`` and ``prediction``."""
-    out = model.transform(rows)
+    out = model.transform(_with_words(rows))
     return out.withColumn("probs", vector_to_array("_probability")).withColumn(
         "prediction", F.col("_prediction").cast("int")
-    ).drop("_words", "_raw", "_probability", "_prediction")
+    ).drop("_tokens", "_words", "_raw", "_probability", "_prediction")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiframe.functions.text import label_index, message_tokens, utc_date
 from sentiframe.operators import splits
-from sentiframe.operators.linear import fit_linear, predict_linear
+from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, word_features
 from sentiframe.plans.prepare import model_text_of
 from sentiframe.presets import TASK_A, TASK_B, TaskPreset
 from sentiframe.session import shared_folder
@@ -45,9 +45,16 @@ def _baseline(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> DataF
     rows.join(split, "row_id").write.mode("overwrite").parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     fit, validation, test = (rows.where(F.col("split") == s) for s in (splits.FIT, splits.VALIDATION, splits.TEST))
+    if fit.isEmpty():
+        sizes = rows.agg(*[F.count_if(F.col("split") == s).alias(f"{s}_rows") for s in (splits.FIT, splits.VALIDATION, splits.TEST)])
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("majority", "validation", "test", "recall")]
+        return sizes.select(F.lit(preset.task).alias("task"), "fit_rows", "validation_rows", "test_rows", *unknown)
+    words = fit_words(fit)
+    word_features(words, fit).write.mode("overwrite").parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
     tried = []
     for strength in REGULARISATION:
-        model = fit_linear(fit, strength)
+        model = fit_linear(words, features, strength)
         tried.append((_accuracy(predict_linear(model, validation)), strength, model))
     best, _, model = max(tried, key=lambda t: t[:2])
     model.write().overwrite().save(f"{folder}/model")
@@ -80,7 +87,9 @@ def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
     for m in months[1:]:
         earlier = rows.where(F.col("month") < m)
-        scored = predict_linear(fit_linear(earlier), rows.where(F.col("month") == m))
+        words = fit_words(earlier)
+        word_features(words, earlier).write.mode("overwrite").parquet(f"{folder}/features/{m}")
+        scored = predict_linear(fit_linear(words, spark.read.parquet(f"{folder}/features/{m}")), rows.where(F.col("month") == m))
         scored.select("month", "label", "prediction", F.lit(_majority(earlier)).alias("common")).write.mode("append").parquet(f"{folder}/scores")
     if len(months) < 2:
         scores = rows.select("month", "label", F.col("label").alias("prediction"), F.col("label").alias("common")).limit(0)
