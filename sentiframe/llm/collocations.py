@@ -206,7 +206,8 @@ def best_collocations(found: DataFrame, limit: int = 2000) -> DataFrame:
     """The first ``limit`` of each language with their ``rank``: by score, then by occurrences, then by phrase."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     # First within slices of each language, so that few rows are left for the task that ranks a language.
-    sliced = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(_SLICES))).orderBy(F.desc("score"), F.desc("a"), "phrase")
-    first = found.withColumn("rank", F.row_number().over(sliced)).filter(F.col("rank") <= limit)
+    dealt = found.withColumn("_slice", F.pmod(F.hash("phrase"), F.lit(_SLICES))).repartition("lang", "_slice")
+    sliced = Window.partitionBy("lang", "_slice").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    first = dealt.withColumn("rank", F.row_number().over(sliced)).filter(F.col("rank") <= limit)
     ranked = first.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -27,7 +27,9 @@ LANGUAGES, SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 100, 300
 UNDETERMINED = "und"
 
 _UNSEEN, _GAP = 0, 1
-#: Letters told apart at most, the most frequent ones of the sample; table cells of all languages together at most.
+#: Further bounds of the sample: letters told apart at most, the most frequent ones, where all rarer ones count as one
+#: that no language has; and table cells of all languages together.  Where the tables would exceed these, as with some
+#: dozens of languages or scripts of very many letters, every language's sample is cut to the same number of characters.
 _LETTERS, _CELLS = 250, 24_000_000
 #: Longest stretch parsed in one go; a phrase also ends there, for every language alike.
 _SEGMENT = 1024
@@ -93,7 +95,11 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """Counts the phrases that each language's sample needs for a text."""
+    """Counts the phrases that each language's sample needs for a text.
+
+    With four languages of 60 letters a sample may have 48,000 characters, with
+    fifty of 250 letters 950; ``sample_characters`` tells the length in use.
+    """
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
@@ -104,7 +110,7 @@ class CrossParser:
         self._code[[i for i in range(0x110000) if chr(i).isalpha()]] = _UNSEEN
         self._code[letters.astype(np.int64)] = np.arange(2, len(letters) + 2)
         width = len(letters) + 2
-        most = max(200, _CELLS // (2 * width * max(1, len(texts))))
+        most = self.sample_characters = max(200, _CELLS // (2 * width * max(1, len(texts))))
         tables, starts, bits, at = [], [], [], 0
         for t in texts:
             codes = self._codes([t[:most]])[0]

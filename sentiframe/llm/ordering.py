@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sentiframe.operators.ranking import quantile_bucket
 
 _LAST = 2**63 - 1
+#: Texts of one range, which one task sorts.
+_RANGE_ROWS = 50_000
 
 
 def with_next(df: DataFrame, order: str, value: str, into: str = "next") -> DataFrame:
@@ -19,7 +21,7 @@ def with_next(df: DataFrame, order: str, value: str, into: str = "next") -> Data
     once.  A column named ``into`` is replaced.
     """
     keyed = df.drop(into).withColumn("_order", F.coalesce(F.col(order).cast("long"), F.lit(_LAST)))
-    ranges = quantile_bucket(keyed, "_order")
+    ranges = quantile_bucket(keyed, "_order", range_rows=_RANGE_ROWS)
     firsts = ranges.groupBy("_bucket").agg(F.min("_order").alias("_order"))
     everything = Window.partitionBy(F.lit(0))  # one row per range
     before = F.coalesce(F.lag("_bucket").over(everything.orderBy("_bucket")), F.max("_bucket").over(everything))
