@@ -113,9 +113,9 @@ def _sharing_rare_shingles(groups: DataFrame, docs: DataFrame, width: int, perce
     front of both, and within ``front`` of the smaller one.  What a crowd of
     documents has in common comes later unless they are alike.
 
-    The groups that share a shingle are listed first, and sets are joined only
-    to those of other groups.  So documents that are linked already, of which
-    there may be very many, never meet each other.
+    Of the groups that share a shingle the largest is told apart from the
+    others, and its sets are joined only to those of other groups.  So documents
+    that are linked already, of which there may be very many, don't meet.
     """
     sets = _shingle_sets(groups.select("doc_id"), docs, width).filter(F.size("s") > 0)
     terms = sets.select("doc_id", "row", F.size("s").alias("n"), F.explode("s").alias("term"))
@@ -128,16 +128,17 @@ def _sharing_rare_shingles(groups: DataFrame, docs: DataFrame, width: int, perce
     reach = F.col("n") - F.ceil(percent * F.col("n") / F.lit(100) - 1e-6) + 1
     near = ranked.filter((F.col("times") > 1) & (F.col("place") <= reach)).withColumn("first", F.col("place") <= front)
     near = stored(near.join(groups, "doc_id").select("term", "doc_id", "n", "place", "first", "group"), "rare-shingles")
-    several = near.groupBy("term").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("term")
-    present = stored(near.join(several.hint("rebalance"), "term").select("term", "group").distinct(), "shingle-groups")
-    facing = present.join(present.withColumnRenamed("group", "other"), "term").filter(F.col("group") != F.col("other"))
-    small = near.filter("first").join(facing.hint("rebalance"), ["term", "group"]).alias("x")
-    large = near.alias("y")
+    present = near.groupBy("term", "group").agg(F.count(F.lit(1)).alias("members"))
+    several = present.groupBy("term").agg(F.max_by("group", F.struct("members", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    placed = near.join(several.filter("groups > 1").hint("rebalance"), "term").withColumn("inside", F.col("group") == F.col("largest"))
+    small = placed.filter("first").withColumn("meets", F.col("inside")).alias("x")
+    large = placed.withColumn("meets", F.explode(F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("y")
     shared = 1 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     fits = (
         (F.col("x.term") == F.col("y.term"))
+        & (F.col("x.meets") == F.col("y.meets"))
         & (F.col("x.n") <= F.col("y.n"))
-        & (F.col("x.other") == F.col("y.group"))
+        & (F.col("x.group") != F.col("y.group"))
         & ((100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n")))
     )
     return small.join(large, fits).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
