@@ -5,9 +5,10 @@ inner product is the smallest distance.  A Gaussian projection to ``PROJECTED``
 dimensions scales a squared distance by a chi-square variable.  The projected
 space is cut by a kd-tree, whose upper levels make the cells that tasks share
 out and whose lower levels make the leaves that a task searches.  A query takes
-leaves by rising projected distance and verifies their vectors in full.  It
-stops when a vector nearer than its current last hit would have shown up before
-with probability ``CONFIDENCE``, by the chi-square distribution.
+leaves by rising projected distance and verifies in full those of their vectors
+whose projected distance passes the chi-square test: a vector nearer than the
+query's current last hit passes with probability ``CONFIDENCE``.  It stops at
+the first leaf that lies wholly beyond that distance.
 
 The tree's upper levels are fitted on a bounded sample; every vector is indexed.
 Equal vectors are one entry, with only as many ids as an answer can name.
@@ -94,17 +95,21 @@ def search_cell(
     used = np.flatnonzero(np.diff(starts))
     low = np.array([points[order[starts[i] : starts[i + 1]]].min(axis=0) for i in used])
     high = np.array([points[order[starts[i] : starts[i + 1]]].max(axis=0) for i in used])
-    sorted_vectors = vectors[order]
+    sorted_vectors, sorted_points = vectors[order], points[order]
     away = _box_distances(projected, low, high)
-    for query, distance, bound in zip(queries, away, bounds):
+    for query, point, distance, bound in zip(queries, projected, away, bounds):
         length = float(query @ query) + longest
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         for i in np.argsort(distance, kind="stable"):
             if distance[i] > _CHI_SQUARE * bound:
                 break
             a, b = starts[used[i]], starts[used[i] + 1]
-            rows = np.concatenate([rows, order[a:b]])
-            scores = np.concatenate([scores, sorted_vectors[a:b] @ query])
+            offset = sorted_points[a:b] - point
+            close = a + np.flatnonzero(np.einsum("ij,ij->i", offset, offset) <= _CHI_SQUARE * bound)
+            if not len(close):
+                continue
+            rows = np.concatenate([rows, order[close]])
+            scores = np.concatenate([scores, sorted_vectors[close] @ query])
             if len(rows) > k:
                 best = np.argpartition(-scores, k - 1)[:k]
                 rows, scores = rows[best], scores[best]
@@ -142,6 +147,11 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id",
         rest = np.sqrt(np.maximum(0.0, longest - np.einsum("ij,ij->i", vectors, vectors)))
         return pa.array(list(np.column_stack([vectors, rest]) @ projection), pa.list_(pa.float64()))
 
+    @F.arrow_udf("array<double>")
+    def project_query(v: pa.Array) -> pa.Array:
+        # A query's added component is zero: its distances then fall as inner products rise, whatever the lengths.
+        return pa.array(list(_matrix(v).reshape(-1, dimensions) @ projection[:-1]), pa.list_(pa.float64()))
+
     # An answer never names more than k + 1 ids of one vector, the query itself being one of them.
     ranked = rows.select("id", "v").distinct().withColumn("r", F.row_number().over(Window.partitionBy("v").orderBy("id")))
     entries = ranked.filter(F.col("r") <= k + 1).groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -161,11 +171,8 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id",
         rows.filter("asks").select(F.col("id").alias("query_id"), "v").distinct().join(index.select("v", "entry"), "v").select("query_id", "entry"),
         "vector-queries",
     )
-    asking = index.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "v", "p", "cell")
-    asking = stored(asking, "asking-vectors")
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    block = F.pmod(F.xxhash64("entry"), F.lit(blocks))
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    asking = index.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "v", project_query("v").alias("p"))
+    asking = stored(asking.withColumn("cell", cell_of("p")), "asking-vectors")
 
     def search(cell: pa.Table, some: pa.Table) -> pa.Table:
         found = {"entry": [], "ids": [], "score": []}
@@ -182,7 +189,10 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id",
         return pa.table(found, pa.schema([("entry", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
 
     def searched(some: DataFrame) -> DataFrame:
-        keyed = some.withColumn("block", block)
+        # A cell is copied once per QUERY_ROWS of its own visitors, and not at all without any.
+        visits = F.broadcast(some.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("blocks")))  # one row per cell
+        keyed = some.join(visits, "cell").withColumn("block", F.pmod(F.xxhash64("entry"), "blocks")).drop("blocks")
+        copies = index.join(visits, "cell").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
         both = copies.groupBy("cell", "block").cogroup(keyed.groupBy("cell", "block"))
         return both.applyInArrow(search, "entry long, ids array<long>, score double")
 
@@ -205,8 +215,8 @@ def nearest(df: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id",
         last = near.groupBy("entry").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
         bound = F.when(F.col("n") > k, F.greatest(F.lit(0.0), length - 2 * F.col("least"))).otherwise(float("inf"))
         bounded = asking.join(last, "entry", "left").withColumn("bound", F.coalesce(bound, F.lit(float("inf"))))
-        others = bounded.withColumn("cell", F.explode(worth("p", "cell", "bound")))
-        near = near.unionByName(searched(others.select("entry", "v", "p", "cell", "bound")))
+        others = stored(bounded.select("entry", "v", "p", "bound", worth("p", "cell", "bound").alias("cells")), "cells-worth-a-visit")
+        near = near.unionByName(searched(others.withColumn("cell", F.explode("cells")).drop("cells")))
     nearest_first = [F.desc("score"), F.col("vec_id")]
     hits = near.select("entry", "score", F.explode("ids").alias("vec_id"))
     top = hits.withColumn("r", F.row_number().over(Window.partitionBy("entry").orderBy(*nearest_first))).filter(F.col("r") <= k + 1)

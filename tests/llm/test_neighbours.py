@@ -46,6 +46,26 @@ def test_recall(spark, data_root, monkeypatch):
     assert recall(nearest_vectors(spark, folder), rows) >= 0.9
 
 
+def test_vectors_of_different_lengths(spark, monkeypatch):
+    # Made up for the test: long vectors are the best answers of many queries that lie far from them.
+    draw = np.random.default_rng(4)
+    x = draw.standard_normal((3000, 16)) * draw.uniform(0.2, 3.0, (3000, 1))
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 800)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert recall(neighbours.nearest(df, neighbours.F.col("vec_id") % 20 == 0), rows) >= 0.9
+
+
+def test_search_of_clusters():
+    draw = np.random.default_rng(5)
+    x = (draw.standard_normal((40, 1, 32)) * 4 + draw.standard_normal((40, 100, 32)) * 0.3).reshape(-1, 32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    p = x @ draw.standard_normal((32, neighbours.PROJECTED))
+    hits = list(neighbours.search_cell(x, p, x[::50], p[::50], np.full(80, np.inf), 20, 1.0))
+    exact = np.argsort(-(x[::50] @ x.T), axis=1)[:, :20]
+    assert np.mean([len(set(rows) & set(e)) / 20 for (rows, _), e in zip(hits, exact)]) >= 0.95
+
+
 def test_odd_vectors(spark):
     # Vectors made up for the test: copies of one vector, and rows that take no part.
     good = [(i, [1.0, 0.5]) for i in range(60)] + [(i, [float(i), -1.0]) for i in range(60, 70)]
