@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiframe.functions.text import code_points, label_index, topic_key, utc_date
@@ -118,3 +118,30 @@ def late_landing(df: DataFrame, source: str, stale_after_s: int = 24 * 3600) ->
         F.count_if(F.col("posted_at").isNotNull() & (delay_us > stale_after_s * 1_000_000)).alias("stale"),
         (F.max(delay_us) / 1_000_000).cast("long").alias("max_delay_s"),
     ).select(F.lit(source).alias("source"), "*")
+
+
+def turning_points(opinions: DataFrame) -> DataFrame:
+    """Per topic, the day that best divides its opinions into an earlier and a later share of positive ones.
+
+    ``opinions`` is ``(topic_key, day, positive)``, the last one a boolean.
+    ``gain`` is how much the log likelihood rises when both sides have a share
+    of their own, rounded to six decimals; the earliest day wins a tie.
+    Topics with opinions on a single day are left out.  Only daily counts are
+    ordered, so a topic takes one row per day, however many opinions it has.
+    """
+    daily = opinions.groupBy("topic_key", "day").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n"))
+    before = Window.partitionBy("topic_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    onwards = Window.partitionBy("topic_key").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    sides = daily.select(
+        "topic_key", "day", *[F.sum(c).over(w).alias(f"{side}_{name}") for side, w in (("before", before), ("after", onwards))
+                              for c, name in (("p", "positive"), ("n", "negative"))],
+    ).where(F.col("before_positive").isNotNull())
+
+    def likelihood(p: Column, n: Column) -> Column:
+        return sum((F.when(c > 0, c * F.ln(c / (p + n))).otherwise(0.0) for c in (p, n)), F.lit(0.0))
+
+    earlier, later = ([F.col(f"{side}_{name}") for name in ("positive", "negative")] for side in ("before", "after"))
+    gain = likelihood(*earlier) + likelihood(*later) - likelihood(earlier[0] + later[0], earlier[1] + later[1])
+    found = sides.withColumn("gain", F.round(F.greatest(gain, F.lit(0.0)), 6))
+    best = F.max_by(F.struct(*[c for c in found.columns if c != "topic_key"]), F.struct("gain", -F.unix_date("day"))).alias("best")
+    return found.groupBy("topic_key").agg(best).select("topic_key", "best.*")

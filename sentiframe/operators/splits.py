@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiframe.operators.ranking import md5_order_key, rank_by_hash
+from sentiframe.operators.ranking import hex_prefix_bucket, md5_order_key, rank_by_hash
 
 TEST, FIT, VALIDATION, TRAIN = "test", "fit", "validation", "train"
 
@@ -59,6 +59,30 @@ def validation_split(
     return r.withColumn("split", split).drop("_n")
 
 
+def group_split(
+    groups: DataFrame, group_col: str = "group_id", size_col: str = "n", test_size: float = 0.1,
+    validation_fraction: float = 0.2, seed: int = 0,
+) -> DataFrame:
+    """``validation_split`` of whole groups: ``(group_id, split)``.
+
+    Groups of ``size_col`` rows are taken in the seeded order of their ids, as
+    long as a split has fewer rows than it should; the last one taken may
+    exceed that.  Groups of one row are split as ``validation_split`` does.
+    """
+    keyed = groups.withColumn("_h", md5_order_key(group_col, seed)).withColumn("_bucket", hex_prefix_bucket("_h"))
+    sizes = keyed.groupBy("_bucket").agg(F.sum(size_col).alias("_rows"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # at most 65,536 buckets
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy("_bucket").orderBy("_h", group_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(size_col).over(inner), F.lit(0))
+    placed = keyed.join(offsets, "_bucket").withColumn("_before", before)
+    total = F.lit(groups.agg(F.coalesce(F.sum(size_col), F.lit(0))).first()[0])
+    in_test = F.col("_before") < _ceil_exact(total, test_size)
+    tested = F.lit(placed.agg(F.coalesce(F.sum(F.when(in_test, F.col(size_col))), F.lit(0))).first()[0])
+    in_fit = F.col("_before") - tested < _floor_exact(total - tested, 1 - validation_fraction)
+    return placed.select(group_col, F.when(in_test, TEST).when(in_fit, FIT).otherwise(VALIDATION).alias("split"))
+
+
 def split_distribution(split_df: DataFrame, classes: Sequence[int], splits: Sequence[str] = (TEST, FIT, VALIDATION)) -> DataFrame:
     """Rows per ``(split, label)`` over the full grid, zero when empty."""
     counts = split_df.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import label_index, topic_key, utc_date
+from sentiframe.functions.text import label_index, message_tokens, topic_key, utc_date
 from sentiframe.operators import upsert
+from sentiframe.operators.growing_data import GrowingData
 from sentiframe.operators.standings import TopicStandings
 from sentiframe.presets import POLARITY_CLASSES, TOPIC_CLASSES
 from sentiframe.session import shared_folder
@@ -56,6 +57,12 @@ def upsert_topic_messages_by_id(spark: SparkSession, tables_dir: str, target: st
     return table.read().select("msg_id", "topic_key", "line_no", "topic", "sentiment", "label", "text", "versions")
 
 
+def _months(rows: DataFrame) -> list[DataFrame]:
+    """``rows`` in steps of a month, by their ``day``."""
+    month = F.trunc("day", "month")
+    return [rows.where(month == F.lit(first)) for (first,) in rows.select(month).distinct().orderBy(month).collect()]
+
+
 def topic_standings_by_day(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Per day and topic with landed rows, the topic's messages and opinions up to that day.
 
@@ -65,7 +72,21 @@ def topic_standings_by_day(spark: SparkSession, tables_dir: str, folder: str | N
         utc_date("received_at").alias("day"), "msg_id", topic_key("topic").alias("topic_key"), "line_no", "sentiment"
     )
     standings = TopicStandings(spark, folder or shared_folder(spark, "topic-standings"))
-    month = F.trunc("day", "month")
-    for (first,) in rows.select(month).distinct().orderBy(month).collect():
-        standings.advance(rows.where(month == F.lit(first)))
+    for rows_of_month in _months(rows):
+        standings.advance(rows_of_month)
     return standings.read()
+
+
+def grow_training_data(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Encoded training messages, kept up to date under token ids that models saved earlier can still read.
+
+    Months are added one after another, each to what the months before left in ``folder``.
+    """
+    rows = tables.messages(spark, tables_dir).where(F.col("msg_id").isNotNull()).select(
+        utc_date("received_at").alias("day"), "msg_id", "line_no",
+        label_index("sentiment", POLARITY_CLASSES).alias("label"), message_tokens("text").alias("tokens"),
+    )
+    data = GrowingData(spark, folder or shared_folder(spark, "growing-data"))
+    for rows_of_month in _months(rows):
+        data.advance(rows_of_month)
+    return data.read()

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the ingestion and merge jobs return, used as test oracles."""
 
+from sentiframe.plans.corpus_sql import TOKENS_CTE
+
 _PREP = r"regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')"
 
 INGEST_POLARITY_FEED_SQL = rf"""
@@ -55,3 +57,17 @@ counted AS (SELECT d.day, d.topic_key, m.sentiment
 SELECT day, topic_key, count(*) AS messages, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative
 FROM counted GROUP BY day, topic_key"""
+
+# Ids follow the first day of a token among labelled rows, then its first place on that day.
+GROW_TRAINING_DATA_SQL = (
+    "WITH src AS (SELECT line_no AS row_id, text FROM messages WHERE msg_id IS NOT NULL AND sentiment IN ('negative', 'neutral', 'positive')),"
+    + TOKENS_CTE
+    + """,
+firsts AS (SELECT token, min((received_at::DATE, row_id, pos)) AS place FROM exploded JOIN messages ON line_no = row_id GROUP BY token),
+ids AS (SELECT token, row_number() OVER (ORDER BY place) AS id FROM firsts),
+seqs AS (SELECT row_id, list(id ORDER BY pos) AS ids FROM exploded JOIN ids USING (token) WHERE pos < 64 GROUP BY row_id),
+latest AS (SELECT * FROM messages WHERE msg_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY line_no DESC) = 1)
+SELECT msg_id, line_no AS row_id, CASE sentiment WHEN 'negative' THEN 0 WHEN 'neutral' THEN 1 ELSE 2 END::INTEGER AS label,
+       list_concat(list_transform(range(64 - coalesce(len(ids), 0)), lambda x: 0::BIGINT), coalesce(ids, [])) AS seq
+FROM latest LEFT JOIN seqs ON row_id = line_no WHERE sentiment IN ('negative', 'neutral', 'positive')"""
+)

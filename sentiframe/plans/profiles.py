@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiframe.functions.text import code_points, label_index, model_text
+from sentiframe.functions.text import code_points, label_index, model_text, topic_key, utc_date
 from sentiframe.operators import profiles
 from sentiframe.presets import POLARITY_CLASSES, TASK_A, TASK_B, TOPIC_CLASSES
 from sentiframe.sources import tables
@@ -117,3 +117,9 @@ def label_agreement_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = sum((F.col(c) for c in POLARITY_CLASSES[1:]), F.col(POLARITY_CLASSES[0]))
     agree = F.when(labelled >= 2, F.greatest(*POLARITY_CLASSES) == labelled)
     return ids.select("msg_id", "rows", labelled.alias("labelled"), *POLARITY_CLASSES, agree.alias("agree"))
+
+
+def topic_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, the day on which opinion changed most, with the counts before it and from it on."""
+    m = labelled_topic_messages(spark, tables_dir).where("label is not null and topic is not null and posted_at is not null")
+    return profiles.turning_points(m.select(topic_key("topic").alias("topic_key"), utc_date("posted_at").alias("day"), (F.col("label") == 1).alias("positive")))

@@ -85,3 +85,21 @@ SELECT msg_id, count(*) AS rows, count(label) AS labelled,
 FROM (SELECT msg_id, CASE WHEN sentiment IN ('negative', 'neutral', 'positive') THEN sentiment END AS label
       FROM messages WHERE msg_id IS NOT NULL)
 GROUP BY msg_id HAVING count(*) > 1"""
+
+TOPIC_TURNING_POINTS_SQL = f"""
+WITH o AS (SELECT {_TOPIC_KEY} AS topic_key, (posted_at AT TIME ZONE 'UTC')::DATE AS day, {_B_LABEL} AS label
+           FROM topic_messages WHERE topic IS NOT NULL AND posted_at IS NOT NULL),
+sides AS (SELECT d.topic_key, d.day, count(*) FILTER (WHERE o.day < d.day AND label = 1) AS before_positive,
+                 count(*) FILTER (WHERE o.day < d.day AND label = 0) AS before_negative,
+                 count(*) FILTER (WHERE o.day >= d.day AND label = 1) AS after_positive,
+                 count(*) FILTER (WHERE o.day >= d.day AND label = 0) AS after_negative
+          FROM (SELECT DISTINCT topic_key, day FROM o WHERE label IS NOT NULL) d JOIN o USING (topic_key)
+          WHERE label IS NOT NULL GROUP BY d.topic_key, d.day),
+parts AS (SELECT *, unnest([[before_positive, before_negative, 1], [after_positive, after_negative, 1],
+                            [before_positive + after_positive, before_negative + after_negative, -1]]) AS s
+          FROM sides WHERE before_positive + before_negative > 0),
+gains AS (SELECT * EXCLUDE (s), s[3] * (CASE WHEN s[1] > 0 THEN s[1] * ln(s[1] / (s[1] + s[2])) ELSE 0 END
+                                       + CASE WHEN s[2] > 0 THEN s[2] * ln(s[2] / (s[1] + s[2])) ELSE 0 END) AS l FROM parts)
+SELECT * FROM (SELECT topic_key, day, before_positive, before_negative, after_positive, after_negative, round(abs(sum(l)), 6) AS gain
+               FROM gains GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY topic_key ORDER BY gain DESC, day) = 1"""

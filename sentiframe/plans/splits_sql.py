@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the split jobs return, used as test oracles."""
 
+from sentiframe.plans.corpus_sql import TOKENS_CTE
+
 _A_LABEL = "CASE sentiment WHEN 'negative' THEN 0 WHEN 'neutral' THEN 1 WHEN 'positive' THEN 2 END::INTEGER"
 _B_LABEL = "CASE sentiment WHEN 'negative' THEN 0 WHEN 'positive' THEN 1 END::INTEGER"
 
@@ -39,3 +41,21 @@ FROM (SELECT line_no AS row_id, {_A_LABEL} AS label FROM messages) WHERE label I
 UNION ALL
 SELECT 'B', row_id, label, list_transform(range(2), lambda i: (i = label)::INTEGER::FLOAT)
 FROM (SELECT line_no AS row_id, {_B_LABEL} AS label FROM topic_messages) WHERE label IS NOT NULL"""
+
+# Copies of a message share its id or its tokens; ``reach`` holds all pairs of rows that are linked over any number of steps.
+LEAK_FREE_SPLIT_SQL = (
+    "WITH RECURSIVE src AS (SELECT line_no AS row_id, text FROM messages WHERE sentiment IN ('negative', 'neutral', 'positive')),"
+    + TOKENS_CTE
+    + """,
+keys AS (SELECT row_id, 't' || array_to_string(tokens, ' ') AS key FROM tok WHERE len(tokens) > 0
+         UNION SELECT line_no, 'i' || msg_id FROM messages WHERE msg_id IS NOT NULL AND line_no IN (SELECT row_id FROM src)),
+links AS (SELECT DISTINCT x.row_id AS a, y.row_id AS b FROM keys x JOIN keys y USING (key)),
+reach AS (SELECT row_id AS a, row_id AS b FROM src UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+grouped AS (SELECT a AS row_id, min(b) AS group_id FROM reach GROUP BY a),
+sizes AS (SELECT group_id, count(*) AS n FROM src JOIN grouped USING (row_id) GROUP BY group_id),
+placed AS (SELECT *, sum(n) OVER (ORDER BY md5('0:' || group_id), group_id) - n AS before, sum(n) OVER () AS total FROM sizes),
+tested AS (SELECT *, before < (total + 9) // 10 AS test FROM placed),
+rest AS (SELECT *, coalesce(sum(n) FILTER (WHERE test) OVER (), 0) AS t FROM tested)
+SELECT row_id, group_id, CASE WHEN test THEN 'test' WHEN before - t < (total - t) * 8 // 10 THEN 'fit' ELSE 'validation' END AS split
+FROM src JOIN grouped USING (row_id) JOIN rest USING (group_id)"""
+)

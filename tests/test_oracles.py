@@ -44,6 +44,9 @@ CASES = {
     "train_test_split": (splits.train_test_split, splits_sql.TRAIN_TEST_SPLIT_SQL),
     "validation_split": (splits.validation_split, splits_sql.VALIDATION_SPLIT_SQL),
     "split_distribution": (splits.split_distribution, splits_sql.SPLIT_DISTRIBUTION_SQL),
+    "leak_free_split": (splits.leak_free_split, splits_sql.LEAK_FREE_SPLIT_SQL),
+    "topic_turning_points": (profiles.topic_turning_points, profiles_sql.TOPIC_TURNING_POINTS_SQL),
+    "grow_training_data": (feeds.grow_training_data, feeds_sql.GROW_TRAINING_DATA_SQL),
     "one_hot_labels": (splits.one_hot_labels, splits_sql.ONE_HOT_LABELS_SQL),
     "argmax_labels": (evaluation.argmax_labels, evaluation_sql.ARGMAX_LABELS_SQL),
     "accuracy": (evaluation.accuracy, evaluation_sql.ACCURACY_SQL),
