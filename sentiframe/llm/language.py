@@ -8,7 +8,9 @@ the sample takes, and the language with the lowest cost wins.
 
 The automata are stored as tables whose missing transitions already hold the
 start of the next phrase, so one lookup advances one character, and NumPy
-advances thousands of text segments at a time.
+advances thousands of text segments at a time.  Where many languages or letters
+would make these tables too large, only the transitions that exist are stored
+and searched for, which is slower and gives the same phrases.
 """
 
 from __future__ import annotations
@@ -27,10 +29,8 @@ LANGUAGES, SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 100, 300
 UNDETERMINED = "und"
 
 _UNSEEN, _GAP = 0, 1
-#: Further bounds of the sample: letters told apart at most, the most frequent ones, where all rarer ones count as one
-#: that no language has; and table cells of all languages together.  Where the tables would exceed these, as with some
-#: dozens of languages or scripts of very many letters, every language's sample is cut to the same number of characters.
-_LETTERS, _CELLS = 250, 24_000_000
+#: Table cells of all languages together, at most; beyond that, transitions are searched for.
+_CELLS = 24_000_000
 #: Longest stretch parsed in one go; a phrase also ends there, for every language alike.
 _SEGMENT = 1024
 _CHARACTERS_AT_ONCE = 2_000_000
@@ -95,42 +95,56 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """Counts the phrases that each language's sample needs for a text.
-
-    With four languages of 60 letters a sample may have 48,000 characters, with
-    fifty of 250 letters 950; ``sample_characters`` tells the length in use.
-    """
+    """Counts the phrases that each language's whole sample needs for a text."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         texts = [samples[k].lower() for k in self.languages]
-        seen, counts = np.unique([ord(c) for t in texts for c in t if c.isalpha()], return_counts=True)
-        letters = seen[np.argsort(-counts, kind="stable")][:_LETTERS]
-        self._code = np.full(0x110000, _GAP, np.uint8)
+        letters = np.unique([ord(c) for t in texts for c in t if c.isalpha()]).astype(np.int64)
+        self._width = width = len(letters) + 2
+        self._code = np.full(0x110000, _GAP, np.uint8 if width <= 256 else np.int32)
         self._code[[i for i in range(0x110000) if chr(i).isalpha()]] = _UNSEEN
-        self._code[letters.astype(np.int64)] = np.arange(2, len(letters) + 2)
-        width = len(letters) + 2
-        most = self.sample_characters = max(200, _CELLS // (2 * width * max(1, len(texts))))
-        tables, starts, bits, at = [], [], [], 0
-        for t in texts:
-            codes = self._codes([t[:most]])[0]
+        self._code[letters] = np.arange(2, width)
+        sampled = [self._codes([t])[0] for t in texts]
+        self.bits = np.array([np.log2(max(2, len(codes))) for codes in sampled])
+        # An automaton has fewer than two states per character.
+        self._dense = 2 * width * sum(len(codes) + 1 for codes in sampled) <= _CELLS
+        scale = width if self._dense else 1
+        tables, keys, firsts, starts, at = [], [], [], [], 0
+        for codes in sampled:
             moves = suffix_automaton(codes.tolist())
-            # A cell holds twice the position of the next state's row, plus 1 if a phrase begins there,
-            # as it does with every move from the start state.
-            start = np.full(width, 2 * at + 1, np.int64)
+            # A cell holds twice the next state's place, plus 1 if a phrase begins there, as it does with every
+            # move from the start state.
+            first = np.full(width, 2 * at + 1, np.int64)
             for code, state in moves[0].items():
-                start[code] = 2 * (at + state * width) + 1
-            table = np.tile(start, (len(moves), 1))
-            for state, own in enumerate(moves[1:], 1):
-                for code, target in own.items():
-                    table[state, code] = 2 * (at + target * width)
-            tables.append(table.ravel().astype(np.int32))
+                first[code] = 2 * (at + state * scale) + 1
+            found = np.array([(s, c, t) for s, own in enumerate(moves[1:], 1) for c, t in sorted(own.items())], np.int64).reshape(-1, 3)
+            cells = (2 * (at + found[:, 2] * scale)).astype(np.int32)
+            if self._dense:
+                table = np.tile(first.astype(np.int32), (len(moves), 1))
+                table[found[:, 0], found[:, 1]] = cells
+                cells = table.ravel()
+            else:
+                keys.append((at + found[:, 0]) * width + found[:, 1])
+            tables.append(cells)
+            firsts.append(first)
             starts.append(at)
-            bits.append(np.log2(max(2, len(codes))))
-            at += table.size
+            at += len(moves) * scale
         self._table = np.concatenate(tables)
-        self._starts = np.array(starts, np.int32)[:, None]
-        self.bits = np.array(bits)
+        self._keys = np.concatenate(keys) if keys else None
+        self._firsts = np.array(firsts)
+        self._starts = np.array(starts, np.int32 if self._dense else np.int64)[:, None]
+
+    def _moved(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The cell of each language's state (a row each) and the next letter."""
+        if self._dense:
+            return self._table[state + code]
+        first = self._firsts[:, code]
+        if not len(self._keys):
+            return first
+        wanted = state * self._width + code
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return np.where(self._keys[at] == wanted, self._table[at], first)
 
     def _codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the lower-cased texts, runs of other characters as one gap, and the length of each text."""
@@ -158,7 +172,7 @@ class CrossParser:
         active = np.searchsorted(-size, -np.arange(1, _SEGMENT + 1), "right")
         for step in range(int(size[0]) if len(size) else 0):
             n = active[step]
-            cell = self._table[state[:, :n] + codes[begin[:n] + step]]
+            cell = self._moved(state[:, :n], codes[begin[:n] + step])
             count[:, :n] += cell & 1
             state[:, :n] = cell >> 1
         total = np.zeros((len(texts), len(self.languages)))

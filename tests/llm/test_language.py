@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from sentiframe.llm import language
 from sentiframe.llm.language import CrossParser, language_samples, suffix_automaton, with_language
 from sentiframe.llm.queries import languages
 
@@ -46,6 +47,32 @@ def test_phrases_match_a_direct_parse():
     assert lettered.tolist() == [True, True, True, False, True, True]
 
 
+def test_many_languages_of_many_letters_keep_their_samples():
+    # Languages made up for the test: 50 of them share 400 letters and differ in their words.
+    rng = random.Random(6)
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    words = {f"l{n:02}": ["".join(rng.choices(letters, k=3)) for _ in range(60)] for n in range(50)}
+    samples = {k: " ".join(rng.choices(w, k=500)) for k, w in words.items()}
+    parser = CrossParser(samples)
+    assert not parser._dense
+    held_out = [" ".join(rng.choices(w, k=12)) for w in words.values()]
+    assert parser.identify(held_out)[0] == parser.languages
+    found = parser.phrases(held_out[:3] + [samples["l07"][-400:]])[0]
+    assert found[:3].tolist() == [[phrases_directly(t, samples[k]) for k in parser.languages] for t in held_out[:3]]
+    assert found[3][7] == 1
+
+
+def test_searched_transitions_give_the_same_phrases(monkeypatch):
+    rng = random.Random(8)
+    samples = {k: "".join(rng.choices("abcde ", k=300)) for k in "xyz"} | {"w": ""}
+    texts = ["".join(rng.choices("abcdef .", k=rng.randrange(3000))) for _ in range(20)]
+    dense = CrossParser(samples)
+    monkeypatch.setattr(language, "_CELLS", 0)
+    searched = CrossParser(samples)
+    assert dense._dense and not searched._dense
+    assert np.array_equal(dense.phrases(texts)[0], searched.phrases(texts)[0])
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
