@@ -16,7 +16,7 @@ def cross_predict(rows: DataFrame, group: str, classes: int, folder: str, folds:
     dealt over ``folds`` in a seeded order that ignores labels; each fold is
     predicted by a linear classifier whose tokens and weights come from the
     other folds.  Every weight has a standard normal prior, which the rows
-    outweigh as they grow, so no setting is chosen by results.  Predictions are kept in ``folder``, a new one for each call.
+    outweigh as they grow.  Predictions are kept in ``folder``, a new one for each call.
     With fewer than two groups there is nothing to learn from, and ``probs``
     is null.
     """
