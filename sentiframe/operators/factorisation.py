@@ -29,18 +29,18 @@ VECTORS_PER_BLOCK = 50_000
 CELLS_PER_BLOCK = 4_000_000
 #: Rows with more cells than this are summed up at their columns.
 LONG_ROW = 2_000
-#: Cells multiplied at a time, which bounds a task's memory.
-CELLS_AT_ONCE = 100_000
 #: Products after which the lineage is cut.
 CHECKPOINT_EVERY = 10
 
 
 def _row_sums(rows: np.ndarray, cols: np.ndarray, weights: np.ndarray, vectors: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """Adds each cell's weight times its column's vector to its row of ``out``; ``rows`` are sorted."""
-    for lo in range(0, len(rows), CELLS_AT_ONCE):
-        part = slice(lo, lo + CELLS_AT_ONCE)
-        starts = np.flatnonzero(np.diff(rows[part], prepend=-1))
-        out[rows[part][starts]] += np.add.reduceat(vectors[cols[part]] * weights[part, None], starts, axis=0)
+    """Adds each cell's weight times its column's vector to its row of ``out``; ``rows`` are sorted.
+
+    Each row is one matrix product, so only the vectors of a single row are copied at a time.
+    """
+    starts = np.flatnonzero(np.diff(rows, prepend=-1)).tolist()
+    for lo, hi in zip(starts, [*starts[1:], len(rows)]):
+        out[rows[lo]] += weights[lo:hi] @ vectors[cols[lo:hi]]
     return out
 
 

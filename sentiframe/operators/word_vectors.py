@@ -30,8 +30,13 @@ def associations(ids: DataFrame, window: int = 5) -> DataFrame:
     """
     placed = ids.select("ids", F.posexplode("ids").alias("at", "a"))
     near = placed.select("a", F.posexplode(F.slice("ids", F.col("at") + 2, F.lit(window))).alias("gap", "b"))
-    near = near.select("a", "b", (window - F.col("gap")).alias("n"))
-    pairs = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    # Both directions of a pair have the same count, so each pair is counted once and then turned round.
+    near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (window - F.col("gap")).alias("n"))
+    once = near.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", (2 * F.col("n")).alias("n")))).otherwise(
+        F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    )
+    pairs = once.select(F.inline(both))
     pairs = pairs.checkpoint()
     sums = pairs.groupBy("a").agg(F.sum("n").alias("n_a"))
     damped = F.pow("n_b", F.lit(0.75))

@@ -1,9 +1,11 @@
 """Words used alike get similar vectors, whatever the partitioning."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
+from sentiframe.operators.factorisation import _row_sums
 from sentiframe.operators.word_vectors import associations, train_word_vectors
 
 
@@ -42,3 +44,23 @@ def test_associations_equal_a_direct_count(spark):
     want = {(a, b): np.log(v * total / (sums[a] * sums[b] ** 0.75)) for (a, b), v in n.items()}
     got = {(r.a, r.b): r.weight for r in associations(spark.createDataFrame([(r,) for r in rows], "ids array<long>"), window=2).collect()}
     assert got.keys() == {p for p, w in want.items() if w > 0} and all(abs(got[p] - want[p]) < 1e-9 for p in got)
+
+
+def test_row_sums_equal_the_dense_product():
+    rng = np.random.default_rng(2)
+    dense = rng.random((40, 300)).astype(np.float32) * (rng.random((40, 300)) < 0.2)
+    dense[7] = 0  # a row without cells
+    vectors = rng.normal(size=(300, 6)).astype(np.float32)
+    rows, cols = np.nonzero(dense)
+    got = _row_sums(rows, cols, dense[rows, cols].astype(np.float32), vectors, np.ones((40, 6), np.float32))
+    assert np.allclose(got, 1 + dense @ vectors, atol=1e-4)
+
+
+def test_row_sums_copy_the_vectors_of_one_row_at_a_time():
+    rows, cols = np.repeat(np.arange(500), 100), np.tile(np.arange(100), 500)
+    weights, vectors, out = np.ones(50_000, np.float32), np.ones((100, 100), np.float32), np.zeros((500, 100), np.float32)
+    tracemalloc.start()
+    _row_sums(rows, cols, weights, vectors, out)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (out == 100).all() and peak < 2_000_000  # all cells' vectors at once are 20 MB
