@@ -49,6 +49,15 @@ def test_padding_read_once_gives_each_sequence_its_own_result():
     assert np.allclose(together, bilstm.forward(p, np.where(x == 0, 1e-12, x))[0], atol=1e-10)
 
 
+def test_scoring_keeps_no_steps():
+    p = bilstm.init_params(bilstm.Shape(dim=4, units=3, classes=2), seed=3)
+    x = np.random.default_rng(4).normal(size=(6, 7, 4))
+    x[2, 3] = x[4, :5] = 0.0
+    probs, cache = bilstm.forward(p, x, gradients=False)
+    assert np.array_equal(probs, bilstm.forward(p, x)[0])
+    assert all(steps == [] for _, _, steps in (cache["fw"], cache["bw"]))
+
+
 def test_learns_word_order():
     # Same bag of words, different order: only a sequence model can separate them.
     emb = np.array([[0, 0, 0], [1, 0, 0], [0, 1, 0], [0, 0, 1.0]])
