@@ -82,6 +82,16 @@ def test_updates_are_summed_in_levels(spark):
         assert (r.n, r.steps_n) == (total + sources, 2 * total) and np.frombuffer(r.payload).tolist() == [total] * 3
 
 
+def test_rounds_within_an_epoch_write_no_tables(spark, task, tmp_path, monkeypatch):
+    prepared, emb, _ = task
+    job = TrainingJob(spark, str(tmp_path / "job"), _cfg(epochs=2, steps_per_round=1))
+    assert job.cfg.schedule(prepared.where("split = 'fit'").count())[1] > 1
+    loaded, load = [], TrainingJob._load_state
+    monkeypatch.setattr(TrainingJob, "_load_state", lambda self, epoch: loaded.append(epoch) or load(self, epoch))
+    job.fit(prepared, emb)
+    assert loaded == [1, 2]
+
+
 def test_groups_do_not_depend_on_batches():
     rows = pd.DataFrame({"part": [0, 0, 3, 3, 3, 5], "row_id": range(6)})
     for cuts in ([], [1], [2, 3], [1, 2, 3, 4, 5]):
