@@ -139,3 +139,11 @@ def test_vectors_by_join_train_and_score_as_broadcast(spark, task, tmp_path):
     assert len(b) == rows.count() == 97 and a.keys() == b.keys()
     for k in a:
         assert np.allclose(a[k][0], b[k][0], rtol=0, atol=1e-9) and a[k][1] == b[k][1]
+
+
+def test_an_epoch_is_measured_on_cores_that_training_leaves_free():
+    cfg = ClassifierConfig(maxlen=4, classes=2, units=3)
+    assert cfg.measuring_tasks(groups=5, cores=8) == 3
+    # One free core would fall behind eleven busy ones.
+    assert cfg.measuring_tasks(groups=11, cores=12) == 12
+    assert cfg.measuring_tasks(groups=60, cores=12) == 12
