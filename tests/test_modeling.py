@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -46,3 +47,13 @@ def test_reported_epoch_is_the_tested_one(spark, tables):
             assert all(0 <= v <= 1 for v in (r.test, r.precision, r.recall, r.f1))
         assert experiments[task].validation == found[task, 2].validation
         assert experiments[task].test == pytest.approx(found[task, 3].test, abs=1 / found[task, 3].test_rows)
+
+
+def test_both_tasks_run_side_by_side(spark):
+    both_begun = Barrier(2, timeout=60)
+
+    def job(preset):
+        both_begun.wait()
+        return spark.createDataFrame([(preset.task,)], "task string")
+
+    assert [r.task for r in modeling._both_tasks(spark, job).collect()] == ["A", "B"]
