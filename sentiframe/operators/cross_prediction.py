@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, word_features
+from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, side_by_side, word_features
 from sentiframe.operators.splits import shuffle_rows
 
 
@@ -28,7 +28,8 @@ def cross_predict(rows: DataFrame, group: str, classes: int, folder: str, folds:
     used = sorted(r[0] for r in stored.select("_fold").distinct().collect())
     if len(used) < 2:
         return stored.drop("_fold").withColumn("probs", F.lit(None).cast("array<double>"))
-    for fold in used:
+
+    def predict(fold: int) -> None:
         others = stored.where(F.col("_fold") != fold)
         words = fit_words(others)
         word_features(words, others).write.parquet(f"{folder}/features/{fold}")
@@ -37,4 +38,6 @@ def cross_predict(rows: DataFrame, group: str, classes: int, folder: str, folds:
         # A class that the other folds lack has no place in the model's answer.
         every = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), lambda c: F.coalesce(F.get("probs", c), F.lit(0.0)))
         scored.withColumn("probs", every).write.parquet(f"{folder}/predictions/fold={fold}")
+
+    side_by_side(spark, predict, used)
     return spark.read.parquet(f"{folder}/predictions").drop("fold")

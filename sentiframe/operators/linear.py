@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Models trained side by side, each of which keeps its training rows in memory.
+MODELS_AT_ONCE = 3
+
+
+def side_by_side(spark: SparkSession, train: Callable, over: Iterable) -> list:
+    """``train`` of each item, in their order.
+
+    A model is fitted in hundreds of short jobs with a step on the driver
+    between them, during which the cores work for the other models.
+    """
+    with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(train), over))
+
 
 def _with_words(rows: DataFrame) -> DataFrame:
     """Tokens with an empty one added to every row, so that rows without tokens, and only such rows, can be learnt from."""

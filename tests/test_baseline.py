@@ -1,11 +1,12 @@
 """The linear classifier on rows made up for the test, and the backtest's independence of later months."""
 
 from datetime import datetime
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
 import oracle
-from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, word_features
+from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, side_by_side, word_features
 from sentiframe.plans.baseline import linear_baseline, monthly_backtest
 
 
@@ -54,3 +55,13 @@ def test_no_messages(spark, tmp_path):
         assert (r.fit_rows, r.validation_rows, r.test_rows) == (0, 0, 0)
         assert r.majority is r.validation is r.test is r.recall is None
     assert monthly_backtest(spark, str(tmp_path)).count() == 0
+
+
+def test_models_are_trained_side_by_side(spark):
+    both_begun = Barrier(2, timeout=60)
+
+    def train(item):
+        both_begun.wait()
+        return spark.range(item).count()
+
+    assert side_by_side(spark, train, [5, 3]) == [5, 3]
