@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiframe.functions.text import label_index, message_tokens, utc_date
 from sentiframe.operators import splits
-from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, word_features
+from sentiframe.operators.linear import fit_linear, fit_words, predict_linear, side_by_side, word_features
 from sentiframe.plans.prepare import model_text_of
 from sentiframe.presets import TASK_A, TASK_B, TaskPreset
 from sentiframe.session import shared_folder
@@ -52,11 +52,12 @@ def _baseline(spark: SparkSession, tables_dir: str, preset: TaskPreset) -> DataF
     words = fit_words(fit)
     word_features(words, fit).write.mode("overwrite").parquet(f"{folder}/features")
     features = spark.read.parquet(f"{folder}/features")
-    tried = []
-    for strength in REGULARISATION:
+
+    def attempt(strength: float) -> tuple:
         model = fit_linear(words, features, strength)
-        tried.append((_accuracy(predict_linear(model, validation)), strength, model))
-    best, _, model = max(tried, key=lambda t: t[:2])
+        return _accuracy(predict_linear(model, validation)), strength, model
+
+    best, _, model = max(side_by_side(spark, attempt, REGULARISATION), key=lambda t: t[:2])
     model.write().overwrite().save(f"{folder}/model")
     predict_linear(model, test).select("row_id", "label", "probs", "prediction").write.mode("overwrite").parquet(f"{folder}/test_scores")
     scores = spark.read.parquet(f"{folder}/test_scores")
