@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiframe.session import shared_folder
+
 # The vector table is broadcast to the lookup join up to this measured size;
 # larger tables are joined by a shuffle on the id.
 MAX_BROADCAST_TABLE_BYTES = 256 * 1024 * 1024
@@ -47,17 +49,19 @@ def embed_sequences(
     directly and only real ids go through the join.  The table is measured
     (rows times ``dim`` float32 values): within ``max_broadcast_bytes`` it is
     broadcast, so the cells are never shuffled by id.
+
+    Rows of the same id stand together in each partition: stored, their equal
+    vectors then take a fraction of the room.
     """
-    cells = padded.select("row_id", F.posexplode("seq").alias("pos", "token_id"))
-    pads = cells.where(F.col("token_id") == 0).select(
-        "row_id", F.col("pos").cast("int").alias("pos"), "token_id", zeros(dim).alias("vector")
-    )
+    spark, folder = padded.sparkSession, shared_folder(padded.sparkSession, "embed-sequences")
+    padded.select("row_id", "seq").write.parquet(f"{folder}/sequences")
+    cells = spark.read.parquet(f"{folder}/sequences").select("row_id", F.posexplode("seq").alias("pos", "token_id"))
+    pads = cells.where(F.col("token_id") == 0).select("row_id", "pos", "token_id", zeros(dim).alias("vector"))
+    real = cells.where(F.col("token_id") != 0)
     vectors = table.where(F.col("token_id") != 0).select("token_id", "vector")
     if vectors.count() * (4 * dim + 16) <= max_broadcast_bytes:
         vectors = F.broadcast(vectors)
-    real = (
-        cells.where(F.col("token_id") != 0)
-        .join(vectors, "token_id")
-        .select("row_id", F.col("pos").cast("int").alias("pos"), "token_id", "vector")
-    )
-    return pads.unionByName(real)
+        # Sorted while the rows are small; stored, because Spark leaves out a sort right before a join.
+        real.sortWithinPartitions("token_id", "row_id", "pos").write.parquet(f"{folder}/cells")
+        real = spark.read.parquet(f"{folder}/cells")
+    return pads.unionByName(real.join(vectors, "token_id").select("row_id", "pos", "token_id", "vector"))

@@ -98,3 +98,15 @@ def test_lookup_broadcasts_the_vector_table_only_within_its_bound(spark):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == rows(small) and len(got) == 12
     assert (1, 3, 1, (1.0, 0.5)) in got and (2, 0, 0, (0.0, 0.0)) in got
+
+
+def test_equal_vectors_stand_together(spark):
+    from pyspark.sql import functions as F
+
+    from sentiframe.operators import embeddings
+
+    padded = spark.createDataFrame([(i, [0, 1 + i % 7, 1 + i % 5]) for i in range(400)], "row_id long, seq array<long>").coalesce(1)
+    table = spark.createDataFrame([(i, [float(i), 0.5]) for i in range(8)], "token_id long, vector array<float>")
+    rows = embeddings.embed_sequences(padded, table, 2).withColumn("part", F.spark_partition_id()).collect()
+    runs = sum(a.token_id != b.token_id for a, b in zip(rows, rows[1:]))
+    assert len(rows) == 1200 and runs < 8 * len({r.part for r in rows})
