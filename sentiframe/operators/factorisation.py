@@ -44,10 +44,17 @@ def _row_sums(rows: np.ndarray, cols: np.ndarray, weights: np.ndarray, vectors:
     return out
 
 
-def _packed(cells: pd.DataFrame) -> pd.DataFrame:
-    """The cells of one block, sorted, as one value."""
+def _packed(cells: pd.DataFrame, blocks: int, home: str) -> pd.DataFrame:
+    """The cells of one block, sorted, as one value: ``(ids, rows, cols, weights)``.
+
+    Rows or columns that are at ``home`` in the block are numbered by their
+    place there, the others by their place in ``ids``.
+    """
     cells = cells.sort_values(["row", "col"])
-    arrays = [cells[c].to_numpy() for c in ("row", "col")] + [cells["weight"].to_numpy(dtype=np.float32)]
+    ids, away = np.unique(cells["col" if home == "row" else "row"].to_numpy(), return_inverse=True)
+    near = cells[home].to_numpy() // blocks
+    rows, cols = (near, away) if home == "row" else (away, near)
+    arrays = [ids, rows.astype(np.int32), cols.astype(np.int32), cells["weight"].to_numpy(dtype=np.float32)]
     return pd.DataFrame({"block": [int(cells["block"].iloc[0])], "cells": [pickle.dumps(arrays)]})
 
 
@@ -57,16 +64,18 @@ class _Product:
     def __init__(self, cells: DataFrame, blocks: int):
         self.blocks = blocks
         long_rows = cells.groupBy("row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LONG_ROW).select("row", F.lit(True).alias("_long"))
-        marked = cells.join(long_rows, "row", "left").withColumn("_long", F.col("_long").isNotNull())
+        # At most one row in LONG_ROW cells.
+        marked = cells.join(F.broadcast(long_rows), "row", "left").withColumn("_long", F.col("_long").isNotNull())
         self.near = self._stored(marked.where("not _long"), "row", "near")
         self.far = self._stored(marked.where("_long"), "col", "far")
         # Which vectors a block needs of each other block, told to the block that has them.
-        needs = self.near.flatMap(lambda kept: [(int(b), ("wanted", (kept[0], ids))) for b, ids in _by_block(np.unique(kept[1][1][1]), blocks)])
+        needs = self.near.flatMap(lambda kept: [(int(b), ("wanted", (kept[0], ids))) for b, ids in _by_block(kept[1][1][0], blocks)])
         self.wanted = _kept(needs.partitionBy(blocks, int))
 
     def _stored(self, cells: DataFrame, home: str, kind: str) -> RDD:
         keyed = cells.select(F.pmod(home, F.lit(self.blocks)).cast("int").alias("block"), "row", "col", "weight")
-        packed = keyed.groupBy("block").applyInPandas(_packed, "block int, cells binary")
+        blocks = self.blocks
+        packed = keyed.groupBy("block").applyInPandas(lambda some: _packed(some, blocks, home), "block int, cells binary")
         return _kept(packed.rdd.map(lambda r: (r.block, (kind, pickle.loads(r.cells)))).partitionBy(self.blocks, int))
 
     def times(self, vectors: RDD) -> RDD:
@@ -77,20 +86,19 @@ class _Product:
             block, own, parts = _sorted_out(items)
             for target, ids in parts["wanted"]:
                 yield target, ("vectors", (block, ids, own[ids // blocks]))
-            for rows, cols, weights in parts["far"]:
-                ids, places = np.unique(rows, return_inverse=True)
-                sums = _row_sums(places, cols // blocks, weights, own, np.zeros((len(ids), own.shape[1]), np.float32))
+            for ids, rows, cols, weights in parts["far"]:
+                sums = _row_sums(rows, cols, weights, own, np.zeros((len(ids), own.shape[1]), np.float32))
                 for target, some in _by_block(ids, blocks):
                     yield int(target), ("sums", (block, some, sums[np.searchsorted(ids, some)]))
 
         def received(items):
             block, own, parts = _sorted_out(items)
             out = np.zeros_like(own)
-            for rows, cols, weights in parts["near"]:
+            for _, rows, cols, weights in parts["near"]:
                 ids = np.concatenate([ids for _, ids, _ in parts["vectors"]])
                 order = np.argsort(ids)
                 got = np.concatenate([some for _, _, some in parts["vectors"]])[order]
-                _row_sums(rows // blocks, np.searchsorted(ids[order], cols), weights, got, out)
+                _row_sums(rows, cols, weights, got, out)
             for _, ids, sums in sorted(parts["sums"], key=lambda message: message[0]):
                 out[ids // blocks] += sums
             yield block, out

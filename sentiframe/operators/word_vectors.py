@@ -19,6 +19,8 @@ from sentiframe.session import checkpoint_root
 PASSES_PER_ROUND = 5
 #: Root mean square of the vectors' values.
 SPREAD = 0.3
+#: Number of tokens up to which their totals are broadcast to the pairs.
+MAX_BROADCAST_TOKENS = 4_000_000
 
 
 def associations(ids: DataFrame, window: int = 5) -> DataFrame:
@@ -38,10 +40,13 @@ def associations(ids: DataFrame, window: int = 5) -> DataFrame:
     )
     pairs = once.select(F.inline(both))
     pairs = pairs.checkpoint()
-    sums = pairs.groupBy("a").agg(F.sum("n").alias("n_a"))
+    sums = pairs.groupBy("a").agg(F.sum("n").alias("n_a")).checkpoint()
     damped = F.pow("n_b", F.lit(0.75))
     contexts = sums.select(F.col("a").alias("b"), F.col("n_a").alias("n_b"))
-    total = contexts.agg(F.sum(damped)).first()[0] or 0.0
+    total, size = contexts.agg(F.sum(damped), F.count(F.lit(1))).first()
+    total = total or 0.0
+    if size <= MAX_BROADCAST_TOKENS:
+        sums, contexts = F.broadcast(sums), F.broadcast(contexts)
     known = pairs.join(sums, "a").join(contexts, "b").withColumn("weight", F.log(F.col("n") * F.lit(total) / (F.col("n_a") * damped)))
     return known.where("weight > 0").select("a", "b", "weight")
 

@@ -1,11 +1,13 @@
 """Words used alike get similar vectors, whatever the partitioning."""
 
+import pickle
 import random
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 
-from sentiframe.operators.factorisation import _row_sums
+from sentiframe.operators.factorisation import _packed, _row_sums
 from sentiframe.operators.word_vectors import associations, train_word_vectors
 
 
@@ -64,3 +66,13 @@ def test_row_sums_copy_the_vectors_of_one_row_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (out == 100).all() and peak < 2_000_000  # all cells' vectors at once are 20 MB
+
+
+def test_packed_cells_are_small_and_name_their_places():
+    cells = pd.DataFrame({"row": [7, 1, 4, 4], "col": [900, 20, 900, 5], "weight": [1.0, 2.0, 3.0, 4.0]})
+    ids, rows, cols, weights = pickle.loads(_packed(cells.assign(block=1), 3, "row")["cells"][0])
+    assert [(3 * r + 1, ids[c], w) for r, c, w in zip(rows, cols, weights)] == [(1, 20, 2), (4, 5, 4), (4, 900, 3), (7, 900, 1)]
+    assert rows.itemsize + cols.itemsize + weights.itemsize == 12
+    turned = cells.rename(columns={"row": "col", "col": "row"})
+    ids, rows, cols, weights = pickle.loads(_packed(turned.assign(block=1), 3, "col")["cells"][0])
+    assert [(ids[r], 3 * c + 1, w) for r, c, w in zip(rows, cols, weights)] == [(5, 4, 4), (20, 1, 2), (900, 4, 3), (900, 7, 1)]
